@@ -11,6 +11,7 @@ from skyledger.functions.calendar import (
 )
 from skyledger.functions.money import (
     as_amount,
+    divide_money,
     ratio,
     sum_money,
     sum_money_null_as_zero,
@@ -32,7 +33,7 @@ from skyledger.functions.vouchers import net_of_tax, voucher_market
 
 __all__ = [
     "advance_purchase", "advance_purchase_exact", "clamp_days", "day_before",
-    "sunday_week", "within", "year_start", "as_amount", "ratio", "sum_money",
+    "sunday_week", "within", "year_start", "as_amount", "divide_money", "ratio", "sum_money",
     "sum_money_null_as_zero", "to_money", "connection_type", "directional_leg",
     "market_journey", "market_leg", "market_type", "pax_type", "routing_dest",
     "routing_od", "routing_origin", "trip_type", "net_of_tax", "voucher_market",

@@ -36,3 +36,14 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator as a double; null when the denominator is 0 or null."""
     den = denominator.cast("double")
     return F.when(den == 0, F.lit(None).cast("double")).otherwise(numerator.cast("double") / den)
+
+
+def divide_money(numerator: Column, denominator: Column) -> Column:
+    """numerator / denominator rounded half up to 4 places; null on a zero or null denominator.
+
+    The operands are narrowed first so Spark keeps 14 decimals in the
+    quotient before the final rounding (a wide operand would leave only 6
+    and could round twice).
+    """
+    quotient = F.try_divide(numerator.cast("decimal(28,4)"), denominator.cast("decimal(18,0)"))
+    return to_money(quotient)
