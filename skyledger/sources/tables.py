@@ -25,14 +25,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_stream(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None,
+                options: dict[str, str] | None = None) -> DataFrame:
     """Streaming read of an input table's files with its declared schema.
 
-    ``source`` is a folder (or glob) where new Parquet files of the table land.
+    ``source`` is a folder where new Parquet files of the table land;
+    ``options`` are extra file-source options (such as ``pathGlobFilter``).
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
     return reader.parquet(source)
 
 
