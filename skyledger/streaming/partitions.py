@@ -20,7 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.sources import read_stream, table_path
+from skyledger.sources import output_root, read_stream, source_tag, state_root, table_path
 from skyledger.sources.schemas import SCHEMAS
 
 BATCH_COL = "_batch"
@@ -40,6 +40,18 @@ def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, d
     return path, {}
 
 
+def job_locations(spark: SparkSession, table: str, identity: list[str], output_dir: str | None,
+                  state_dir: str | None) -> tuple[str, str]:
+    """(state folder, output folder) of a maintained table.
+
+    The output folder is named by the job's inputs and parameters
+    (``identity``); the state folder by the output folder, so progress is
+    never shared between two outputs, and a new output starts from scratch.
+    """
+    output = f"{output_root(spark, output_dir)}/{table}/{source_tag(*identity)}"
+    return f"{state_root(spark, state_dir)}/{table}/{source_tag(output)}", output
+
+
 def open_stream(spark: SparkSession, source: str, name: str, options: dict[str, str] | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of table ``name``'s files under ``source``, with its declared schema."""

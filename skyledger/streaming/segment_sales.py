@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from skyledger.operators import segments as seg
-from skyledger.sources import output_root, source_tag, state_root
 from skyledger.streaming.partitions import (
     BATCH_COL,
+    job_locations,
     merge_batch,
     open_stream,
     overwrite_partitions,
@@ -86,10 +86,8 @@ def segment_sales_stream(spark: SparkSession, data_dir: str, source: str | None
         source, options = stream_source(spark, data_dir, "sold_segments")
     else:
         options = {}
-    tag = source_tag(source, *sorted(options.values()))
-    state = f"{state_root(spark, state_dir)}/{table}/{tag}"
+    state, report_path = job_locations(spark, table, [source, *sorted(options.values())], output_dir, state_dir)
     partials_path = f"{state}/partials"
-    report_path = f"{output_root(spark, output_dir)}/{table}/{tag}"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         touched = merge_batch(spark, partials_path, PART, segment_partials(batch), combine_partials, batch_id)
