@@ -303,13 +303,18 @@ def fee_waiver_rate(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS
     return grouped.withColumn("waiver_share", ratio(F.col("waived"), F.col("fee")))
 
 
-def approx_passengers_by_leg(spark: SparkSession, data_dir: str, relative_error: float = 0.02) -> DataFrame:
-    """Approximate distinct passengers per flown leg and departure month."""
+def approx_passengers_by_leg(spark: SparkSession, data_dir: str, lg_config_k: int = 12) -> DataFrame:
+    """Approximate distinct passengers per flown leg and departure month.
+
+    A mergeable HLL sketch per group (exact while a group is small, about
+    1.6% standard error once it is large at the default size); row counts
+    are exact.
+    """
     legs = _read(spark, data_dir, "pnr_legs").where(F.col("flight_status") == F.lit(FLOWN_STATUS))
     return legs.groupBy(
         F.year("departure_date").alias("dep_year"), F.month("departure_date").alias("dep_month"), "leg"
     ).agg(
-        F.approx_count_distinct("passenger_id", relative_error).alias("passengers_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("passenger_id", lg_config_k)).alias("passengers_approx"),
         F.count(F.lit(1)).alias("rows"),
     )
 

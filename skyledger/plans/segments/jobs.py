@@ -193,16 +193,18 @@ def tickets_by_month_market(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_tickets_by_month(spark: SparkSession, data_dir: str, relative_error: float = 0.02) -> DataFrame:
+def approx_tickets_by_month(spark: SparkSession, data_dir: str, lg_config_k: int = 12) -> DataFrame:
     """Approximate distinct tickets per issue month and market type.
 
-    A HyperLogLog++ sketch per group replaces the exact distinct count, so
-    the aggregate needs one shuffle of fixed-size sketches instead of a
-    shuffle of every distinct ticket; passengers stay exact.
+    Each group keeps a mergeable HLL sketch (2^lg_config_k slots, about
+    1.6% standard error at the default) instead of every distinct ticket,
+    so the shuffle carries fixed-size sketches. Small groups stay exact:
+    the sketch holds a plain list of hashed values until it fills up.
+    Passengers are exact.
     """
     rows = _issue_month(seg.with_market_type(_eligible(spark, data_dir)))
     return rows.groupBy("issue_year", "issue_month", "market_type").agg(
-        F.approx_count_distinct("ticket_no", relative_error).alias("tickets_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("ticket_no", lg_config_k)).alias("tickets_approx"),
         F.sum("segment_pax").cast("bigint").alias("pax"),
     )
 
