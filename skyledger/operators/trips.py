@@ -30,7 +30,7 @@ _PASSENGER_DAY = ["passenger_id", "departure_date"]
 
 
 def chain_trips(legs: DataFrame, max_gap_days: int = MAX_CONNECTION_DAYS) -> DataFrame:
-    """One row per trip from distinct ``(passenger_id, leg, departure_date)`` rows.
+    """One row per trip from ``(passenger_id, leg, departure_date)`` rows; repeats count once.
 
     ``leg`` is 'AAA-BBB'. Output: passenger_id, start_date, end_date,
     trip_origin, trip_dest, legs.
@@ -43,8 +43,14 @@ def chain_trips(legs: DataFrame, max_gap_days: int = MAX_CONNECTION_DAYS) -> Dat
     # continues the previous day's trip.
     opens_in_day = F.when(prev_arrival.isNull() | (prev_arrival == departs), F.lit(0)).otherwise(F.lit(1))
     # Null keys never chain; filtering them here also gives both uses of
-    # ``pieces`` below the same plan, so its shuffle is computed once.
-    known = legs.where(F.col("passenger_id").isNotNull() & F.col("departure_date").isNotNull() & F.col("leg").isNotNull())
+    # ``pieces`` below the same plan, so its shuffle is computed once. Repeated
+    # rows are dropped on the same (passenger, day) shuffle the window needs.
+    known = (
+        legs.where(F.col("passenger_id").isNotNull() & F.col("departure_date").isNotNull() & F.col("leg").isNotNull())
+        .select("passenger_id", "leg", "departure_date")
+        .repartition(*_PASSENGER_DAY)
+        .dropDuplicates()
+    )
     pieces = (
         known.withColumn("_opens", opens_in_day)
         .withColumn("_piece", F.sum("_opens").over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))

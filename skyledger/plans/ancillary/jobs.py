@@ -325,7 +325,7 @@ def passenger_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         _read(spark, data_dir, "pnr_legs")
         .where((F.col("flight_status") == F.lit(FLOWN_STATUS)) & F.col("passenger_id").isNotNull()
                & F.col("leg").isNotNull() & F.col("departure_date").isNotNull())
-        .select("passenger_id", "leg", "departure_date").distinct()
+        .select("passenger_id", "leg", "departure_date")
     )
     return chain_trips(legs)
 
