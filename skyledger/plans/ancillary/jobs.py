@@ -36,6 +36,7 @@ __all__ = [
     "fee_revenue_by_channel_group", "revenue_per_passenger", "fee_attach_rate",
     "fees_without_passenger", "fees_missing_rate", "unmapped_channels", "fee_waiver_rate",
     "approx_fee_quantiles", "approx_passengers_by_leg", "passenger_trips", "fx_rate_gaps",
+    "fee_revenue_by_route",
 ]
 
 FACT_TABLE = "ancillary_revenue_fact"
@@ -182,6 +183,22 @@ def revenue_per_passenger(spark: SparkSession, data_dir: str, as_of: date = DEFA
     return grouped.withColumn("per_passenger", divide_money(F.col("revenue_usd"), F.col("passengers")))
 
 
+def fee_revenue_by_route(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """USD ancillary revenue and distinct flown passengers per market leg and departure month.
+
+    Only flown fact rows count; the market leg is the fee line's own
+    direction-free leg, so both directions of a route add up.
+    """
+    fact = build_fact(spark, data_dir, as_of).where(F.col("flight_status") == F.lit(FLOWN_STATUS))
+    return fact.groupBy(
+        "market_leg", F.year("departure_date").alias("dep_year"), F.month("departure_date").alias("dep_month")
+    ).agg(
+        F.count_distinct("passenger_id").alias("passengers"),
+        F.sum("fee_count_leg").cast("bigint").alias("fee_count_leg"),
+        sum_money(F.col("ancillary_revenue_usd")).alias("revenue_usd"),
+    )
+
+
 def approx_fee_quantiles(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
                          accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of converted USD fee per fee code.

@@ -41,6 +41,7 @@ __all__ = [
     "pax_type", "connection_type", "tickets_by_month_market", "approx_tickets_by_month",
     "agent_revenue_share", "top_routings_by_revenue", "weekly_sales_trend",
     "advance_purchase_profile", "refunds_by_channel", "codeshare_revenue_split", "hub_reach",
+    "revenue_by_market_leg_month",
 ]
 
 
@@ -193,6 +194,23 @@ def tickets_by_month_market(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def revenue_by_market_leg_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross revenue, passengers and distinct tickets per market leg and issue month.
+
+    The market leg is direction-free (LAD-LIS and LIS-LAD are one market), so
+    both directions of a route add up. Tickets are counted once per leg and
+    month however many of their segments fly it.
+    """
+    rows = _issue_month(_eligible(spark, data_dir)).withColumn(
+        "market_leg", market_leg_expr(F.col("segment_origin"), F.col("segment_dest"))
+    )
+    return rows.groupBy("market_leg", "issue_year", "issue_month").agg(
+        F.sum("segment_pax").cast("bigint").alias("pax"),
+        F.count_distinct("ticket_no").alias("tickets"),
+        sum_money(F.col("gross_revenue")).alias("revenue"),
+    )
+
+
 def approx_tickets_by_month(spark: SparkSession, data_dir: str, lg_config_k: int = 12) -> DataFrame:
     """Approximate distinct tickets per issue month and market type.
 

@@ -20,7 +20,7 @@ from skyledger.sources import output_root, publish_table, read_table
 __all__ = [
     "voucher_dates", "currency_pair_rates", "voucher_market", "approved_sales", "flown_legs",
     "link_redemptions", "voucher_flown_report", "net_of_tax", "voucher_redemption_rate",
-    "voucher_data_issues", "days_to_redeem",
+    "voucher_data_issues", "days_to_redeem", "voucher_breakage",
 ]
 
 REPORT_TABLE = "voucher_flown_report"
@@ -142,3 +142,28 @@ def days_to_redeem(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _days)").cast("int").alias("median_days"),
         F.max("_days").cast("int").alias("max_days"),
     )
+
+
+def voucher_breakage(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Coupon books whose every voucher expired unused, with their value, per market and purchase month.
+
+    A book breaks when it has vouchers and none of them was redeemed before
+    expiring (expiry date before ``as_of``); its approved purchases are the
+    revenue kept without a flight. Vouchers reduce to one row per book before
+    any join, so a book with many vouchers costs one row.
+    """
+    vouchers = _read(spark, data_dir, "voucher_redemptions")
+    expired_unused = F.col("record_locator_redimido").isNull() & (F.col("expiration").cast("date") < F.lit(as_of))
+    books = vouchers.groupBy("record_locator").agg(
+        F.count(F.lit(1)).alias("_vouchers"), F.count(F.when(expired_unused, F.lit(1))).alias("_expired")
+    )
+    broken = books.where(F.col("_vouchers") == F.col("_expired")).select("record_locator")
+    sales = approved_sales(spark, data_dir, as_of).join(broken, "record_locator", "left_semi")
+    return sales.groupBy(
+        F.year("purchase_date").alias("purchase_year"), F.month("purchase_date").alias("purchase_month"), "market"
+    ).agg(
+        F.count_distinct("record_locator").alias("books"),
+        F.count(F.lit(1)).alias("purchases"),
+        sum_money(F.col("cop_sales")).alias("cop_sales"),
+        sum_money(F.col("usd_sales")).alias("usd_sales"),
+    )

@@ -4,7 +4,7 @@ from skyledger.plans.ancillary import jobs as ancillary
 from skyledger.plans.segments import jobs as segments
 from skyledger.plans.vouchers import jobs as vouchers
 from skyledger.streaming import ancillary as ancillary_streams
-from skyledger.streaming import daily_fees, segment_sales, voucher_refresh
+from skyledger.streaming import daily_fees, late_loads, segment_sales, voucher_refresh
 
 JOBS = {
     "segment_sales_report": segments.segment_sales_report,
@@ -30,6 +30,7 @@ JOBS = {
     "refunds_by_channel": segments.refunds_by_channel,
     "codeshare_revenue_split": segments.codeshare_revenue_split,
     "hub_reach": segments.hub_reach,
+    "revenue_by_market_leg_month": segments.revenue_by_market_leg_month,
     "fees_in_window": ancillary.fees_in_window,
     "rates_to_currency": ancillary.rates_to_currency,
     "passenger_legs": ancillary.passenger_legs,
@@ -50,6 +51,7 @@ JOBS = {
     "fee_waiver_rate": ancillary.fee_waiver_rate,
     "passenger_trips": ancillary.passenger_trips,
     "fx_rate_gaps": ancillary.fx_rate_gaps,
+    "fee_revenue_by_route": ancillary.fee_revenue_by_route,
     "voucher_dates": vouchers.voucher_dates,
     "currency_pair_rates": vouchers.currency_pair_rates,
     "voucher_market": vouchers.voucher_market,
@@ -61,9 +63,11 @@ JOBS = {
     "voucher_redemption_rate": vouchers.voucher_redemption_rate,
     "voucher_data_issues": vouchers.voucher_data_issues,
     "days_to_redeem": vouchers.days_to_redeem,
+    "voucher_breakage": vouchers.voucher_breakage,
     "segment_sales_stream": segment_sales.segment_sales_stream,
     "ancillary_fact_stream": ancillary_streams.fee_fact_stream_summary,
     "passenger_legs_stream": ancillary_streams.passenger_legs_stream,
     "daily_fee_revenue_stream": daily_fees.daily_fee_revenue_stream,
+    "late_load_share": late_loads.late_load_share,
     "voucher_report_refresh": voucher_refresh.voucher_report_refresh_summary,
 }
