@@ -101,17 +101,29 @@ def passenger_legs(pnr: DataFrame, as_of: date, years_back: int = BOOKING_WINDOW
     return pnr.where(within(F.col("booking_book_date"), start, as_of)).select(*PASSENGER_LEG_COLUMNS).distinct()
 
 
+def sum_of_set(values: Column) -> Column:
+    """Sum of an array of distinct counts as a bigint; null for an empty array."""
+    total = F.aggregate(values, F.lit(0).cast("bigint"), lambda acc, v: acc + v.cast("bigint"))
+    return F.when(F.size(values) == 0, F.lit(None).cast("bigint")).otherwise(total)
+
+
 def consolidate_fees(window_fees: DataFrame) -> DataFrame:
     """Fee lines grouped by their 27 descriptive columns.
 
     Counts sum their distinct non-null values (1, 1, 2 gives 3; all null
     stays null); amounts sum every line with null as 0. A repeated line adds
     to amounts again but not to counts.
+
+    The distinct values of a count are gathered as a set, which is bounded by
+    the few values a small count takes and merges map-side, so the lines are
+    shuffled once on the 27 keys. (``sum_distinct`` on two columns would make
+    Spark expand every line and shuffle twice.)
     """
-    counts = [F.sum_distinct(c).cast("bigint").alias(c) for c in COUNTS]
+    sets = [F.collect_set(c).alias(c) for c in COUNTS]
     amounts = [F.sum(F.coalesce(F.col(c), F.lit(0))).cast("decimal(38,4)").alias(c) for c in AMOUNTS]
-    grouped = window_fees.groupBy(*FEE_KEYS).agg(*counts, *amounts)
-    return grouped.withColumnRenamed("sales_channel", "rv_sales_channel")
+    grouped = window_fees.groupBy(*FEE_KEYS).agg(*sets, *amounts)
+    summed = grouped.select(*[sum_of_set(F.col(c)).alias(c) if c in COUNTS else F.col(c) for c in grouped.columns])
+    return summed.withColumnRenamed("sales_channel", "rv_sales_channel")
 
 
 def attach_itinerary(consolidated: DataFrame, legs: DataFrame) -> DataFrame:

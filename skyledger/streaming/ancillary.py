@@ -68,17 +68,12 @@ def combine_fee_partials(rows: DataFrame) -> DataFrame:
     )
 
 
-def _sum_of_set(values: Column) -> Column:
-    total = F.aggregate(values, F.lit(0).cast("bigint"), lambda acc, v: acc + v.cast("bigint"))
-    return F.when(F.size(values) == 0, F.lit(None).cast("bigint")).otherwise(total)
-
-
 def consolidated_from_partials(partials: DataFrame) -> DataFrame:
     """Consolidated fee rows (as ``consolidate_fees`` gives them) from stored partials."""
     return partials.select(
         *anc.CONSOLIDATED_KEYS,
-        _sum_of_set(F.col("leg_counts")).alias("fee_count_leg"),
-        _sum_of_set(F.col("journey_counts")).alias("fee_count_journey"),
+        anc.sum_of_set(F.col("leg_counts")).alias("fee_count_leg"),
+        anc.sum_of_set(F.col("journey_counts")).alias("fee_count_journey"),
         *anc.AMOUNTS,
     )
 
