@@ -122,7 +122,7 @@ def ancillary_fact_stream(spark: SparkSession, data_dir: str, as_of: date = DEFA
         touched_fees = merge_batch(spark, fees_path, BUCKET, fee_partials(fees, as_of, buckets),
                                    combine_fee_partials, batch_id)
         touched_legs = merge_batch(spark, legs_path, BUCKET, leg_rows(pnr, as_of, buckets), combine_legs, batch_id)
-        touched = touched_fees.unionByName(touched_legs).distinct()
+        touched = sorted(set(touched_fees) | set(touched_legs))
         partials = read_partitions(spark, fees_path, BUCKET, touched)
         if partials is not None:
             legs = read_partitions(spark, legs_path, BUCKET, touched)

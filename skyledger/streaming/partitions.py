@@ -66,17 +66,29 @@ def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def read_partitions(spark: SparkSession, path: str, partition_col: str, values: DataFrame) -> DataFrame | None:
+def partition_values(values: DataFrame, partition_col: str) -> list:
+    """The distinct values of ``partition_col`` in ``values``, gathered as a list.
+
+    Used for the partitions one micro-batch touches: issue months or hash
+    buckets, a set bounded by the partitioning (the calendar or the bucket
+    count), never by the rows of the batch.
+    """
+    return sorted(row[0] for row in values.select(partition_col).distinct().collect() if row[0] is not None)
+
+
+def read_partitions(spark: SparkSession, path: str, partition_col: str, values: DataFrame | list) -> DataFrame | None:
     """Rows of the partitions of ``path`` whose ``partition_col`` is in ``values``.
 
-    ``values`` holds distinct partition values of one micro-batch (days or
-    hash buckets), a set bounded by the partitioning, not by the data, so it
-    is broadcast and the scan prunes to the touched partitions.
+    ``values`` is a list of partition values or a DataFrame holding them. The
+    values become a literal filter on the partition column, so the file index
+    lists and reads the touched partitions only; a join with the values would
+    scan the whole table, as no dynamic pruning applies to in-memory batches.
     """
     table = read_table_or_none(spark, path)
     if table is None:
         return None
-    return table.join(F.broadcast(values.select(partition_col).distinct()), partition_col, "left_semi")
+    keys = partition_values(values, partition_col) if isinstance(values, DataFrame) else list(values)
+    return table.where(F.col(partition_col).isin(keys))
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str, files_per_partition: int = 1) -> None:
@@ -99,14 +111,14 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str, files_per
 
 
 def merge_batch(spark: SparkSession, path: str, partition_col: str, updates: DataFrame,
-                combine: Callable[[DataFrame], DataFrame], batch_id: int) -> DataFrame:
+                combine: Callable[[DataFrame], DataFrame], batch_id: int) -> list:
     """Merge a micro-batch's ``updates`` into the partitioned table at ``path``.
 
     ``combine`` folds stored rows and new rows (same columns, without
-    ``_batch``) into the partition's new contents. Returns the distinct
+    ``_batch``) into the partition's new contents. Returns the list of
     partition values the batch touched.
     """
-    touched = updates.select(partition_col).distinct()
+    touched = partition_values(updates, partition_col)
     existing = read_partitions(spark, path, partition_col, touched)
     if existing is None:
         rows = updates

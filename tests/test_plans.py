@@ -36,3 +36,17 @@ def test_sales_filters_reach_the_scan(spark, tiny_dir):
     assert "PushedFilters: [IsNotNull(issue_date), GreaterThanOrEqual(issue_date," in plan
     assert "In(document_type" in plan
     assert "loaded_at" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_stream_merges_read_only_touched_partitions(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from skyledger.streaming.partitions import read_partitions
+
+    path = f"{scratch_dir}/state"
+    spark.range(200).withColumn("bucket", (F.col("id") % 20).cast("int")).write.partitionBy("bucket").parquet(path)
+    touched = spark.createDataFrame([(3,), (7,), (3,)], "bucket int")
+    rows = read_partitions(spark, path, "bucket", touched)
+    assert "PartitionFilters: [bucket#" in _plan(rows) and " IN (3,7)" in _plan(rows)
+    assert sorted({r.bucket for r in rows.collect()}) == [3, 7]
+    assert rows.count() == 20
