@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from skyledger.functions import net_of_tax as net_expr, ratio, sum_money, to_money, voucher_market as market_expr
 from skyledger.operators import vouchers as vch
+from skyledger.operators.cohorts import redemption_forecast
 from skyledger.operators.lookups import spread_nulls
 from skyledger.rules import DEFAULT_AS_OF
 from skyledger.sources import output_root, publish_table, read_table
@@ -20,7 +21,7 @@ from skyledger.sources import output_root, publish_table, read_table
 __all__ = [
     "voucher_dates", "currency_pair_rates", "voucher_market", "approved_sales", "flown_legs",
     "link_redemptions", "voucher_flown_report", "net_of_tax", "voucher_redemption_rate",
-    "voucher_data_issues", "days_to_redeem", "voucher_breakage",
+    "voucher_data_issues", "days_to_redeem", "voucher_breakage", "voucher_redemption_forecast",
 ]
 
 REPORT_TABLE = "voucher_flown_report"
@@ -167,3 +168,13 @@ def voucher_breakage(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_A
         sum_money(F.col("cop_sales")).alias("cop_sales"),
         sum_money(F.col("usd_sales")).alias("usd_sales"),
     )
+
+
+def voucher_redemption_forecast(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Forecast redemptions before expiry of each creation month's vouchers, as seen on ``as_of``.
+
+    Vouchers already expired on ``as_of`` give the redemption curve per
+    validity length and age; open vouchers are projected along it (see
+    ``skyledger.operators.cohorts``). Months with no open voucher are final.
+    """
+    return redemption_forecast(_read(spark, data_dir, "voucher_redemptions"), as_of)

@@ -64,6 +64,7 @@ JOBS = {
     "voucher_data_issues": vouchers.voucher_data_issues,
     "days_to_redeem": vouchers.days_to_redeem,
     "voucher_breakage": vouchers.voucher_breakage,
+    "voucher_redemption_forecast": vouchers.voucher_redemption_forecast,
     "segment_sales_stream": segment_sales.segment_sales_stream,
     "ancillary_fact_stream": ancillary_streams.fee_fact_stream_summary,
     "passenger_legs_stream": ancillary_streams.passenger_legs_stream,
