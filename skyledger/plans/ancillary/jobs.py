@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from skyledger.functions import divide_money, ratio, sum_money, sum_money_null_as_zero
 from skyledger.operators import ancillary as anc
 from skyledger.operators.lookups import bounded_broadcast
+from skyledger.operators.seasonal import monthly_fee_revenue_usd, seasonal_forecast
 from skyledger.operators.trips import chain_trips
 from skyledger.rules import (
     COP,
@@ -36,7 +37,7 @@ __all__ = [
     "fee_revenue_by_channel_group", "revenue_per_passenger", "fee_attach_rate",
     "fees_without_passenger", "fees_missing_rate", "unmapped_channels", "fee_waiver_rate",
     "approx_fee_quantiles", "approx_passengers_by_leg", "passenger_trips", "fx_rate_gaps",
-    "fee_revenue_by_route",
+    "fee_revenue_by_route", "fee_revenue_forecast",
 ]
 
 FACT_TABLE = "ancillary_revenue_fact"
@@ -369,3 +370,16 @@ def fx_rate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         *pair, "first_date", "last_date", days.alias("days"),
         (days - F.col("_present")).cast("int").alias("missing"), "repeated", "conflicting",
     )
+
+
+def fee_revenue_forecast(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
+                         horizon: int = 3) -> DataFrame:
+    """Forecast USD ancillary revenue per fee code for the ``horizon`` months after ``as_of``'s month.
+
+    Fee lines mapped as Fee and booked up to ``as_of`` are summed per fee code
+    and month in USD; each coming month is the average of the same month in
+    the previous two years (see ``skyledger.operators.seasonal``).
+    """
+    fees = _read(spark, data_dir, "ancillary_fees").where(F.col("pnr_mapping") == F.lit(FEE_MAPPING))
+    monthly = monthly_fee_revenue_usd(fees, _read(spark, data_dir, "fx_rates"), as_of)
+    return seasonal_forecast(monthly, as_of, horizon)

@@ -52,6 +52,7 @@ JOBS = {
     "passenger_trips": ancillary.passenger_trips,
     "fx_rate_gaps": ancillary.fx_rate_gaps,
     "fee_revenue_by_route": ancillary.fee_revenue_by_route,
+    "fee_revenue_forecast": ancillary.fee_revenue_forecast,
     "voucher_dates": vouchers.voucher_dates,
     "currency_pair_rates": vouchers.currency_pair_rates,
     "voucher_market": vouchers.voucher_market,

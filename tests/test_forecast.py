@@ -1,4 +1,4 @@
-"""Voucher redemption forecast: a hand-worked curve and held-out accuracy on the test tables."""
+"""Voucher redemption and fee revenue forecasts: hand-worked cases and held-out accuracy."""
 
 import os
 from datetime import date, datetime
@@ -58,3 +58,57 @@ def test_held_out_forecast_beats_counting_redemptions_so_far(spark, cut):
     assert s.actual > 0
     assert abs(s.forecast - s.actual) / s.actual < 0.10
     assert s.forecast_error < 0.5 * s.naive_error
+
+
+def test_fee_forecast_averages_the_same_month_of_past_years(spark):
+    from decimal import Decimal
+
+    from skyledger.operators.seasonal import seasonal_forecast
+
+    # fee codes and amounts are made up for this test
+    monthly = spark.createDataFrame([
+        ("AAA", date(2022, 1, 1), Decimal("10")),
+        ("AAA", date(2022, 7, 1), Decimal("100")),
+        ("AAA", date(2023, 7, 1), Decimal("200")),
+        ("AAA", date(2022, 8, 1), Decimal("50")),
+        # BBB starts selling in August 2023: July has no past, August one year
+        ("BBB", date(2023, 8, 1), Decimal("80")),
+    ], "fee_code string, month date, revenue_usd decimal(38,4)")
+    got = {(r.fee_code, r.forecast_month): (r.forecast_revenue_usd, r.last_year_revenue_usd)
+           for r in seasonal_forecast(monthly, date(2024, 6, 30), horizon=2).collect()}
+    assert got == {
+        ("AAA", 7): (Decimal("150.0000"), Decimal("200.0000")),
+        ("AAA", 8): (Decimal("25.0000"), Decimal("0.0000")),
+        ("BBB", 7): (None, None),
+        ("BBB", 8): (Decimal("80.0000"), Decimal("80.0000")),
+    }
+
+
+def test_held_out_fee_forecast_beats_carrying_the_last_month(spark):
+    from skyledger.operators.seasonal import monthly_fee_revenue_usd, seasonal_forecast
+
+    folder = os.path.join(data_root(), "sf0.01")
+    fees = read_table(spark, folder, "ancillary_fees").where(F.col("pnr_mapping") == "Fee")
+    # everything the tables record, used only to judge forecasts made on earlier dates
+    recorded = monthly_fee_revenue_usd(fees, read_table(spark, folder, "fx_rates"), date(2100, 1, 1))
+    forecast_error = naive_error = 0.0
+    for as_of in [date(2022, 6, 30), date(2023, 6, 30), date(2024, 6, 30)]:
+        history = monthly_fee_revenue_usd(fees, read_table(spark, folder, "fx_rates"), as_of)
+        last = history.where(F.col("month") == F.lit(as_of.replace(day=1))).select(
+            "fee_code", F.col("revenue_usd").alias("last_month"))
+        actual = recorded.select("fee_code", F.year("month").alias("forecast_year"),
+                                 F.month("month").alias("forecast_month"), F.col("revenue_usd").alias("actual"))
+        scored = (
+            seasonal_forecast(history, as_of)
+            .join(actual, ["fee_code", "forecast_year", "forecast_month"], "left")
+            .join(last, "fee_code", "left")
+            .select(
+                F.abs(F.coalesce("actual", F.lit(0)) - F.coalesce("forecast_revenue_usd", F.lit(0))).alias("f"),
+                F.abs(F.coalesce("actual", F.lit(0)) - F.coalesce("last_month", F.lit(0))).alias("n"),
+            )
+            .agg(F.sum("f").alias("f"), F.sum("n").alias("n"))
+            .collect()[0]
+        )
+        forecast_error += float(scored.f)
+        naive_error += float(scored.n)
+    assert forecast_error < 0.85 * naive_error
