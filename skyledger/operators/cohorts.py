@@ -9,9 +9,12 @@ validity and current age; a cohort's forecast is what it has redeemed so far
 plus those expectations. Validity lengths no expired voucher has yet fall
 back to the curve of all expired vouchers.
 
-The curves hold one row per validity length and age, ages running to the
-longest validity, so they are broadcast behind a row check. Everything else
-is a per-voucher projection and a per-cohort sum that combines map-side.
+Vouchers are read once and reduced to counts per (cohort, validity,
+redemption age, current age, status), a table bounded by the calendar and the
+validity lengths, not by the number of vouchers. That summary is checkpointed
+to the shared checkpoint folder, and the curves and the per-cohort forecast
+are computed from it. The curves hold one row per validity length and age,
+so they are broadcast behind a row check.
 """
 
 from __future__ import annotations
@@ -20,7 +23,8 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from skyledger.operators.lookups import bounded_broadcast
+from skyledger.operators.lookups import bounded_broadcast, ensure_checkpoint_dir
+from skyledger.sources import state_root
 
 # Most rows a redemption curve may hold before it is joined without broadcast.
 MAX_CURVE_ROWS = 100_000
@@ -53,21 +57,30 @@ def voucher_status(redemptions: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def status_counts(redemptions: DataFrame, as_of: date) -> DataFrame:
+    """Vouchers counted per cohort, validity, redemption age, current age and status on ``as_of``."""
+    return voucher_status(redemptions, as_of).groupBy(
+        "cohort", "validity", "redeemed_age", "redeemed_now", "matured", "age_now"
+    ).agg(F.count(F.lit(1)).alias("vouchers"))
+
+
 def redemption_curve(matured: DataFrame, keys: list[str]) -> DataFrame:
     """Per ``keys`` and age: share redeemed later among matured vouchers still unredeemed at that age.
 
-    Ages run from 0 to one past the group's longest validity; the share is
-    null where no voucher of the group was still unredeemed.
+    ``matured`` holds status counts (a ``vouchers`` column) of expired
+    vouchers. Ages run from 0 to one past the group's longest validity; the
+    share is null where no voucher of the group was still unredeemed.
     """
+    redeemed = F.col("redeemed_age").isNotNull()
     totals = matured.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_vouchers"),
-        F.count("redeemed_age").alias("_redeemed"),
+        F.sum("vouchers").alias("_vouchers"),
+        F.sum(F.when(redeemed, F.col("vouchers")).otherwise(F.lit(0))).alias("_redeemed"),
         F.max("validity").alias("_longest"),
     )
     by_age = (
-        matured.where(F.col("redeemed_age").isNotNull())
+        matured.where(redeemed)
         .groupBy(*keys, F.col("redeemed_age").alias("age"))
-        .agg(F.count(F.lit(1)).alias("_at_age"))
+        .agg(F.sum("vouchers").alias("_at_age"))
     )
     grid = totals.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("_longest") + F.lit(1))))
     earlier = Window.partitionBy(*keys).orderBy("age").rowsBetween(Window.unboundedPreceding, -1)
@@ -83,8 +96,10 @@ def redemption_curve(matured: DataFrame, keys: list[str]) -> DataFrame:
 
 def redemption_forecast(redemptions: DataFrame, as_of: date) -> DataFrame:
     """Vouchers, redemptions so far and forecast redemptions before expiry per creation month."""
-    status = voucher_status(redemptions, as_of)
-    matured = status.where(F.col("matured"))
+    spark = redemptions.sparkSession
+    ensure_checkpoint_dir(spark, state_root(spark) + "/checkpoints")
+    counts = status_counts(redemptions, as_of).checkpoint()
+    matured = counts.where(F.col("matured"))
     by_validity = redemption_curve(matured, ["validity"]).withColumnRenamed("share", "_share_validity")
     pooled = (
         redemption_curve(matured.withColumn("_all", F.lit(0)), ["_all"])
@@ -94,15 +109,18 @@ def redemption_forecast(redemptions: DataFrame, as_of: date) -> DataFrame:
 
     open_now = ~F.col("matured") & ~F.col("redeemed_now")
     scored = (
-        status.withColumn("age", F.least(F.col("age_now"), F.col("validity") + F.lit(1)))
+        counts.withColumn("age", F.least(F.col("age_now"), F.col("validity") + F.lit(1)))
         .join(bounded_broadcast(by_validity, MAX_CURVE_ROWS), ["validity", "age"], "left")
         .join(bounded_broadcast(pooled, MAX_CURVE_ROWS), "age", "left")
-        .withColumn("_expected", F.when(open_now, F.coalesce(F.col("_share_validity"), F.col("_share_all"))))
+        .withColumn(
+            "_expected",
+            F.when(open_now, F.coalesce(F.col("_share_validity"), F.col("_share_all")) * F.col("vouchers")),
+        )
     )
     grouped = scored.groupBy("cohort").agg(
-        F.count(F.lit(1)).alias("vouchers"),
-        F.count(F.when(F.col("redeemed_now"), F.lit(1))).alias("redeemed_to_date"),
-        F.count(F.when(open_now, F.lit(1))).alias("open_vouchers"),
+        F.sum("vouchers").alias("vouchers"),
+        F.sum(F.when(F.col("redeemed_now"), F.col("vouchers")).otherwise(F.lit(0))).alias("redeemed_to_date"),
+        F.sum(F.when(open_now, F.col("vouchers")).otherwise(F.lit(0))).alias("open_vouchers"),
         F.sum("_expected").alias("_more"),
     )
     forecast = F.col("redeemed_to_date") + F.coalesce(F.col("_more"), F.lit(0.0))
