@@ -22,7 +22,7 @@ from skyledger.llm.words import FOLDED, chunks, mix, text_bytes
 from skyledger.sources import table_path
 
 #: Labelled documents of each class that the machine learns from.
-LEARNED_PER_LABEL = 4_000
+LEARNED_PER_LABEL = 2_000
 LANDMARKS = 192
 #: Weight of a subsequence for each letter it skips.
 DECAY = 0.5
@@ -74,7 +74,7 @@ def letters_of(data: np.ndarray, offsets: np.ndarray) -> Letters:
     spelled[1:] = single[1:] & single[:-1] & (row[starts[1:]] == row[starts[:-1]])
     starts = starts[~spelled]
     lengths = np.diff(np.append(starts, len(kept)))
-    left = np.repeat(starts + lengths, lengths) - np.arange(len(kept))
+    left = (np.repeat(starts + lengths, lengths) - np.arange(len(kept))).astype(np.int32)
     return Letters(code.astype(np.uint32), starts, row[starts] if len(starts) else starts, left)
 
 
@@ -149,9 +149,9 @@ def family_evidence(letters: Letters, word_of: np.ndarray, toxic: np.ndarray) ->
         run = np.zeros(n, np.uint64)
         for i in range(size):
             run = run << np.uint64(5) | code[i:n + i]
-        run = (mix(run) >> np.uint64(42)).astype(np.int64)
+        run = (mix(run) >> np.uint64(43)).astype(np.int64)
         fits = letters.left[:n] >= size
-        clean, bad = (np.bincount(run, uses[label][word[:n]] * fits, 1 << 22) for label in (0, 1))
+        clean, bad = (np.bincount(run, uses[label][word[:n]] * fits, 1 << 21) for label in (0, 1))
         odds = np.log((bad + 0.1) / documents[1]) - np.log((clean + 0.5) / documents[0])
         odds = np.where(bad >= 3, odds * np.sqrt(np.minimum(bad, 20)), 0)[run] * fits
         np.maximum.at(best, word[:n], odds)
@@ -219,7 +219,7 @@ def fit_toxicity(texts: pa.ChunkedArray, toxic: np.ndarray, share: float) -> Tox
     telling = (uses_in_toxic >= max(5, 0.02 * toxic.sum())) & ~clean & (evidence > 12.0)
     scores, floor = evidence, 6.0
     weights, bias = nothing.weights, 0.0
-    fixed = np.random.default_rng(11).permutation(np.flatnonzero(clean))[:15_000]
+    fixed = np.random.default_rng(11).permutation(np.flatnonzero(clean))[:8_000]
     for _ in range(3):
         worst = np.full(len(toxic), -np.inf)
         np.maximum.at(worst, document, np.where(clean[word_of] & (label == 1), -np.inf, scores[word_of]))
@@ -228,7 +228,7 @@ def fit_toxicity(texts: pa.ChunkedArray, toxic: np.ndarray, share: float) -> Tox
         if not len(culprits):
             break
         hard = np.flatnonzero(clean)
-        hard = hard[np.argsort(-scores[hard], kind="stable")[:5_000]]
+        hard = hard[np.argsort(-scores[hard], kind="stable")[:3_000]]
         picked = np.concatenate([culprits, np.union1d(fixed, hard)])
         fixed = np.union1d(fixed, hard)
         uses = np.ones(len(picked))
@@ -246,7 +246,7 @@ def fit_toxicity(texts: pa.ChunkedArray, toxic: np.ndarray, share: float) -> Tox
 def _distinct_words(texts: pa.ChunkedArray) -> tuple[Letters, np.ndarray, np.ndarray]:
     """Distinct words of a sample; then the document and word of each distinct pair."""
     parts, names, rows, at, base = [], [], [], 0, np.uint64(0x9E3779B97F4A7C15)
-    for part in (part for chunk in texts.chunks for part in chunks(chunk)):
+    for part in (part for chunk in texts.chunks for part in chunks(chunk, 1 << 19)):
         letters = letters_of(*text_bytes(part))
         place = letters.lengths.repeat(letters.lengths) - letters.left
         power = np.cumprod(np.full(int(place.max(initial=0)) + 1, base))
@@ -254,8 +254,10 @@ def _distinct_words(texts: pa.ChunkedArray) -> tuple[Letters, np.ndarray, np.nda
         long_enough = letters.lengths >= 4
         _, first = np.unique(name, return_index=True)
         parts.append((_picked(letters, first[long_enough[first]]), name[first[long_enough[first]]]))
-        names.append(name[long_enough])
-        rows.append(letters.rows[long_enough] + at)
+        once = np.unique(mix(name + letters.rows.astype(np.uint64) * base), return_index=True)[1]
+        once = once[long_enough[once]]
+        names.append(name[once])
+        rows.append(letters.rows[once] + at)
         at += len(part)
     known, first = np.unique(np.concatenate([name for _, name in parts]), return_index=True)
     lengths = np.concatenate([letters.lengths for letters, _ in parts])
