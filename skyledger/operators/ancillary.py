@@ -20,9 +20,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, functions as F
 
 from skyledger.functions import as_amount, to_money, within, year_start
-from skyledger.operators.lookups import bounded_broadcast
 from skyledger.rules import BOOKING_WINDOW_YEARS, COP, FEE_MAPPING, FEE_WINDOW_YEARS, USD
-from skyledger.sources.schemas import LOOKUP_ROW_LIMITS
 
 PASSENGER_LEG_KEYS = ["record_locator", "booking_number", "passenger_id", "leg_id"]
 
@@ -137,7 +135,7 @@ def attach_itinerary(consolidated: DataFrame, legs: DataFrame) -> DataFrame:
 
 
 def channel_lookup(channels: DataFrame) -> DataFrame:
-    return bounded_broadcast(channels.select("sales_channel", "canal_venta"), LOOKUP_ROW_LIMITS["sales_channels"])
+    return channels.select("sales_channel", "canal_venta")
 
 
 def attach_channels(df: DataFrame, channels: DataFrame, booking_col: str = "rv_sales_channel",
@@ -155,13 +153,10 @@ def attach_channels(df: DataFrame, channels: DataFrame, booking_col: str = "rv_s
 
 def attach_flight_type(df: DataFrame, flight_types: DataFrame) -> DataFrame:
     """Flight type by flight number and carrier = airline code; k matches give k rows."""
-    lookup = bounded_broadcast(
-        flight_types.select(
+    lookup = (flight_types.select(
             F.col("flight_number").alias("_ft_number"), F.col("carrier").alias("_ft_carrier"),
             "flight_type_description",
-        ),
-        LOOKUP_ROW_LIMITS["flight_types"],
-    )
+        ))
     cond = (F.col("flight_number") == F.col("_ft_number")) & (F.col("airline_code") == F.col("_ft_carrier"))
     return df.join(lookup, cond, "left").drop("_ft_number", "_ft_carrier")
 
@@ -172,17 +167,13 @@ def attach_rates(df: DataFrame, rates: DataFrame) -> DataFrame:
     ``rates`` is the output of ``rates_to_currency``. Each matching rate row
     gives its own row; no match gives a null factor (no default of 1).
     """
-    limit = LOOKUP_ROW_LIMITS["fx_rates"]
     out = df
     for target, name in ((COP, "exchange_factor_cop"), (USD, "exchange_factor_usd")):
-        side = bounded_broadcast(
-            rates.where(F.col("target") == F.lit(target)).select(
+        side = (rates.where(F.col("target") == F.lit(target)).select(
                 F.col("factor_date").alias("_rate_date"),
                 F.col("from_currency_code").alias("_rate_from"),
                 F.col("exchange_factor").alias(name),
-            ),
-            limit,
-        )
+            ))
         cond = (F.col("fee_book_date") == F.col("_rate_date")) & (F.col("currency_code") == F.col("_rate_from"))
         out = out.join(side, cond, "left").drop("_rate_date", "_rate_from")
     return out

@@ -1,4 +1,4 @@
-"""Forecasting coupon-book redemptions by creation-month cohort (chain ladder).
+"""Forecasting coupon-book redemptions by monthly cohort (chain ladder).
 
 A voucher's outcome is final once it expires. Vouchers that expired before
 the run date give the redemption curve: for each validity length and age (in
@@ -13,8 +13,7 @@ Vouchers are read once and reduced to counts per (cohort, validity,
 redemption age, current age, status), a table bounded by the calendar and the
 validity lengths, not by the number of vouchers. That summary is checkpointed
 to the shared checkpoint folder, and the curves and the per-cohort forecast
-are computed from it. The curves hold one row per validity length and age,
-so they are broadcast behind a row check.
+are computed from it.
 """
 
 from __future__ import annotations
@@ -23,22 +22,18 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from skyledger.operators.lookups import bounded_broadcast, ensure_checkpoint_dir
+from skyledger.operators.lookups import ensure_checkpoint_dir
 from skyledger.sources import state_root
 
-# Most rows a redemption curve may hold before it is joined without broadcast.
-MAX_CURVE_ROWS = 100_000
-
-
 def _months(later: Column, earlier: Column) -> Column:
     """Whole months from ``earlier`` to ``later``, never negative."""
     return F.greatest(F.floor(F.months_between(later, earlier)), F.lit(0)).cast("int")
 
 
-def voucher_status(redemptions: DataFrame, as_of: date) -> DataFrame:
+def voucher_status(redemptions: DataFrame, as_of: date, cohort_by: str = "created_date") -> DataFrame:
     """Each voucher created before ``as_of`` with what is known of it on that day.
 
-    Columns: cohort (first day of the creation month), validity (whole months
+    Columns: cohort (first day of ``cohort_by``'s month), validity (whole months
     from creation to expiry), redeemed_age (months from creation to a
     redemption no later than expiry, null when there is none), redeemed_now
     (that redemption happened before ``as_of``), matured (expired before
@@ -48,7 +43,7 @@ def voucher_status(redemptions: DataFrame, as_of: date) -> DataFrame:
     created, expires, redeemed = F.col("created_date"), F.col("expiration"), F.col("redemption_date")
     in_time = redeemed.isNotNull() & (redeemed <= expires)
     return redemptions.where(created.cast("date") < day).select(
-        F.trunc(created, "month").alias("cohort"),
+        F.trunc(cohort_by, "month").alias("cohort"),
         F.greatest(F.round(F.months_between(expires, created)), F.lit(0)).cast("int").alias("validity"),
         F.when(in_time, _months(redeemed, created)).alias("redeemed_age"),
         F.coalesce(in_time & (redeemed.cast("date") < day), F.lit(False)).alias("redeemed_now"),
@@ -57,9 +52,9 @@ def voucher_status(redemptions: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def status_counts(redemptions: DataFrame, as_of: date) -> DataFrame:
+def status_counts(redemptions: DataFrame, as_of: date, cohort_by: str = "created_date") -> DataFrame:
     """Vouchers counted per cohort, validity, redemption age, current age and status on ``as_of``."""
-    return voucher_status(redemptions, as_of).groupBy(
+    return voucher_status(redemptions, as_of, cohort_by).groupBy(
         "cohort", "validity", "redeemed_age", "redeemed_now", "matured", "age_now"
     ).agg(F.count(F.lit(1)).alias("vouchers"))
 
@@ -94,11 +89,11 @@ def redemption_curve(matured: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def redemption_forecast(redemptions: DataFrame, as_of: date) -> DataFrame:
-    """Vouchers, redemptions so far and forecast redemptions before expiry per creation month."""
+def redemption_forecast(redemptions: DataFrame, as_of: date, cohort_by: str = "created_date") -> DataFrame:
+    """Vouchers, redemptions so far and forecast redemptions before expiry per month of ``cohort_by``."""
     spark = redemptions.sparkSession
     ensure_checkpoint_dir(spark, state_root(spark) + "/checkpoints")
-    counts = status_counts(redemptions, as_of).checkpoint()
+    counts = status_counts(redemptions, as_of, cohort_by).checkpoint()
     matured = counts.where(F.col("matured"))
     by_validity = redemption_curve(matured, ["validity"]).withColumnRenamed("share", "_share_validity")
     pooled = (
@@ -110,8 +105,8 @@ def redemption_forecast(redemptions: DataFrame, as_of: date) -> DataFrame:
     open_now = ~F.col("matured") & ~F.col("redeemed_now")
     scored = (
         counts.withColumn("age", F.least(F.col("age_now"), F.col("validity") + F.lit(1)))
-        .join(bounded_broadcast(by_validity, MAX_CURVE_ROWS), ["validity", "age"], "left")
-        .join(bounded_broadcast(pooled, MAX_CURVE_ROWS), "age", "left")
+        .join(by_validity, ["validity", "age"], "left")
+        .join(pooled, "age", "left")
         .withColumn(
             "_expected",
             F.when(open_now, F.coalesce(F.col("_share_validity"), F.col("_share_all")) * F.col("vouchers")),
@@ -125,8 +120,8 @@ def redemption_forecast(redemptions: DataFrame, as_of: date) -> DataFrame:
     )
     forecast = F.col("redeemed_to_date") + F.coalesce(F.col("_more"), F.lit(0.0))
     return grouped.select(
-        F.year("cohort").alias("created_year"),
-        F.month("cohort").alias("created_month"),
+        F.year("cohort").alias("cohort_year"),
+        F.month("cohort").alias("cohort_month"),
         "vouchers",
         "redeemed_to_date",
         "open_vouchers",

@@ -1,40 +1,18 @@
-"""Join helpers for lookups and for keys that are often null.
-
-Broadcasting skips a shuffle of the large side, but only pays off, and only
-stays safe, while the broadcast side is small. ``bounded_broadcast`` checks a
-side's row count against a limit before marking it for broadcast; beyond the
-limit the join is left to the planner (sort-merge, or adaptive execution's
-own broadcast when runtime sizes allow).
-"""
+"""Join keys that are often null, and the session's checkpoint folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-
-
-def fits_rows(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap however
-    large the input turns out to be.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else as is."""
-    return F.broadcast(df) if fits_rows(df, max_rows) else df
+from pyspark.sql import Column, SparkSession, functions as F
 
 
-def spread_nulls(key: Column, spread_by: Column, buckets: int = 256) -> Column:
-    """Salt for a join whose left key is often null.
+def spread_nulls(key: Column, row_id: Column) -> Column:
+    """``key`` for a left join in which many rows have none.
 
-    Null keys never match, but a shuffle still sends them all to one
-    partition. Pairing the key with this salt (0 for real keys, a hash bucket
-    of ``spread_by`` for nulls) spreads those rows over ``buckets``
-    partitions without changing any match.
+    Null keys never match, but a shuffle would still send all of them to one
+    partition. Each gets a text of its own instead, from ``row_id``, that no
+    real key equals, so these rows spread over all partitions.
     """
-    return F.when(key.isNull(), F.pmod(F.xxhash64(spread_by), F.lit(buckets))).otherwise(F.lit(0))
+    return F.coalesce(key, F.concat(F.lit("no key: "), row_id.cast("string")))
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:

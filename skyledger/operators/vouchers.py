@@ -8,7 +8,7 @@ leg and must not be summed into revenue.
 
 Unused vouchers have no redeemed locator. Their null keys never match, but
 a plain shuffle would still send all of them to one partition, so the leg
-join salts null keys (``spread_nulls``).
+join gives null keys texts of their own (``spread_nulls``).
 """
 
 from __future__ import annotations
@@ -18,9 +18,8 @@ from datetime import date
 from pyspark.sql import DataFrame, functions as F
 
 from skyledger.functions import day_before, net_of_tax, sum_money, to_money, voucher_market, within
-from skyledger.operators.lookups import bounded_broadcast, spread_nulls
+from skyledger.operators.lookups import spread_nulls
 from skyledger.rules import APPROVED_STATUS, COP, FLOWN_STATUS, USD, VOUCHER_SINCE
-from skyledger.sources.schemas import LOOKUP_ROW_LIMITS
 
 DEFAULT_PAIRS = ((USD, COP), (COP, USD))
 
@@ -58,13 +57,10 @@ def approved_sales(sales: DataFrame, pair_rates: DataFrame, status: str = APPROV
     null. Each matching rate row gives a row. Amounts are rounded half up to
     4 places.
     """
-    rates = bounded_broadcast(
-        pair_rates.select(
+    rates = (pair_rates.select(
             F.col("factor_date").alias("_rate_date"), F.col("from_currency_code").alias("_rate_from"),
             F.col("exchange_factor").alias("_factor"),
-        ),
-        LOOKUP_ROW_LIMITS["fx_rates"],
-    )
+        ))
     approved = sales.where(F.col("payment_status") == F.lit(status)).withColumn(
         "purchase_date", F.col("booking_book_date_local").cast("date")
     )
@@ -100,14 +96,12 @@ def link_redemptions(vouchers: DataFrame, approved: DataFrame, flown: DataFrame)
         "currency_code", "cop_sales", "usd_sales", "market",
     )
     legs = flown.select(
-        F.col("record_locator").alias("_flown_locator"), F.lit(0).alias("_flown_salt"),
+        F.col("record_locator").alias("_flown_locator"),
         "departure_date", "booking_class", "leg", "sales_channel",
     )
     with_sale = vouchers.join(sale, vouchers["record_locator"] == sale["cuponera"], "left")
-    coupon = F.col("record_locator_redimido")
-    salted = with_sale.withColumn("_salt", spread_nulls(coupon, F.col("voucher_id")))
-    cond = (coupon == F.col("_flown_locator")) & (F.col("_salt") == F.col("_flown_salt"))
-    linked = salted.join(legs, cond, "left").drop("_salt", "_flown_salt", "_flown_locator")
+    coupon = spread_nulls(F.col("record_locator_redimido"), F.col("voucher_id"))
+    linked = with_sale.join(legs, coupon == F.col("_flown_locator"), "left").drop("_flown_locator")
     return linked.withColumnRenamed("record_locator_redimido", "coupon")
 
 

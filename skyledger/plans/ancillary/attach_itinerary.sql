@@ -24,8 +24,7 @@ legs AS (
     FROM pnr_legs
     WHERE booking_book_date BETWEEN DATE '2020-01-01' AND DATE '2024-06-30'
 )
-SELECT a.record_locator, a.booking_number, a.passenger_id, a.leg_id, a.fee_code, a.fee_book_date, a.fee,
-    p.booking_class, p.origination, p.connecting_airport
+SELECT a.*, p.booking_class, p.origination, p.connecting_airport
 FROM consolidated a
 LEFT JOIN legs p ON p.record_locator = a.record_locator AND p.booking_number = a.booking_number
     AND p.passenger_id = a.passenger_id AND p.leg_id = a.leg_id

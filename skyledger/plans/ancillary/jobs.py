@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from skyledger.functions import divide_money, ratio, sum_money, sum_money_null_as_zero
 from skyledger.operators import ancillary as anc
-from skyledger.operators.lookups import bounded_broadcast
 from skyledger.operators.seasonal import monthly_fee_revenue_usd, seasonal_forecast
 from skyledger.operators.trips import chain_trips
 from skyledger.rules import (
@@ -28,7 +27,6 @@ from skyledger.rules import (
     USD,
 )
 from skyledger.sources import output_root, publish_table, read_table
-from skyledger.sources.schemas import LOOKUP_ROW_LIMITS
 
 __all__ = [
     "fees_in_window", "rates_to_currency", "passenger_legs", "consolidate_fees",
@@ -54,12 +52,8 @@ def _consolidated(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
 # ------------------------------------------------------------ staged inputs
 
 def fees_in_window(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Fee lines mapped as Fee in the fee window; key columns of each kept line.
-
-    ``skyledger.operators.ancillary.fees_in_window`` keeps all columns.
-    """
-    lines = anc.fees_in_window(_read(spark, data_dir, "ancillary_fees"), as_of)
-    return lines.select("record_locator", "booking_number", "passenger_id", "leg_id", "fee_code", "fee_book_date", "fee")
+    """Fee lines mapped as Fee in the fee window, all columns kept."""
+    return anc.fees_in_window(_read(spark, data_dir, "ancillary_fees"), as_of)
 
 
 def rates_to_currency(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -79,11 +73,7 @@ def consolidate_fees(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_A
 
 def attach_itinerary(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Consolidated fee rows with itinerary columns of every matching passenger-leg row."""
-    joined = anc.attach_itinerary(_consolidated(spark, data_dir, as_of), passenger_legs(spark, data_dir, as_of))
-    return joined.select(
-        "record_locator", "booking_number", "passenger_id", "leg_id", "fee_code", "fee_book_date", "fee",
-        "booking_class", "origination", "connecting_airport",
-    )
+    return anc.attach_itinerary(_consolidated(spark, data_dir, as_of), passenger_legs(spark, data_dir, as_of))
 
 
 def attach_channels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +261,6 @@ def fees_missing_rate(spark: SparkSession, data_dir: str, targets=(COP, USD)) ->
         .where(F.col("to_currency_code").isin(*targets))
         .select("factor_date", "from_currency_code", "to_currency_code").distinct()
     )
-    rate_days = bounded_broadcast(rate_days, LOOKUP_ROW_LIMITS["fx_rates"])
     lines = _read(spark, data_dir, "ancillary_fees").where(F.col("pnr_mapping") == F.lit(FEE_MAPPING))
     lines = lines.select("currency_code", "fee_book_date")
     flags = []
@@ -302,11 +291,8 @@ def unmapped_channels(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionAll(fees.select(F.col("fee_sales_channel").alias("sales_channel")))
     )
     counted = codes.groupBy("sales_channel").agg(F.count(F.lit(1)).alias("rows"))
-    mapped = bounded_broadcast(
-        _read(spark, data_dir, "sales_channels").select(F.col("sales_channel").alias("_code"))
-        .where(F.col("_code").isNotNull()).distinct(),
-        LOOKUP_ROW_LIMITS["sales_channels"],
-    )
+    mapped = (_read(spark, data_dir, "sales_channels").select(F.col("sales_channel").alias("_code"))
+        .where(F.col("_code").isNotNull()).distinct())
     return counted.join(mapped, F.col("sales_channel") == F.col("_code"), "left_anti")
 
 

@@ -1,4 +1,4 @@
 -- Sales: tickets and EMDS documents issued on or after 2019-01-01, repeats kept.
-SELECT issue_date, document_type, ticket_no, routing, gross_revenue
+SELECT *
 FROM sold_segments
 WHERE issue_date >= DATE '2019-01-01' AND document_type IN ('TICKET', 'EMDS')

@@ -9,6 +9,8 @@ distinct values rather than by rows.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from skyledger.functions import (
@@ -49,20 +51,20 @@ def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sold_segments")
 
 
-def _eligible(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seg.eligible_documents(_segments(spark, data_dir))
+def _eligible(spark: SparkSession, data_dir: str, since: date = SALES_SINCE) -> DataFrame:
+    return seg.eligible_documents(_segments(spark, data_dir), since)
 
 
 # ---------------------------------------------------------------- the report
 
 def segment_sales_report(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                         table: str = "segment_sales_report") -> DataFrame:
+                         table: str = "segment_sales_report", since: date = SALES_SINCE) -> DataFrame:
     """Publish the segment sales report as a table and return it, newest issue first.
 
     Each run replaces the table's previous contents. The table lives under
     ``output_dir`` (default: the session's warehouse folder).
     """
-    report = seg.segment_sales_report(_eligible(spark, data_dir))
+    report = seg.segment_sales_report(_eligible(spark, data_dir, since))
     location = f"{output_root(spark, output_dir)}/{table}"
     published = publish_table(report, table, location)
     return seg.newest_issue_first(published)
@@ -84,14 +86,9 @@ def average_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     return seg.newest_issue_first(report)
 
 
-def eligible_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segments that count as sales; the key columns of each kept row.
-
-    ``skyledger.operators.segments.eligible_documents`` keeps all columns.
-    """
-    return _eligible(spark, data_dir).select(
-        "issue_date", "document_type", "ticket_no", "routing", "gross_revenue"
-    )
+def eligible_documents(spark: SparkSession, data_dir: str, since: date = SALES_SINCE) -> DataFrame:
+    """Segments that count as sales, issued on or after ``since``, all columns kept."""
+    return _eligible(spark, data_dir, since)
 
 
 # ------------------------------------------------- per-value classifications

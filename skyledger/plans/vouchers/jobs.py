@@ -15,7 +15,7 @@ from skyledger.functions import net_of_tax as net_expr, ratio, sum_money, to_mon
 from skyledger.operators import vouchers as vch
 from skyledger.operators.cohorts import redemption_forecast
 from skyledger.operators.lookups import spread_nulls
-from skyledger.rules import DEFAULT_AS_OF
+from skyledger.rules import APPROVED_STATUS, DEFAULT_AS_OF, VOUCHER_SINCE
 from skyledger.sources import output_root, publish_table, read_table
 
 __all__ = [
@@ -36,9 +36,10 @@ def voucher_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return vch.voucher_dates(_read(spark, data_dir, "voucher_redemptions"))
 
 
-def currency_pair_rates(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """USD to COP and COP to USD daily rates from 2021-01-01 through the day before ``as_of``."""
-    return vch.currency_pair_rates(_read(spark, data_dir, "fx_rates"), as_of)
+def currency_pair_rates(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
+                        since: date = VOUCHER_SINCE) -> DataFrame:
+    """USD to COP and COP to USD daily rates from ``since`` through the day before ``as_of``."""
+    return vch.currency_pair_rates(_read(spark, data_dir, "fx_rates"), as_of, since)
 
 
 def voucher_market(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,19 +48,21 @@ def voucher_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return codes.withColumn("market", market_expr(F.col("fee_code")))
 
 
-def approved_sales(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def approved_sales(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
+                   since: date = VOUCHER_SINCE) -> DataFrame:
     """Approved coupon-book purchases with market and price in COP and USD."""
-    return vch.approved_sales(_read(spark, data_dir, "voucher_sales"), currency_pair_rates(spark, data_dir, as_of))
+    return vch.approved_sales(_read(spark, data_dir, "voucher_sales"), currency_pair_rates(spark, data_dir, as_of, since))
 
 
-def flown_legs(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Flown booking legs booked from 2021-01-01 through the day before ``as_of``."""
-    return vch.flown_legs(_read(spark, data_dir, "pnr_legs"), as_of)
+def flown_legs(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, since: date = VOUCHER_SINCE) -> DataFrame:
+    """Flown booking legs booked from ``since`` through the day before ``as_of``."""
+    return vch.flown_legs(_read(spark, data_dir, "pnr_legs"), as_of, since)
 
 
-def _linked(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+def _linked(spark: SparkSession, data_dir: str, as_of: date, since: date = VOUCHER_SINCE) -> DataFrame:
     return vch.link_redemptions(
-        voucher_dates(spark, data_dir), approved_sales(spark, data_dir, as_of), flown_legs(spark, data_dir, as_of)
+        voucher_dates(spark, data_dir), approved_sales(spark, data_dir, as_of, since),
+        flown_legs(spark, data_dir, as_of, since),
     )
 
 
@@ -71,12 +74,13 @@ def link_redemptions(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_A
 
 
 def voucher_flown_report(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
-                         output_dir: str | None = None, table: str = REPORT_TABLE) -> DataFrame:
+                         output_dir: str | None = None, table: str = REPORT_TABLE,
+                         since: date = VOUCHER_SINCE) -> DataFrame:
     """Publish the voucher flown report as a table and return it, newest purchase first.
 
     Each run replaces the table's previous contents.
     """
-    report = vch.voucher_flown_report(_linked(spark, data_dir, as_of))
+    report = vch.voucher_flown_report(_linked(spark, data_dir, as_of, since))
     location = f"{output_root(spark, output_dir)}/{table}"
     return vch.newest_purchase_first(publish_table(report, table, location))
 
@@ -111,15 +115,11 @@ def voucher_data_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vouchers with no purchase, redeemed after expiry, or redeemed on an unknown booking, per creation year."""
     vouchers = _read(spark, data_dir, "voucher_redemptions")
     sold = _read(spark, data_dir, "voucher_sales").select(F.col("record_locator").alias("_sold")).distinct()
-    booked = (
-        _read(spark, data_dir, "pnr_legs").select(F.col("record_locator").alias("_booked")).distinct()
-        .withColumn("_booked_salt", F.lit(0))
-    )
+    booked = _read(spark, data_dir, "pnr_legs").select(F.col("record_locator").alias("_booked")).distinct()
     coupon = F.col("record_locator_redimido")
     flagged = (
         vouchers.join(sold, F.col("record_locator") == F.col("_sold"), "left")
-        .withColumn("_salt", spread_nulls(coupon, F.col("voucher_id")))
-        .join(booked, (coupon == F.col("_booked")) & (F.col("_salt") == F.col("_booked_salt")), "left")
+        .join(booked, spread_nulls(coupon, F.col("voucher_id")) == F.col("_booked"), "left")
     )
     return flagged.groupBy(F.year("created_date").alias("created_year")).agg(
         F.count(F.lit(1)).alias("vouchers"),
@@ -159,7 +159,8 @@ def voucher_breakage(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_A
         F.count(F.lit(1)).alias("_vouchers"), F.count(F.when(expired_unused, F.lit(1))).alias("_expired")
     )
     broken = books.where(F.col("_vouchers") == F.col("_expired")).select("record_locator")
-    sales = approved_sales(spark, data_dir, as_of).join(broken, "record_locator", "left_semi")
+    rates = currency_pair_rates(spark, data_dir, as_of).dropDuplicates(["factor_date", "from_currency_code"])
+    sales = vch.approved_sales(_read(spark, data_dir, "voucher_sales"), rates).join(broken, "record_locator", "left_semi")
     return sales.groupBy(
         F.year("purchase_date").alias("purchase_year"), F.month("purchase_date").alias("purchase_month"), "market"
     ).agg(
@@ -171,10 +172,15 @@ def voucher_breakage(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_A
 
 
 def voucher_redemption_forecast(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Forecast redemptions before expiry of each creation month's vouchers, as seen on ``as_of``.
+    """Forecast redemptions before expiry of each purchase month's coupon books, as seen on ``as_of``.
 
-    Vouchers already expired on ``as_of`` give the redemption curve per
+    Only vouchers of books with an approved purchase count; a book bought
+    more than once belongs to its first purchase. Vouchers already expired on ``as_of`` give the redemption curve per
     validity length and age; open vouchers are projected along it (see
     ``skyledger.operators.cohorts``). Months with no open voucher are final.
     """
-    return redemption_forecast(_read(spark, data_dir, "voucher_redemptions"), as_of)
+    bought = (_read(spark, data_dir, "voucher_sales").where(F.col("payment_status") == F.lit(APPROVED_STATUS))
+              .groupBy("record_locator").agg(F.min("booking_book_date_local").alias("purchased")))
+    vouchers = _read(spark, data_dir, "voucher_redemptions").join(bought, "record_locator")
+    forecast = redemption_forecast(vouchers, as_of, cohort_by="purchased")
+    return forecast.withColumnsRenamed({"cohort_year": "purchase_year", "cohort_month": "purchase_month"})

@@ -22,6 +22,9 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+#: Enough for 128 MB partitions of a 250 GB shuffle; adaptive execution merges small ones.
+INITIAL_PARTITIONS = 2000
+
 
 def shuffle_partitions_for(input_bytes: int, target_bytes: int = 128 * 1024 * 1024, minimum: int = 8) -> int:
     """Shuffle partition count that keeps each partition near ``target_bytes``."""
@@ -36,6 +39,8 @@ def build_session(master: str | None = None, app_name: str = "skyledger", shuffl
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
-    if shuffle_partitions:
+    if shuffle_partitions is None:
+        builder = builder.config("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(INITIAL_PARTITIONS))
+    else:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

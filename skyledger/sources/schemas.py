@@ -84,11 +84,3 @@ SCHEMAS: dict[str, T.StructType] = {
     "sales_channels": SALES_CHANNELS,
     "fx_rates": FX_RATES,
 }
-
-# Lookups whose size is fixed by the business (not by traffic), with the
-# most rows they are expected to hold; used to bound broadcasts.
-LOOKUP_ROW_LIMITS = {
-    "flight_types": 200_000,
-    "sales_channels": 10_000,
-    "fx_rates": 2_000_000,
-}

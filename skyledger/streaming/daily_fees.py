@@ -41,7 +41,7 @@ def daily_fee_revenue_stream(spark: SparkSession, data_dir: str, source: str | N
     checkpoint = f"{state}/checkpoint"
 
     def publish(result: DataFrame, batch_id: int) -> None:
-        result.coalesce(1).write.mode("overwrite").parquet(path)
+        result.repartition(1).write.mode("overwrite").parquet(path)
 
     totals = daily_fee_totals(open_stream(spark, source, "ancillary_fees", options, max_files_per_trigger))
     query = (

@@ -1,7 +1,7 @@
 """Incremental refresh of the voucher flown report as inputs grow.
 
-Voucher, purchase, booking-leg and rate files only ever get added. A run
-finds the files not processed before, works out which vouchers they can
+Voucher, purchase, booking-leg and rate rows only ever get added, in new files
+or in files written anew with more rows. A run finds the files not processed before, works out which vouchers they can
 change, recomputes the report rows of just those vouchers against the full
 inputs, and swaps them into the stored report. The stored report is
 partitioned by a hash bucket of the voucher id, so a run rewrites only the
@@ -35,7 +35,9 @@ _PROCESSED = T.StructType([T.StructField("input", T.StringType()), T.StructField
 
 
 def _with_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name).withColumn("_file", F.col("_metadata.file_path"))
+    """The table with each row's file, named by path, time and size: a file that grew is a new one."""
+    file = F.concat_ws("|", "_metadata.file_path", F.unix_micros("_metadata.file_modification_time"), "_metadata.file_size")
+    return read_table(spark, data_dir, name).withColumn("_file", file)
 
 
 def _new_rows(df: DataFrame, processed: DataFrame, name: str) -> DataFrame:

@@ -29,7 +29,7 @@ def test_open_vouchers_follow_the_matured_curve(spark):
         (7, "D", "CCC111", None, 1, datetime(2024, 7, 2), datetime(2025, 7, 1), None),
     ]
     df = spark.createDataFrame(rows, SCHEMAS["voucher_redemptions"])
-    got = {(r.created_year, r.created_month): r for r in redemption_forecast(df, date(2024, 6, 30)).collect()}
+    got = {(r.cohort_year, r.cohort_month): r for r in redemption_forecast(df, date(2024, 6, 30)).collect()}
     assert sorted(got) == [(2022, 1), (2024, 3)]
     done = got[(2022, 1)]
     assert (done.vouchers, done.redeemed_to_date, done.open_vouchers, done.forecast_redeemed) == (4, 2, 0, 2.0)
@@ -45,10 +45,10 @@ def test_held_out_forecast_beats_counting_redemptions_so_far(spark, cut):
     in_time = F.col("redemption_date").isNotNull() & (F.col("redemption_date") <= F.col("expiration"))
     # what the full tables record, used only to judge a forecast made on the earlier date
     outcome = vouchers.where(F.col("created_date").cast("date") < F.lit(cut)).groupBy(
-        F.year("created_date").alias("created_year"), F.month("created_date").alias("created_month")
+        F.year("created_date").alias("cohort_year"), F.month("created_date").alias("cohort_month")
     ).agg(F.count(F.when(in_time, F.lit(1))).alias("actual"))
     open_months = redemption_forecast(vouchers, cut).where("open_vouchers > 0").join(
-        outcome, ["created_year", "created_month"]
+        outcome, ["cohort_year", "cohort_month"]
     )
     s = open_months.agg(
         F.sum("forecast_redeemed").alias("forecast"), F.sum("actual").alias("actual"),
@@ -67,6 +67,7 @@ def test_fee_forecast_averages_the_same_month_of_past_years(spark):
 
     # fee codes and amounts are made up for this test
     monthly = spark.createDataFrame([
+        ("AAA", date(2021, 7, 1), Decimal("400")),
         ("AAA", date(2022, 1, 1), Decimal("10")),
         ("AAA", date(2022, 7, 1), Decimal("100")),
         ("AAA", date(2023, 7, 1), Decimal("200")),
@@ -77,8 +78,9 @@ def test_fee_forecast_averages_the_same_month_of_past_years(spark):
     got = {(r.fee_code, r.forecast_month): (r.forecast_revenue_usd, r.last_year_revenue_usd)
            for r in seasonal_forecast(monthly, date(2024, 6, 30), horizon=2).collect()}
     assert got == {
-        ("AAA", 7): (Decimal("150.0000"), Decimal("200.0000")),
-        ("AAA", 8): (Decimal("25.0000"), Decimal("0.0000")),
+        # (200 + 100 / 2 + 400 / 4) / (1 + 1 / 2 + 1 / 4), and (0 + 50 / 2 + 0) / 1.75
+        ("AAA", 7): (Decimal("200.0000"), Decimal("200.0000")),
+        ("AAA", 8): (Decimal("14.2857"), Decimal("0.0000")),
         ("BBB", 7): (None, None),
         ("BBB", 8): (Decimal("80.0000"), Decimal("80.0000")),
     }
