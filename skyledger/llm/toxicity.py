@@ -188,18 +188,22 @@ def fit_machine(words: Letters, labels: np.ndarray, uses: np.ndarray) -> tuple[n
     return _spread(chosen, whiten @ solution[:-1]), float(solution[-1])
 
 
-def learn_toxicity(docs: DataFrame, per_label: int = LEARNED_PER_LABEL) -> ToxicityModel:
-    """A model from documents with ``doc_id``, ``text`` and ``toxic`` (1 or 0; null: not labelled).
-
-    Labels belong to whole documents, so the machine first has to find the
-    words that made them toxic: it starts from words that only toxic documents
-    use, or whose stems they use far more often, then chooses each toxic document's worst word by its own
-    scores, adds the worst words of clean documents and learns again. With only one
-    class, all documents score its share.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = LEARNED_PER_LABEL) -> ToxicityModel:
+    """A model from ``docs`` (``doc_id``, ``text``) and their ``labels`` (``doc_id``, ``toxic``: 1, 0 or null).
+
+    About ``per_label`` documents of each label are sampled, so few that their
+    ids are broadcast and no text is shuffled. Labels belong to whole documents,
+    so the machine first has to find the words that made them toxic: it starts
+    from words that only toxic documents use, or whose stems they use far more
+    often, then chooses each toxic document's worst word by its own scores, adds
+    the worst words of clean documents and learns again. With only one class,
+    all documents score its share.
     """
-    labelled = docs.filter("text is not null and toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("long"))
-    sample = label_sample(labelled, "toxic", per_label).orderBy("doc_id").select("text", "toxic").toArrow()
-    share = labelled.agg(F.avg("toxic")).first()[0]
+    labels = labels.filter("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("long"))
+    sample = (docs.filter("text is not null").select("doc_id", "text")
+              .join(F.broadcast(label_sample(labels, "toxic", per_label)), "doc_id")
+              .select("doc_id", "text", "toxic").toArrow().sort_by("doc_id"))
+    share = labels.agg(F.avg("toxic")).first()[0]
     return fit_toxicity(sample.column("text"), sample.column("toxic").to_numpy(), share)
 
 
@@ -313,8 +317,8 @@ def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.3
     """Toxicity of every document, learned from the labels of three quarters of them."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     labels = (spark.read.parquet(table_path(data_dir, "labels")).filter("toxic in (0, 1)")
-              .filter(may_learn_from(F.col("doc_id"))).select("doc_id", "toxic"))
-    model = learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+              .filter(may_learn_from(F.col("doc_id"))))
+    model = learn_toxicity(docs, labels)
     return (docs.select("doc_id", (~may_learn_from(F.col("doc_id"))).alias("held_out"),
                         toxicity(F.col("text"), spark, model).alias("score"))
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
