@@ -75,18 +75,15 @@ def _tile_links(threshold: float, rows_at_once: int = 1024):
             step = np.abs(vectors).max(axis=1, keepdims=True) / 127
             steps = np.rint(vectors / step)
             error = np.linalg.norm(vectors - steps * step, axis=1)
-            steps, step = steps.astype(np.float32), step.ravel().astype(np.float32)
+            rounded = (steps * step).astype(np.float32)
+            # |xy - x'y'| <= |x - x'| |y| + |x'| |y - y'|, and |x'| <= 1 + |x - x'|; 1e-5 covers float32
+            surely_below = threshold - error.max() - (1 + error.max()) * error.max() - 1e-5
             links, forest = np.zeros(len(ids), np.int64), Forest(len(ids))
-            everything = np.arange(len(ids))
             for start in range(0, len(ids), rows_at_once):
-                rows = everything[start:start + rows_at_once]
-                columns = everything[start:]
-                near = (steps[rows] @ steps[start:].T) * step[rows][:, None] * step[start:]
-                # |xy - x'y'| <= |x - x'| |y| + |x'| |y - y'|, and |x'| <= 1 + |x - x'|; 1e-5 covers float32
-                margin = error[rows][:, None] + (1 + error[rows][:, None]) * error[start:] + 1e-5
-                a, b = np.nonzero(near + margin >= threshold)
-                a, b = rows[a], columns[b]
-                kept = (a < b) & (own | (block[a] != block[b]))
+                near = rounded[start:start + rows_at_once] @ rounded[start:].T
+                a, b = np.divmod(np.flatnonzero(near >= surely_below), near.shape[1])
+                near, a, b = near[a, b], a + start, b + start
+                kept = (a < b) & (own | (block[a] != block[b])) & (near + error[a] + (1 + error[a]) * error[b] + 1e-5 >= threshold)
                 a, b = a[kept], b[kept]
                 sure = np.zeros(len(a), bool)
                 for part in range(0, len(a), 100_000):
@@ -96,8 +93,10 @@ def _tile_links(threshold: float, rows_at_once: int = 1024):
                         sure[at] &= ~(codes[a[at]] == codes[b[at]]).any(axis=1)
                 a, b = a[sure], b[sure]
                 links += np.bincount(a, copies[b], len(ids)).astype(np.int64) + np.bincount(b, copies[a], len(ids)).astype(np.int64)
+                rows, row = np.unique(a, return_inverse=True)
+                columns, column = np.unique(b, return_inverse=True)
                 found = np.zeros((len(rows), len(columns)), bool)
-                found[a - start, b - start] = True
+                found[row, column] = True
                 forest.join(found, rows, columns)
             linked = np.flatnonzero(links)
             if len(linked):
