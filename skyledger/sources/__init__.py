@@ -6,6 +6,7 @@ from skyledger.sources.tables import (
     publish_table,
     read_stream,
     read_table,
+    register_table,
     source_tag,
     state_root,
     table_path,
@@ -17,6 +18,7 @@ __all__ = [
     "publish_table",
     "read_stream",
     "read_table",
+    "register_table",
     "source_tag",
     "state_root",
     "table_path",

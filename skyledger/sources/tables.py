@@ -77,3 +77,23 @@ def publish_table(df: DataFrame, name: str, location: str, partition_by: list[st
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
     return df.sparkSession.table(name)
+
+
+def register_table(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """Make the Parquet dataset at ``location`` readable by ``name`` and return it.
+
+    A former registration of ``name`` for another location is replaced; its
+    files stay. A table whose files the catalog itself manages is never replaced.
+    """
+    if spark.catalog.tableExists(name):
+        details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if details["Type"] != "EXTERNAL":
+            raise ValueError(f"{name} is not a table of files outside the catalog; choose another name")
+        if details["Location"].split(":")[-1].strip("/") != location.split(":")[-1].strip("/"):
+            spark.sql(f"DROP TABLE {name}")
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=location, source="parquet")
+    spark.catalog.refreshTable(name)
+    if any(column.isPartition for column in spark.catalog.listColumns(name)):
+        spark.catalog.recoverPartitions(name)
+    return spark.table(name)

@@ -12,8 +12,8 @@ only on state in its own bucket:
   and the null-as-zero amount sums, so a late line merges exactly;
 - passenger legs: the distinct 12-column itinerary rows.
 
-Each micro-batch merges its rows into both stores and rebuilds the fact
-for the buckets it touched, with the lookups read whole.
+Each micro-batch adds its rows to both stores and rebuilds the fact for the
+buckets it touched, with the lookups read whole.
 """
 
 from __future__ import annotations
@@ -24,17 +24,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from skyledger.operators import ancillary as anc
 from skyledger.rules import DEFAULT_AS_OF
-from skyledger.sources import read_table
+from skyledger.sources import read_table, register_table
 from skyledger.sources.schemas import SCHEMAS
 from skyledger.streaming.partitions import (
-    BATCH_COL,
     job_locations,
-    merge_batch,
     open_stream,
     overwrite_partitions,
     read_partitions,
     read_table_or_none,
     run_available,
+    store_batch,
     stream_source,
 )
 
@@ -83,10 +82,6 @@ def leg_rows(pnr: DataFrame, as_of: date, buckets: int) -> DataFrame:
     return anc.passenger_legs(pnr, as_of).withColumn(BUCKET, leg_bucket(buckets))
 
 
-def combine_legs(rows: DataFrame) -> DataFrame:
-    return rows.distinct()
-
-
 def _locations(spark, table, sources, as_of, output_dir, state_dir, buckets):
     return job_locations(spark, table, [*sources, str(as_of), str(buckets)], output_dir, state_dir)
 
@@ -102,7 +97,7 @@ def ancillary_fact_stream(spark: SparkSession, data_dir: str, as_of: date = DEFA
                           output_dir: str | None = None, state_dir: str | None = None,
                           buckets: int = DEFAULT_BUCKETS, max_files_per_trigger: int | None = None,
                           table: str = "ancillary_fact_stream") -> DataFrame:
-    """Consume new fee and booking-leg files and return the maintained fee fact.
+    """Consume new fee and booking-leg files and return the maintained fee fact, also kept as ``table``.
 
     Lookups (channels, flight types, rates) are read whole from ``data_dir``
     on every micro-batch. Once both streams are consumed, the table equals
@@ -119,19 +114,18 @@ def ancillary_fact_stream(spark: SparkSession, data_dir: str, as_of: date = DEFA
         batch = batch.persist()
         fees = batch.where(F.col("kind") == "fee").select("fee.*")
         pnr = batch.where(F.col("kind") == "leg").select("leg.*")
-        touched_fees = merge_batch(spark, fees_path, BUCKET, fee_partials(fees, as_of, buckets),
-                                   combine_fee_partials, batch_id)
-        touched_legs = merge_batch(spark, legs_path, BUCKET, leg_rows(pnr, as_of, buckets), combine_legs, batch_id)
-        touched = sorted(set(touched_fees) | set(touched_legs))
-        partials = read_partitions(spark, fees_path, BUCKET, touched)
-        if partials is not None:
-            legs = read_partitions(spark, legs_path, BUCKET, touched)
+        touched = {
+            *store_batch(spark, fees_path, BUCKET, fee_partials(fees, as_of, buckets), batch_id),
+            *store_batch(spark, legs_path, BUCKET, leg_rows(pnr, as_of, buckets), batch_id),
+        }
+        partials = read_partitions(spark, fees_path, BUCKET, sorted(touched))
+        if touched and partials is not None:
+            legs = read_partitions(spark, legs_path, BUCKET, sorted(touched))
             if legs is None:
-                legs = spark.createDataFrame([], SCHEMAS["pnr_legs"]).select(*anc.PASSENGER_LEG_COLUMNS)
-            else:
-                legs = legs.select(*anc.PASSENGER_LEG_COLUMNS)
+                legs = spark.createDataFrame([], SCHEMAS["pnr_legs"])
             fact = anc.ancillary_revenue_fact(
-                consolidated_from_partials(partials.drop(BATCH_COL)), legs,
+                consolidated_from_partials(combine_fee_partials(partials)),
+                legs.select(*anc.PASSENGER_LEG_COLUMNS).distinct(),
                 read_table(spark, data_dir, "sales_channels"), read_table(spark, data_dir, "flight_types"),
                 anc.rates_to_currency(read_table(spark, data_dir, "fx_rates"), as_of),
             )
@@ -152,9 +146,7 @@ def ancillary_fact_stream(spark: SparkSession, data_dir: str, as_of: date = DEFA
     columns = anc.FACT_DIMENSIONS + anc.FACT_MEASURES
     if stored is None:
         return spark.createDataFrame([], build_empty_fact_schema(spark, as_of)).select(*columns)
-    result = stored.select(*columns)
-    result.createOrReplaceTempView(table)
-    return result
+    return register_table(spark, table, fact_path).select(*columns)
 
 
 def build_empty_fact_schema(spark: SparkSession, as_of: date):
@@ -190,12 +182,13 @@ def passenger_legs_stream(spark: SparkSession, data_dir: str, as_of: date = DEFA
     state, legs_path = _locations(spark, table, [src, *opts.values()], as_of, output_dir, state_dir, buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, legs_path, BUCKET, leg_rows(batch, as_of, buckets), combine_legs, batch_id)
+        touched = store_batch(spark, f"{state}/passenger_legs", BUCKET, leg_rows(batch, as_of, buckets), batch_id)
+        if touched:
+            stored = read_partitions(spark, f"{state}/passenger_legs", BUCKET, touched)
+            overwrite_partitions(stored.select(*anc.PASSENGER_LEG_COLUMNS, BUCKET).distinct(), legs_path, BUCKET)
 
     run_available(open_stream(spark, src, "pnr_legs", opts, max_files_per_trigger), apply, f"{state}/checkpoint")
     stored = read_table_or_none(spark, legs_path)
     if stored is None:
         return anc.passenger_legs(spark.createDataFrame([], SCHEMAS["pnr_legs"]), as_of)
-    result = stored.select(*anc.PASSENGER_LEG_COLUMNS)
-    result.createOrReplaceTempView(table)
-    return result
+    return register_table(spark, table, legs_path).select(*anc.PASSENGER_LEG_COLUMNS)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from skyledger.rules import FEE_MAPPING
+from skyledger.sources import register_table
 from skyledger.sources.schemas import SCHEMAS
 from skyledger.streaming.partitions import job_locations, open_stream, read_table_or_none, stream_source
 
@@ -52,6 +53,4 @@ def daily_fee_revenue_stream(spark: SparkSession, data_dir: str, source: str | N
     stored = read_table_or_none(spark, path)
     if stored is None:
         return daily_fee_totals(spark.createDataFrame([], SCHEMAS["ancillary_fees"]))
-    result = stored.select(*COLUMNS)
-    result.createOrReplaceTempView(table)
-    return result
+    return register_table(spark, table, path).select(*COLUMNS)

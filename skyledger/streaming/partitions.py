@@ -1,15 +1,14 @@
-"""Partition-level merge of micro-batches into Parquet tables.
+"""Stream state that a crash can't damage, and the tables built from it.
 
 Stream results here are tables that late data keeps changing, so they cannot
-be appended to. Each micro-batch instead rewrites only the partitions it
-touches (dynamic partition overwrite): it reads the touched partitions,
-combines them with the batch's rows and writes them back in one job.
-
-Replays are safe. Every stored row carries ``_batch``, the id of the last
-micro-batch merged into its partition; a replayed batch skips partitions
-whose ``_batch`` is already at or past its own id, so a batch that committed
-some partitions before a failure is never counted twice, and derived tables
-are recomputed from stored state, which is idempotent.
+be appended to. Each micro-batch stores its partial results in a folder of its
+own, split by the partitions of the result, and never changes an older one.
+The partitions that it touches are then built again from the partials of all
+micro-batches.
+
+Replays are safe. A micro-batch that failed at any point runs again with the
+same rows: it writes its own folder anew and rebuilds the same partitions of the
+result, including one that the failure left deleted or half written.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.sources import output_root, read_stream, source_tag, state_root, table_path
 from skyledger.sources.schemas import SCHEMAS
 
-BATCH_COL = "_batch"
+BATCH_COL = "batch"
 
 
 def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, dict[str, str]]:
@@ -93,48 +92,33 @@ def read_partitions(spark: SparkSession, path: str, partition_col: str, values:
     return table.where(F.col(partition_col).isin(keys))
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_col: str, files_per_partition: int = 1) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace the partitions present in ``df`` at ``path``, leaving the others as they are.
 
-    Rows are clustered by partition first, so each partition is written as
-    ``files_per_partition`` files (raise it when partitions hold many
-    gigabytes) instead of one small file per task and partition.
+    Rows are gathered by partition, so small partitions become one file each;
+    adaptive execution splits a large one over several tasks.
     """
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-    clustered = df.repartition(F.col(partition_col)) if files_per_partition <= 1 else df.repartition(
-        F.col(partition_col), spread
-    )
     (
-        clustered.write.mode("overwrite")
+        df.hint("rebalance", F.col(partition_col))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
 
 
-def merge_batch(spark: SparkSession, path: str, partition_col: str, updates: DataFrame,
-                combine: Callable[[DataFrame], DataFrame], batch_id: int) -> list:
-    """Merge a micro-batch's ``updates`` into the partitioned table at ``path``.
+def store_batch(spark: SparkSession, path: str, partition_col: str, partials: DataFrame, batch_id: int) -> list:
+    """Keep a micro-batch's ``partials`` under ``path``; returns the partition values it touches.
 
-    ``combine`` folds stored rows and new rows (same columns, without
-    ``_batch``) into the partition's new contents. Returns the list of
-    partition values the batch touched.
+    Running the same micro-batch again replaces what it stored before.
     """
-    touched = partition_values(updates, partition_col)
-    existing = read_partitions(spark, path, partition_col, touched)
-    if existing is None:
-        rows = updates
-    else:
-        done = (
-            existing.groupBy(partition_col).agg(F.max(BATCH_COL).alias("_last"))
-            .where(F.col("_last") >= F.lit(batch_id)).select(partition_col)
-        )
-        fresh = updates.join(F.broadcast(done), partition_col, "left_anti")
-        stored = existing.join(F.broadcast(done), partition_col, "left_anti").drop(BATCH_COL)
-        rows = stored.unionByName(fresh.select(*stored.columns))
-    merged = combine(rows).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-    overwrite_partitions(merged, path, partition_col)
-    return touched
+    folder = f"{path}/{BATCH_COL}={batch_id}"
+    (
+        partials.hint("rebalance", F.col(partition_col))
+        .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_col).parquet(folder)
+    )
+    stored = read_table_or_none(spark, folder)
+    return [] if stored is None else partition_values(stored, partition_col)
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,

@@ -4,8 +4,8 @@ Segments arrive in load order, some up to 400 days after issue, so the
 report is maintained from stored partial sums rather than from a watermark
 that would drop late rows. Partials are kept per report group and ticket
 (ticket as a key keeps the distinct ticket count exact); both the partials
-and the report are partitioned by issue month, and each micro-batch rewrites
-only the months it carries.
+and the report are partitioned by issue month, and each micro-batch rebuilds
+only the report months it carries.
 """
 
 from __future__ import annotations
@@ -13,21 +13,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from skyledger.operators import segments as seg
+from skyledger.sources import register_table
 from skyledger.streaming.partitions import (
-    BATCH_COL,
     job_locations,
-    merge_batch,
     open_stream,
     overwrite_partitions,
     read_partitions,
     read_table_or_none,
     run_available,
+    store_batch,
     stream_source,
 )
 
 PARTIAL_KEYS = seg.REPORT_KEYS + ["ticket_no"]
 # Stored partials and report rows are partitioned by the first day of the
-# issue month: a late segment rewrites its month, and a year of history is
+# issue month: a late segment rebuilds its month, and a year of history is
 # 12 partitions rather than 365.
 PART = "issue_month"
 SUMS = {
@@ -75,7 +75,7 @@ def segment_sales_stream(spark: SparkSession, data_dir: str, source: str | None
                          output_dir: str | None = None, state_dir: str | None = None,
                          max_files_per_trigger: int | None = None,
                          table: str = "segment_sales_stream") -> DataFrame:
-    """Consume new sold-segment files and return the maintained report.
+    """Consume new sold-segment files and return the maintained report, also kept as ``table``.
 
     ``source`` is the folder where sold-segment files land (default: the
     ``sold_segments`` table under ``data_dir``). Each call processes every
@@ -90,16 +90,14 @@ def segment_sales_stream(spark: SparkSession, data_dir: str, source: str | None
     partials_path = f"{state}/partials"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = merge_batch(spark, partials_path, PART, segment_partials(batch), combine_partials, batch_id)
-        current = read_partitions(spark, partials_path, PART, touched)
-        if current is not None:
-            overwrite_partitions(report_from_partials(current.drop(BATCH_COL)), report_path, PART)
+        touched = store_batch(spark, partials_path, PART, segment_partials(batch), batch_id)
+        if touched:
+            current = combine_partials(read_partitions(spark, partials_path, PART, touched))
+            overwrite_partitions(report_from_partials(current), report_path, PART)
 
     stream = open_stream(spark, source, "sold_segments", options, max_files_per_trigger)
     run_available(stream, apply, f"{state}/checkpoint")
     stored = read_table_or_none(spark, report_path)
     if stored is None:
         return report_from_partials(segment_partials(spark.createDataFrame([], stream.schema))).drop(PART)
-    result = seg.newest_issue_first(stored.select(*seg.REPORT_COLUMNS))
-    result.createOrReplaceTempView(table)
-    return result
+    return seg.newest_issue_first(register_table(spark, table, report_path).select(*seg.REPORT_COLUMNS))

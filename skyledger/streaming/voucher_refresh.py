@@ -1,11 +1,10 @@
 """Incremental refresh of the voucher flown report as inputs grow.
 
 Voucher, purchase, booking-leg and rate rows only ever get added, in new files
-or in files written anew with more rows. A run finds the files not processed before, works out which vouchers they can
-change, recomputes the report rows of just those vouchers against the full
-inputs, and swaps them into the stored report. The stored report is
-partitioned by a hash bucket of the voucher id, so a run rewrites only the
-buckets of changed vouchers.
+or in files written anew with more rows. A run lists the inputs' files, reads
+those not processed before and works out which vouchers they can change. The
+stored report is partitioned by a hash bucket of the voucher id; the buckets of
+changed vouchers are computed again from the full inputs and replaced.
 
 A voucher's rows change when:
 - it is new;
@@ -14,7 +13,8 @@ A voucher's rows change when:
 - a new rate row lands on its purchase day.
 
 The list of processed files is written after the report, so a run that
-fails in between is simply repeated: recomputing a voucher is idempotent.
+fails in between is simply repeated: nothing is carried over from the stored
+report, so a bucket that the failure lost is computed again too.
 """
 
 from __future__ import annotations
@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from skyledger.operators import vouchers as vch
 from skyledger.rules import DEFAULT_AS_OF
-from skyledger.sources import read_table
-from skyledger.streaming.partitions import job_locations, overwrite_partitions, read_partitions, read_table_or_none
+from skyledger.sources import read_table, register_table, table_path
+from skyledger.sources.schemas import SCHEMAS
+from skyledger.streaming.partitions import job_locations, overwrite_partitions, partition_values, read_table_or_none
 
 INPUTS = ("voucher_redemptions", "voucher_sales", "pnr_legs", "fx_rates")
 BUCKET = "bucket"
@@ -34,15 +35,15 @@ DEFAULT_BUCKETS = 64
 _PROCESSED = T.StructType([T.StructField("input", T.StringType()), T.StructField("file", T.StringType())])
 
 
-def _with_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table with each row's file, named by path, time and size: a file that grew is a new one."""
-    file = F.concat_ws("|", "_metadata.file_path", F.unix_micros("_metadata.file_modification_time"), "_metadata.file_size")
-    return read_table(spark, data_dir, name).withColumn("_file", file)
+def _new_files(spark: SparkSession, data_dir: str, name: str, processed: DataFrame) -> list[tuple[str, str]]:
+    """Path and full name of each input file not processed before; no file is opened.
 
-
-def _new_rows(df: DataFrame, processed: DataFrame, name: str) -> DataFrame:
-    done = processed.where(F.col("input") == F.lit(name)).select(F.col("file").alias("_file"))
-    return df.join(done, "_file", "left_anti")
+    The full name adds time and size to the path, so a file that grew is a new one.
+    """
+    files = spark.read.format("binaryFile").load(table_path(data_dir, name)).select(
+        "path", F.concat_ws("|", "path", F.unix_micros("modificationTime"), "length").alias("file"))
+    done = processed.where(F.col("input") == F.lit(name)).select("file")
+    return [tuple(row) for row in files.join(done, "file", "left_anti").select("path", "file").collect()]
 
 
 def changed_vouchers(vouchers: DataFrame, sales: DataFrame, new: dict[str, DataFrame]) -> DataFrame:
@@ -74,43 +75,34 @@ def voucher_report_refresh(spark: SparkSession, data_dir: str, as_of: date = DEF
     processed = read_table_or_none(spark, marker)
     if processed is None:
         processed = spark.createDataFrame([], _PROCESSED)
-    frames = {name: _with_files(spark, data_dir, name) for name in INPUTS}
-    new = {name: _new_rows(frames[name], processed, name) for name in INPUTS}
+    files = {name: _new_files(spark, data_dir, name, processed) for name in INPUTS}
+    new = {
+        name: spark.read.schema(SCHEMAS[name]).parquet(*(path for path, _ in files[name]))
+        if files[name] else spark.createDataFrame([], SCHEMAS[name])
+        for name in INPUTS
+    }
 
     vouchers = read_table(spark, data_dir, "voucher_redemptions")
     sales = read_table(spark, data_dir, "voucher_sales")
-    changed = changed_vouchers(vouchers, sales, new).withColumn(
-        BUCKET, F.pmod(F.col("voucher_id"), F.lit(buckets)).cast("int")
-    ).persist()
-
+    bucket = F.coalesce(F.pmod(F.col("voucher_id"), F.lit(buckets)), F.lit(0)).cast("int")
+    touched = partition_values(changed_vouchers(vouchers, sales, new).withColumn(BUCKET, bucket), BUCKET)
     linked = vch.link_redemptions(
-        vch.voucher_dates(vouchers.join(changed.select("voucher_id"), "voucher_id", "left_semi")),
+        vch.voucher_dates(vouchers.where(bucket.isin(touched))),
         vch.approved_sales(sales, vch.currency_pair_rates(read_table(spark, data_dir, "fx_rates"), as_of)),
         vch.flown_legs(read_table(spark, data_dir, "pnr_legs"), as_of),
     )
-    fresh_rows = vch.voucher_flown_report(linked).withColumn(
-        BUCKET, F.pmod(F.col("voucher_id"), F.lit(buckets)).cast("int")
-    )
-    stored = read_partitions(spark, report_path, BUCKET, changed)
-    if stored is not None:
-        kept = stored.join(changed.select("voucher_id"), "voucher_id", "left_anti")
-        fresh_rows = kept.unionByName(fresh_rows.select(*kept.columns))
-    overwrite_partitions(fresh_rows, report_path, BUCKET)
-    changed.unpersist()
-
-    new_files = None
-    for name in INPUTS:
-        files = new[name].select(F.lit(name).alias("input"), F.col("_file").alias("file")).distinct()
-        new_files = files if new_files is None else new_files.unionByName(files)
-    new_files.write.mode("append").parquet(marker)
-
-    report = read_table_or_none(spark, report_path)
-    if report is None:
+    if touched:
+        overwrite_partitions(vch.voucher_flown_report(linked).withColumn(BUCKET, bucket), report_path, BUCKET)
+    names = [(name, file) for name in INPUTS for _, file in files[name]]
+    if names:
+        spark.createDataFrame(names, _PROCESSED).write.mode("append").parquet(marker)
+
+    if read_table_or_none(spark, report_path) is None:
         report = spark.createDataFrame([], vch.voucher_flown_report(linked).schema)
-    result = vch.newest_purchase_first(report.select(*vch.REPORT_DIMENSIONS, "cop_sales_without_taxes",
-                                                     "usd_sales_without_taxes"))
-    result.createOrReplaceTempView(table)
-    return result
+    else:
+        report = register_table(spark, table, report_path)
+    return vch.newest_purchase_first(report.select(*vch.REPORT_DIMENSIONS, "cop_sales_without_taxes",
+                                                   "usd_sales_without_taxes"))
 
 
 def voucher_report_refresh_summary(spark: SparkSession, data_dir: str) -> DataFrame:

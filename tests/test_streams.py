@@ -1,6 +1,7 @@
 """Maintained tables equal their batch jobs after chunked arrival, restarts and replays."""
 
 import os
+import tempfile
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 from skyledger.plans.ancillary import jobs as ancillary
 from skyledger.plans.segments import jobs as segments
 from skyledger.plans.vouchers import jobs as vouchers
-from skyledger.sources import read_table
+from skyledger.sources import read_table, register_table
 from skyledger.streaming.ancillary import ancillary_fact_stream, passenger_legs_stream
 from skyledger.streaming.daily_fees import daily_fee_revenue_stream, daily_fee_totals
-from skyledger.streaming.partitions import merge_batch
+from skyledger.streaming.partitions import overwrite_partitions, read_partitions, store_batch
 from skyledger.streaming.segment_sales import segment_sales_stream
 from skyledger.streaming.voucher_refresh import voucher_report_refresh
 from tests.compare import diff_rows
@@ -81,15 +82,31 @@ def test_voucher_refresh_over_growing_inputs(spark, tiny_dir, scratch_dir):
     assert not _same(out, expected)
 
 
-def test_replayed_batch_is_not_counted_twice(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "counts")
+def test_replay_after_a_crash_restores_lost_files(spark, scratch_dir):
+    state, report = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "report")
     rows = spark.createDataFrame([(1, "a", 2), (1, "b", 3), (2, "a", 5)], "part int, key string, n bigint")
 
-    def combine(df):
-        return df.groupBy("part", "key").agg(F.sum("n").alias("n"))
-
-    merge_batch(spark, path, "part", rows, combine, batch_id=0)
-    merge_batch(spark, path, "part", rows.where("part = 1"), combine, batch_id=1)
-    merge_batch(spark, path, "part", rows.where("part = 1"), combine, batch_id=1)
-    stored = sorted((r.part, r.key, r.n) for r in spark.read.parquet(path).collect())
+    def run(batch, batch_id):
+        touched = store_batch(spark, state, "part", batch, batch_id)
+        stored = read_partitions(spark, state, "part", touched)
+        overwrite_partitions(stored.groupBy("part", "key").agg(F.sum("n").alias("n")), report, "part")
+
+    run(rows, 0)
+    run(rows.where("part = 1"), 1)
+    # A crash in the second micro-batch can lose what it was writing: its own partials and the report's partition.
+    for lost in (os.path.join(state, "batch=1", "part=1"), os.path.join(report, "part=1")):
+        os.rename(lost, tempfile.mkdtemp(dir=scratch_dir) + "/lost")
+    run(rows.where("part = 1"), 1)
+    stored = sorted((r.part, r.key, r.n) for r in spark.read.parquet(report).collect())
     assert stored == [(1, "a", 4), (1, "b", 6), (2, "a", 5)]
+
+
+def test_maintained_table_is_found_by_name(spark, scratch_dir):
+    first, second = os.path.join(scratch_dir, "first"), os.path.join(scratch_dir, "second")
+    spark.range(3).withColumn("part", F.col("id") % 2).write.partitionBy("part").parquet(first)
+    spark.range(5).withColumn("part", F.col("id") % 3).write.partitionBy("part").parquet(second)
+    register_table(spark, "maintained_numbers", first)
+    assert spark.table("maintained_numbers").count() == 3
+    register_table(spark, "maintained_numbers", second)
+    assert spark.table("maintained_numbers").count() == 5
+    assert spark.read.parquet(first).count() == 3
