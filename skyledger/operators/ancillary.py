@@ -124,6 +124,15 @@ def consolidate_fees(window_fees: DataFrame) -> DataFrame:
     return summed.withColumnRenamed("sales_channel", "rv_sales_channel")
 
 
+def by_passenger_leg(df: DataFrame) -> DataFrame:
+    """Rows partitioned by passenger-leg.
+
+    Done to fee lines and booking legs before they are grouped, it serves the
+    grouping and the join that follows, which would otherwise shuffle both again.
+    """
+    return df.repartition(*PASSENGER_LEG_KEYS)
+
+
 def attach_itinerary(consolidated: DataFrame, legs: DataFrame) -> DataFrame:
     """Booking class, origination and connecting airport from every matching passenger-leg row.
 

@@ -49,6 +49,13 @@ def _consolidated(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     return anc.consolidate_fees(anc.fees_in_window(_read(spark, data_dir, "ancillary_fees"), as_of))
 
 
+def _fees_and_legs(spark: SparkSession, data_dir: str, as_of: date) -> tuple[DataFrame, DataFrame]:
+    """Consolidated fees and passenger-legs, partitioned alike for their join."""
+    fees = anc.fees_in_window(_read(spark, data_dir, "ancillary_fees"), as_of)
+    return (anc.consolidate_fees(anc.by_passenger_leg(fees)),
+            anc.passenger_legs(anc.by_passenger_leg(_read(spark, data_dir, "pnr_legs")), as_of))
+
+
 # ------------------------------------------------------------ staged inputs
 
 def fees_in_window(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -73,7 +80,7 @@ def consolidate_fees(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_A
 
 def attach_itinerary(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Consolidated fee rows with itinerary columns of every matching passenger-leg row."""
-    return anc.attach_itinerary(_consolidated(spark, data_dir, as_of), passenger_legs(spark, data_dir, as_of))
+    return anc.attach_itinerary(*_fees_and_legs(spark, data_dir, as_of))
 
 
 def attach_channels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +112,7 @@ def convert_fees(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 def build_fact(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The fee fact as a lazy plan over the input tables (nothing written)."""
     return anc.ancillary_revenue_fact(
-        _consolidated(spark, data_dir, as_of),
-        passenger_legs(spark, data_dir, as_of),
+        *_fees_and_legs(spark, data_dir, as_of),
         _read(spark, data_dir, "sales_channels"),
         _read(spark, data_dir, "flight_types"),
         rates_to_currency(spark, data_dir, as_of),
@@ -127,21 +133,28 @@ def ancillary_revenue_fact(spark: SparkSession, data_dir: str, as_of: date = DEF
 def ancillary_monthly_check(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
                             fee_code: str = MONTHLY_CHECK_FEE_CODE, start: date = MONTHLY_CHECK_START,
                             end: date = MONTHLY_CHECK_END, output_dir: str | None = None,
-                            table: str = FACT_TABLE) -> DataFrame:
+                            published: str | None = None) -> DataFrame:
     """Monthly totals of one fee code on flown regular flights, read from the published fact.
 
-    Publishes the fact for ``as_of`` first, then checks the published rows,
-    in ascending month order.
+    ``published`` names a fact that is published already and is checked as it
+    is; without it the fact for ``as_of`` is published first. Months ascend.
     """
-    fact = ancillary_revenue_fact(spark, data_dir, as_of, output_dir=output_dir, table=table)
+    fact = spark.table(published) if published else ancillary_revenue_fact(spark, data_dir, as_of, output_dir=output_dir)
     return anc.monthly_check(fact, fee_code, start, end)
 
 
+def _fact(spark: SparkSession, data_dir: str, as_of: date, published: str | None) -> DataFrame:
+    """The fact that a report reads: the table ``published``, or one built for this report alone."""
+    return spark.table(published) if published else build_fact(spark, data_dir, as_of)
+
+
 # ------------------------------------------------------- reports on the fact
+# Each takes ``published``, the name of a published fact, to spare building it again.
 
-def fee_revenue_by_code_month(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def fee_revenue_by_code_month(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
+                              published: str | None = None) -> DataFrame:
     """Fact rows, leg counts and USD and COP revenue per fee code and fee booking month."""
-    fact = build_fact(spark, data_dir, as_of)
+    fact = _fact(spark, data_dir, as_of, published)
     return fact.groupBy(
         F.year("fee_book_date").alias("fee_year"), F.month("fee_book_date").alias("fee_month"), "fee_code"
     ).agg(
@@ -152,9 +165,10 @@ def fee_revenue_by_code_month(spark: SparkSession, data_dir: str, as_of: date =
     )
 
 
-def fee_revenue_by_channel_group(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def fee_revenue_by_channel_group(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
+                                 published: str | None = None) -> DataFrame:
     """USD fee revenue per booking channel group and fee channel group per fee year."""
-    fact = build_fact(spark, data_dir, as_of)
+    fact = _fact(spark, data_dir, as_of, published)
     return fact.groupBy(F.year("fee_book_date").alias("fee_year"), "rv_canal_venta", "anc_canal_venta").agg(
         F.count(F.lit(1)).alias("rows"),
         sum_money(F.col("fee_usd")).alias("fee_usd"),
@@ -162,9 +176,10 @@ def fee_revenue_by_channel_group(spark: SparkSession, data_dir: str, as_of: date
     )
 
 
-def revenue_per_passenger(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def revenue_per_passenger(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
+                          published: str | None = None) -> DataFrame:
     """USD ancillary revenue per distinct flown passenger, by departure month and D/I leg."""
-    fact = build_fact(spark, data_dir, as_of).where(F.col("flight_status") == F.lit(FLOWN_STATUS))
+    fact = _fact(spark, data_dir, as_of, published).where(F.col("flight_status") == F.lit(FLOWN_STATUS))
     grouped = fact.groupBy(
         F.year("departure_date").alias("dep_year"), F.month("departure_date").alias("dep_month"), "type_d_i"
     ).agg(
@@ -174,13 +189,14 @@ def revenue_per_passenger(spark: SparkSession, data_dir: str, as_of: date = DEFA
     return grouped.withColumn("per_passenger", divide_money(F.col("revenue_usd"), F.col("passengers")))
 
 
-def fee_revenue_by_route(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def fee_revenue_by_route(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
+                         published: str | None = None) -> DataFrame:
     """USD ancillary revenue and distinct flown passengers per market leg and departure month.
 
     Only flown fact rows count; the market leg is the fee line's own
     direction-free leg, so both directions of a route add up.
     """
-    fact = build_fact(spark, data_dir, as_of).where(F.col("flight_status") == F.lit(FLOWN_STATUS))
+    fact = _fact(spark, data_dir, as_of, published).where(F.col("flight_status") == F.lit(FLOWN_STATUS))
     return fact.groupBy(
         "market_leg", F.year("departure_date").alias("dep_year"), F.month("departure_date").alias("dep_month")
     ).agg(
@@ -191,14 +207,14 @@ def fee_revenue_by_route(spark: SparkSession, data_dir: str, as_of: date = DEFAU
 
 
 def approx_fee_quantiles(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
-                         accuracy: int = 10_000) -> DataFrame:
+                         accuracy: int = 10_000, published: str | None = None) -> DataFrame:
     """Approximate median and 90th percentile of converted USD fee per fee code.
 
     ``percentile_approx`` keeps a bounded summary per group (rank error about
     1/accuracy), so a fee code with a third of all rows costs no more memory
     than any other.
     """
-    values = build_fact(spark, data_dir, as_of).where(F.col("fee_usd").isNotNull())
+    values = _fact(spark, data_dir, as_of, published).where(F.col("fee_usd").isNotNull())
     v = F.col("fee_usd").cast("double")
     return values.groupBy("fee_code").agg(
         F.count(F.lit(1)).alias("n"),
@@ -364,7 +380,7 @@ def fee_revenue_forecast(spark: SparkSession, data_dir: str, as_of: date = DEFAU
 
     Fee lines mapped as Fee and booked up to ``as_of`` are summed per fee code
     and month in USD; each coming month is the average of the same month in
-    the previous two years (see ``skyledger.operators.seasonal``).
+    all previous years, recent ones weighing more (see ``skyledger.operators.seasonal``).
     """
     fees = _read(spark, data_dir, "ancillary_fees").where(F.col("pnr_mapping") == F.lit(FEE_MAPPING))
     monthly = monthly_fee_revenue_usd(fees, _read(spark, data_dir, "fx_rates"), as_of)

@@ -1,5 +1,8 @@
 """Physical plans stay on the JVM, broadcast only the lookups and push filters to the scan."""
 
+import glob
+import os
+
 from skyledger.plans.ancillary import jobs as ancillary
 from skyledger.plans.segments import jobs as segments
 from skyledger.plans.vouchers import jobs as vouchers
@@ -50,3 +53,23 @@ def test_stream_merges_read_only_touched_partitions(spark, scratch_dir):
     assert "PartitionFilters: [bucket#" in _plan(rows) and " IN (3,7)" in _plan(rows)
     assert sorted({r.bucket for r in rows.collect()}) == [3, 7]
     assert rows.count() == 20
+
+
+def test_fee_fact_shuffles_fees_and_legs_once_each(spark, tiny_dir):
+    joined = ancillary.attach_itinerary(spark, tiny_dir)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = joined.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_reports_read_a_published_fact_without_writing(spark, tiny_dir, scratch_dir):
+    ancillary.ancillary_revenue_fact(spark, tiny_dir, output_dir=scratch_dir, table="published_fees")
+    files = {(f, os.path.getmtime(f)) for f in glob.glob(scratch_dir + "/**", recursive=True)}
+    missing = scratch_dir + "/no-inputs-here"
+    for report in (ancillary.ancillary_monthly_check, ancillary.fee_revenue_by_code_month, ancillary.fee_revenue_by_route):
+        read = report(spark, missing, published="published_fees").collect()
+        assert sorted(read, key=str) == sorted(report(spark, tiny_dir).collect(), key=str)
+    assert files == {(f, os.path.getmtime(f)) for f in glob.glob(scratch_dir + "/**", recursive=True)}
