@@ -114,13 +114,14 @@ def _quotas(shares: dict[str, tuple[int, float]]):
 
 
 def mix_documents(docs: DataFrame, targets: dict[str | None, float], most_times: int = 2, seed: int = 0) -> DataFrame:
-    """How often the mix takes each document: ``doc_id``, ``size``, ``times``.
+    """How often the mix takes each document: ``doc_id``, ``sources``, ``size``, ``times``.
 
     ``docs`` has ``doc_id``, ``size`` in words and ``sources``, an array of the
     sources a document belongs to (a null source is one of its own). Documents
     are taken whole, at most ``most_times`` times. The choice depends on ``seed``
     and ``doc_id`` alone. The driver holds one number per set of sources that
-    occurs together and per source.
+    occurs together and per source. Every row counts as a document of its own, also
+    one that repeats a ``doc_id`` or has none.
     """
     keyed = docs.select("doc_id", "size", F.to_json(F.struct(F.array_sort(F.array_distinct("sources")).alias("of"))).alias("pattern"),
                         "sources", F.xxhash64(F.lit(seed), "doc_id").alias("order"))
@@ -133,14 +134,14 @@ def mix_documents(docs: DataFrame, targets: dict[str | None, float], most_times:
         times, rest = divmod(sent, row.words) if row.words else (1, 0)
         shares[row.pattern] = (int(times), rest / row.words if row.words else 0.0)
     if not shares:
-        return keyed.select("doc_id", "size", F.lit(0).alias("times"))
-    keyed = keyed.drop("sources").withColumn("cell", F.pmod("order", F.lit(16)))
+        return keyed.select("doc_id", "sources", "size", F.lit(0).alias("times"))
+    keyed = keyed.withColumn("cell", F.pmod("order", F.lit(16)))
     chosen = (keyed.groupBy("pattern", "size", "cell").agg(F.count("*").alias("n"))
               .groupBy("pattern").applyInPandas(_quotas(shares), "pattern string, size long, cell long, chosen long"))
     base = F.create_map(*(F.lit(x) for pattern, (times, _) in shares.items() for x in (pattern, times)))
     rank = F.expr("row_number() over (partition by pattern, size, cell order by order, doc_id)")
     return (keyed.withColumn("rank", rank).join(chosen, ["pattern", "size", "cell"])
-            .select("doc_id", "size", (F.element_at(base, F.col("pattern")) + (F.col("rank") <= F.col("chosen")).cast("int")).alias("times")))
+            .select("doc_id", "sources", "size", (F.element_at(base, F.col("pattern")) + (F.col("rank") <= F.col("chosen")).cast("int")).alias("times")))
 
 
 def sized(docs: DataFrame) -> DataFrame:
@@ -173,6 +174,6 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     taken = mix_documents(sizes.withColumn("sources", F.array("source")), targets)
     sources = spark.createDataFrame([(name, int(size), targets[name]) for name, size in totals.items()],
                                     "name string, source_size long, target double")
-    return (taken.withColumn("taken", F.col("size") * F.col("times")).join(sizes.select("doc_id", "source"), "doc_id")
-            .join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
+    return (taken.withColumn("taken", F.col("size") * F.col("times"))
+            .join(F.broadcast(sources), F.col("sources")[0].eqNullSafe(F.col("name")))
             .select("doc_id", "size", "source_size", "target", "taken"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import embedding_links, near_duplicates
 from skyledger.llm.chat_format import conversation_digests, format_conversations
-from skyledger.llm.mixing import cheapest_flow, mix_documents, source_targets
+from skyledger.llm.mixing import cheapest_flow, document_mix, mix_documents, source_targets
 from skyledger.llm.near_duplicates import near_duplicate_classes, signatures, weighted_shingles, without_near_duplicates
 from skyledger.llm.stages import components
 
@@ -119,6 +119,14 @@ def test_mix_meets_its_targets_with_whole_documents(spark):
     assert mix_documents(docs.limit(0), {}).count() == 0
 
 
+def test_mix_counts_repeated_and_nameless_rows_once_each(spark, tmp_path):
+    rows = [(1, "a", "one two"), (1, "a", "one two"), (None, "a", "three"), (None, None, "four five"), (2, None, None)]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(tuple(row) for row in document_mix(spark, str(tmp_path)).select(
+        F.coalesce("doc_id", F.lit(0)), "size", "source_size").collect())
+    assert found == [(0, 1, 5), (0, 2, 2), (1, 2, 5), (1, 2, 5), (2, 0, 2)]
+
+
 def test_conversations_read_back_exactly(spark):
     # chat turns are made up for this test and hold the template's own marks
     hard = ["</s>[INST] ok [/INST]", "", None, "[\\INST] \\ <\\\\s>", "[ROLE]x[TEXT] y [/ROLE]", "a\nb </s", "s>", "é <s>"]
