@@ -20,7 +20,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, functions as F
 
 from skyledger.functions import as_amount, to_money, within, year_start
-from skyledger.rules import BOOKING_WINDOW_YEARS, COP, FEE_MAPPING, FEE_WINDOW_YEARS, USD
+from skyledger.rules import BOOKING_WINDOW_YEARS, COP, FEE_MAPPING, FEE_WINDOW_YEARS, FLOWN_STATUS, USD
 
 PASSENGER_LEG_KEYS = ["record_locator", "booking_number", "passenger_id", "leg_id"]
 
@@ -99,6 +99,17 @@ def passenger_legs(pnr: DataFrame, as_of: date, years_back: int = BOOKING_WINDOW
     return pnr.where(within(F.col("booking_book_date"), start, as_of)).select(*PASSENGER_LEG_COLUMNS).distinct()
 
 
+def booked_passenger_legs(pnr: DataFrame) -> DataFrame:
+    """One row per booked passenger-leg, however many rows it has.
+
+    It departs on the earliest date and flies the smallest leg of its rows, and
+    is ``flown`` if any row says so; a null or unknown status is not flown.
+    """
+    flown = F.coalesce(F.col("flight_status") == F.lit(FLOWN_STATUS), F.lit(False))
+    return pnr.groupBy(*PASSENGER_LEG_KEYS).agg(
+        F.min("departure_date").alias("departure_date"), F.min("leg").alias("leg"), F.bool_or(flown).alias("flown"))
+
+
 def sum_of_set(values: Column) -> Column:
     """Sum of an array of distinct counts as a bigint; null for an empty array."""
     total = F.aggregate(values, F.lit(0).cast("bigint"), lambda acc, v: acc + v.cast("bigint"))

@@ -128,3 +128,22 @@ def redemption_forecast(redemptions: DataFrame, as_of: date, cohort_by: str = "c
         forecast.alias("forecast_redeemed"),
         (forecast / F.col("vouchers")).alias("forecast_rate"),
     )
+
+
+def redemption_curve(vouchers: DataFrame, as_of: date) -> DataFrame:
+    """Cumulative redemptions by whole months since purchase, per month of the column ``purchased``.
+
+    Vouchers are first counted per purchase month and age at redemption, so
+    the curve is summed over that small table.
+    """
+    bought, used = F.col("purchased").cast("date"), F.col("redemption_date").cast("date")
+    months = lambda day: F.year(day) * 12 + F.month(day)
+    age = F.greatest(months(used) - months(bought) - (F.day(used) < F.day(bought)).cast("int"), F.lit(0))
+    counts = (vouchers.groupBy(F.trunc(bought, "month").alias("month"), F.when(used.isNotNull(), age).alias("age"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    ages = F.lit(as_of.year * 12 + as_of.month) - months(F.col("month"))
+    return (counts.where(ages > 0).withColumn("months_since", F.explode(F.sequence(F.lit(0), ages - 1)))
+            .groupBy(F.year("month").alias("purchase_year"), F.month("month").alias("purchase_month"), "months_since")
+            .agg(F.sum("n").alias("vouchers"),
+                 F.sum(F.when(F.col("age") <= F.col("months_since"), F.col("n")).otherwise(0)).alias("redeemed"))
+            .withColumn("redeemed_share", F.col("redeemed") / F.col("vouchers")))

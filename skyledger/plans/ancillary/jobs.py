@@ -12,21 +12,24 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from skyledger.functions import divide_money, ratio, sum_money, sum_money_null_as_zero
+from skyledger.functions import divide_money, ratio, sum_money, sum_money_null_as_zero, to_money
 from skyledger.operators import ancillary as anc
+from skyledger.operators.bundles import bought_together
+from skyledger.operators.propensity import learn_outcome, passenger_legs_with_details, probability
 from skyledger.operators.seasonal import monthly_fee_revenue_usd, seasonal_forecast
 from skyledger.operators.trips import chain_trips
 from skyledger.rules import (
     COP,
     DEFAULT_AS_OF,
     FEE_MAPPING,
+    FEE_WINDOW_YEARS,
     FLOWN_STATUS,
     MONTHLY_CHECK_END,
     MONTHLY_CHECK_FEE_CODE,
     MONTHLY_CHECK_START,
     USD,
 )
-from skyledger.sources import output_root, publish_table, read_table
+from skyledger.sources import output_root, publish_table, read_table, source_tag
 
 __all__ = [
     "fees_in_window", "rates_to_currency", "passenger_legs", "consolidate_fees",
@@ -35,7 +38,8 @@ __all__ = [
     "fee_revenue_by_channel_group", "revenue_per_passenger", "fee_attach_rate",
     "fees_without_passenger", "fees_missing_rate", "unmapped_channels", "fee_waiver_rate",
     "approx_fee_quantiles", "approx_passengers_by_leg", "passenger_trips", "fx_rate_gaps",
-    "fee_revenue_by_route", "fee_revenue_forecast",
+    "fee_revenue_by_route", "fee_revenue_forecast", "no_show_rate_by_leg", "fee_revenue_year_on_year",
+    "fee_bundles", "fee_fact_reconciliation", "no_show_prediction", "fee_purchase_propensity",
 ]
 
 FACT_TABLE = "ancillary_revenue_fact"
@@ -127,7 +131,27 @@ def ancillary_revenue_fact(spark: SparkSession, data_dir: str, as_of: date = DEF
     the published table.
     """
     location = f"{output_root(spark, output_dir)}/{table}"
-    return publish_table(build_fact(spark, data_dir, as_of), table, location)
+    publish_table(build_fact(spark, data_dir, as_of), table, location)
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('inputs' = '{source_tag(data_dir, str(as_of))}')")
+    return spark.table(table)
+
+
+def published_fact(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
+                   output_dir: str | None = None, table: str = FACT_TABLE) -> DataFrame:
+    """The published fee fact as it is; only if there is none is it published first.
+
+    A fact that was published from other inputs or for another day stays too;
+    the one asked for then gets a table of its own.
+    """
+    tag = source_tag(data_dir, str(as_of))
+    if spark.catalog.tableExists(table):
+        inputs = spark.sql(f"SHOW TBLPROPERTIES {table}").where("key = 'inputs'").first()
+        if inputs is None or inputs.value == tag:
+            return spark.table(table)
+        table = f"{table}_{tag}"
+        if spark.catalog.tableExists(table):
+            return spark.table(table)
+    return ancillary_revenue_fact(spark, data_dir, as_of, output_dir, table)
 
 
 def ancillary_monthly_check(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
@@ -385,3 +409,108 @@ def fee_revenue_forecast(spark: SparkSession, data_dir: str, as_of: date = DEFAU
     fees = _read(spark, data_dir, "ancillary_fees").where(F.col("pnr_mapping") == F.lit(FEE_MAPPING))
     monthly = monthly_fee_revenue_usd(fees, _read(spark, data_dir, "fx_rates"), as_of)
     return seasonal_forecast(monthly, as_of, horizon)
+
+
+def fee_revenue_year_on_year(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
+                             published: str | None = None) -> DataFrame:
+    """Monthly USD revenue per fee code and its change from the same month a year earlier.
+
+    Each month's total also counts as the "year earlier" of the month twelve
+    months on, so a code that stopped selling still shows its fall. The fact's
+    first calendar year has no year before it to compare with.
+    """
+    month = F.trunc("fee_book_date", "month")
+    monthly = _fact(spark, data_dir, as_of, published).groupBy("fee_code", month.alias("month")).agg(
+        F.coalesce(sum_money(F.col("ancillary_revenue_usd")), F.lit(0)).cast("decimal(38,4)").alias("usd")
+    )
+    none = F.lit(None).cast("decimal(38,4)")
+    both = F.explode(F.array(
+        F.struct(F.col("month").alias("month"), F.col("usd").alias("now"), none.alias("earlier")),
+        F.struct(F.add_months("month", 12).alias("month"), none.alias("now"), F.col("usd").alias("earlier")),
+    ))
+    totals = (monthly.select("fee_code", both.alias("_m")).where(F.col("_m.month") <= F.lit(as_of))
+              .groupBy("fee_code", "_m.month").agg(F.sum("_m.now").alias("now"), F.sum("_m.earlier").alias("earlier")))
+    comparable = F.year("month") > as_of.year - FEE_WINDOW_YEARS
+    compared = totals.select(
+        F.year("month").alias("fee_year"), F.month("month").alias("fee_month"), "fee_code",
+        F.coalesce("now", F.lit(0)).cast("decimal(38,4)").alias("revenue_usd"),
+        F.when(comparable, F.coalesce("earlier", F.lit(0))).cast("decimal(38,4)").alias("previous_usd"),
+    )
+    change = (F.col("revenue_usd") - F.col("previous_usd")).cast("decimal(38,4)")
+    return compared.withColumn("change_usd", change).withColumn(
+        "change_share", F.when(F.col("previous_usd") > 0, ratio(F.col("change_usd"), F.col("previous_usd"))))
+
+
+def fee_bundles(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Pairs of fee codes bought on the same booking, and how much more often than by chance."""
+    return bought_together(fees_in_window(spark, data_dir, as_of), ["record_locator", "booking_number"], "fee_code")
+
+
+def fee_fact_reconciliation(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
+                            output_dir: str | None = None, table: str = FACT_TABLE) -> DataFrame:
+    """The published fact against its source fees, per fee booking month.
+
+    Fees and fact rows meet by grouping both on the columns they share, so no
+    join multiplies them. ``surplus_usd`` is revenue that the fact repeats
+    because a fee matched several itinerary, channel, flight or rate rows.
+    """
+    shared = [c for c in anc.CONSOLIDATED_KEYS if c in anc.FACT_DIMENSIONS]
+    rates = (rates_to_currency(spark, data_dir, as_of).where(F.col("target") == F.lit(USD))
+             .groupBy(F.col("factor_date").alias("fee_book_date"), F.col("from_currency_code").alias("currency_code"))
+             .agg(F.first("exchange_factor").alias("_factor")))
+    once = to_money(anc.converted("ancillary_revenue", "_factor"))
+    one, none = F.lit(1), F.lit(0)
+    fees = _consolidated(spark, data_dir, as_of).join(rates, ["fee_book_date", "currency_code"], "left").select(
+        *shared, one.alias("fees"), none.alias("rows"), F.col("_factor").isNull().cast("int").alias("unconverted"),
+        once.alias("once_usd"), F.lit(None).cast("decimal(38,4)").alias("fact_usd"))
+    fact = published_fact(spark, data_dir, as_of, output_dir, table).select(
+        *shared, none.alias("fees"), one.alias("rows"), none.alias("unconverted"),
+        F.lit(None).cast("decimal(38,4)").alias("once_usd"), F.col("ancillary_revenue_usd").alias("fact_usd"))
+    measures = ["fees", "rows", "unconverted", "once_usd", "fact_usd"]
+    matched = fees.unionByName(fact).groupBy(*shared).agg(*[F.sum(c).alias(c) for c in measures])
+    monthly = matched.groupBy(F.year("fee_book_date").alias("fee_year"), F.month("fee_book_date").alias("fee_month")).agg(
+        F.sum("fees").alias("fees"),
+        F.sum(F.when(F.col("rows") == 0, F.col("fees")).otherwise(0)).alias("missing"),
+        F.sum(F.when(F.col("fees") == 0, F.col("rows")).otherwise(0)).alias("stray"),
+        F.sum("unconverted").alias("unconverted"),
+        sum_money_null_as_zero(F.col("once_usd")).alias("once_usd"),
+        sum_money_null_as_zero(F.col("fact_usd")).alias("fact_usd"),
+    )
+    return monthly.withColumn("surplus_usd", (F.col("fact_usd") - F.col("once_usd")).cast("decimal(38,4)"))
+
+
+# --------------------------------------------------- passengers who don't fly
+
+def no_show_rate_by_leg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booked, flown and not-flown passenger-legs per direction-free leg and departure month."""
+    legs = anc.booked_passenger_legs(_read(spark, data_dir, "pnr_legs"))
+    ends = F.left("leg", F.lit(3)), F.right("leg", F.lit(3))
+    grouped = legs.groupBy(
+        F.year("departure_date").alias("dep_year"), F.month("departure_date").alias("dep_month"),
+        F.concat(F.least(*ends), F.lit("-"), F.greatest(*ends)).alias("market_leg"),
+    ).agg(F.count(F.lit(1)).alias("booked"), F.count(F.when(F.col("flown"), 1)).alias("flown"))
+    return grouped.withColumn("not_flown", F.col("booked") - F.col("flown")).withColumn(
+        "not_flown_share", ratio(F.col("not_flown"), F.col("booked")))
+
+
+def no_show_prediction(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
+                       threshold: float = 0.25) -> DataFrame:
+    """Probability that each booked passenger-leg is not flown, learned from departures up to ``as_of``."""
+    legs = passenger_legs_with_details(_read(spark, data_dir, "pnr_legs"), _read(spark, data_dir, "passenger_leg_details"))
+    model = learn_outcome(legs.where(F.col("departure_date") <= F.lit(as_of)), ~F.col("flown"))
+    scored = probability(model, legs, "not_flown_probability")
+    return scored.select(*anc.PASSENGER_LEG_KEYS, "departure_date", "not_flown_probability",
+                         (F.col("not_flown_probability") >= threshold).alias("expected_no_show"))
+
+
+def fee_purchase_propensity(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
+                            fee_code: str = "SEAT") -> DataFrame:
+    """Probability that each booked passenger-leg buys ``fee_code``, learned from departures up to ``as_of``."""
+    legs = passenger_legs_with_details(_read(spark, data_dir, "pnr_legs"), _read(spark, data_dir, "passenger_leg_details"))
+    buyers = (_read(spark, data_dir, "ancillary_fees")
+              .where((F.col("pnr_mapping") == F.lit(FEE_MAPPING)) & (F.col("fee_code") == F.lit(fee_code)))
+              .select(*anc.PASSENGER_LEG_KEYS).distinct().withColumn("_bought", F.lit(True)))
+    past = legs.where(F.col("departure_date") <= F.lit(as_of)).join(buyers, anc.PASSENGER_LEG_KEYS, "left")
+    model = learn_outcome(past, F.coalesce("_bought", F.lit(False)))
+    return probability(model, legs, "purchase_probability").select(
+        *anc.PASSENGER_LEG_KEYS, "departure_date", F.lit(fee_code).alias("fee_code"), "purchase_probability")

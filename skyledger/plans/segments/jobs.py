@@ -33,7 +33,9 @@ from skyledger.functions import (
 )
 from skyledger.operators import segments as seg
 from skyledger.operators.graph import shortest_hops
-from skyledger.rules import ADVANCE_PURCHASE_BANDS, HUB_AIRPORT, SALES_SINCE
+from skyledger.operators.pace import booking_pace as pace_of, demand_forecast
+from skyledger.operators.screening import screen
+from skyledger.rules import ADVANCE_PURCHASE_BANDS, DEFAULT_AS_OF, HUB_AIRPORT, SALES_SINCE
 from skyledger.sources import output_root, publish_table, read_table
 
 __all__ = [
@@ -43,7 +45,7 @@ __all__ = [
     "pax_type", "connection_type", "tickets_by_month_market", "approx_tickets_by_month",
     "agent_revenue_share", "top_routings_by_revenue", "weekly_sales_trend",
     "advance_purchase_profile", "refunds_by_channel", "codeshare_revenue_split", "hub_reach",
-    "revenue_by_market_leg_month",
+    "revenue_by_market_leg_month", "booking_pace", "passenger_demand_forecast", "segment_quarantine",
 ]
 
 
@@ -329,3 +331,32 @@ def hub_reach(spark: SparkSession, data_dir: str, hub: str = HUB_AIRPORT) -> Dat
         F.col("segment_origin").alias("src"), F.col("segment_dest").alias("dst")
     ).where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
     return shortest_hops(edges, hub)
+
+
+def booking_pace(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Passengers and revenue sold for coming departures per market leg, against the same point a year earlier."""
+    return pace_of(_eligible(spark, data_dir), as_of)
+
+
+def passenger_demand_forecast(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
+                              horizon: int = 6) -> DataFrame:
+    """Passengers per market leg expected in each of the ``horizon`` months after ``as_of``'s month."""
+    return demand_forecast(booking_pace(spark, data_dir, as_of), as_of, horizon)
+
+
+def segment_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                       accepted: str = "accepted_segments", rejected: str = "rejected_segments") -> DataFrame:
+    """Rejected sold segments and their revenue per issue month and reason.
+
+    Publishes the accepted rows unchanged as one table and the rejected ones
+    with all their ``reasons`` as another. A row with several reasons counts
+    under each.
+    """
+    kept, refused = screen(_segments(spark, data_dir))
+    root = output_root(spark, output_dir)
+    publish_table(kept, accepted, f"{root}/{accepted}")
+    return publish_table(refused, rejected, f"{root}/{rejected}").select(
+        F.year("issue_date").alias("issue_year"), F.month("issue_date").alias("issue_month"),
+        F.explode("reasons").alias("reason"), "gross_revenue",
+    ).groupBy("issue_year", "issue_month", "reason").agg(
+        F.count(F.lit(1)).alias("rows"), sum_money_null_as_zero(F.col("gross_revenue")).alias("revenue"))

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from skyledger.functions import net_of_tax as net_expr, ratio, sum_money, to_money, voucher_market as market_expr
 from skyledger.operators import vouchers as vch
-from skyledger.operators.cohorts import redemption_forecast
+from skyledger.operators.cohorts import redemption_curve, redemption_forecast
+from skyledger.operators.liability import outstanding_value
 from skyledger.operators.lookups import spread_nulls
 from skyledger.rules import APPROVED_STATUS, DEFAULT_AS_OF, VOUCHER_SINCE
 from skyledger.sources import output_root, publish_table, read_table
@@ -22,6 +23,7 @@ __all__ = [
     "voucher_dates", "currency_pair_rates", "voucher_market", "approved_sales", "flown_legs",
     "link_redemptions", "voucher_flown_report", "net_of_tax", "voucher_redemption_rate",
     "voucher_data_issues", "days_to_redeem", "voucher_breakage", "voucher_redemption_forecast",
+    "voucher_cohort_redemption", "voucher_liability",
 ]
 
 REPORT_TABLE = "voucher_flown_report"
@@ -171,6 +173,13 @@ def voucher_breakage(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_A
     )
 
 
+def _purchased_vouchers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vouchers of books with an approved purchase, with the time of the first one as ``purchased``."""
+    bought = (_read(spark, data_dir, "voucher_sales").where(F.col("payment_status") == F.lit(APPROVED_STATUS))
+              .groupBy("record_locator").agg(F.min("booking_book_date_local").alias("purchased")))
+    return _read(spark, data_dir, "voucher_redemptions").join(bought, "record_locator")
+
+
 def voucher_redemption_forecast(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Forecast redemptions before expiry of each purchase month's coupon books, as seen on ``as_of``.
 
@@ -179,8 +188,22 @@ def voucher_redemption_forecast(spark: SparkSession, data_dir: str, as_of: date
     validity length and age; open vouchers are projected along it (see
     ``skyledger.operators.cohorts``). Months with no open voucher are final.
     """
-    bought = (_read(spark, data_dir, "voucher_sales").where(F.col("payment_status") == F.lit(APPROVED_STATUS))
-              .groupBy("record_locator").agg(F.min("booking_book_date_local").alias("purchased")))
-    vouchers = _read(spark, data_dir, "voucher_redemptions").join(bought, "record_locator")
+    vouchers = _purchased_vouchers(spark, data_dir)
     forecast = redemption_forecast(vouchers, as_of, cohort_by="purchased")
     return forecast.withColumnsRenamed({"cohort_year": "purchase_year", "cohort_month": "purchase_month"})
+
+
+def voucher_cohort_redemption(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Share of each purchase month's vouchers redeemed within each number of whole months since purchase.
+
+    A month's curve ends at the age that all of its vouchers had reached by the
+    month end ``as_of``.
+    """
+    return redemption_curve(_purchased_vouchers(spark, data_dir), as_of)
+
+
+def voucher_liability(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Vouchers still owed at each month end through ``as_of`` and their share of the books' price, per tax market."""
+    books = approved_sales(spark, data_dir, as_of).groupBy("record_locator").agg(
+        F.max("cop_sales").alias("cop"), F.max("usd_sales").alias("usd"), F.min("market").alias("market"))
+    return outstanding_value(voucher_dates(spark, data_dir), books, as_of)

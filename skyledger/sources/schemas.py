@@ -54,6 +54,12 @@ ANCILLARY_FEES = _struct(
     ("fee_waiver", MONEY), ("ancillary_revenue", MONEY), ("loaded_at", _TS),
 )
 
+PASSENGER_LEG_DETAILS = _struct(
+    ("detail_id", _L), ("record_locator", _S), ("booking_number", _L), ("passenger_id", _L),
+    ("leg_id", _L), ("fare_family", _S), ("traveller_type", _S), ("loyalty_tier", _S),
+    ("fees_last_year", _I), ("checkin_hours", _I),
+)
+
 VOUCHER_SALES = _struct(
     ("record_locator", _S), ("payment_status", _S), ("booking_book_date_local", _TS),
     ("fee_code", _S), ("fee_waiver", MONEY), ("currency_code", _S),
@@ -78,6 +84,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "sold_segments": SOLD_SEGMENTS,
     "pnr_legs": PNR_LEGS,
     "ancillary_fees": ANCILLARY_FEES,
+    "passenger_leg_details": PASSENGER_LEG_DETAILS,
     "voucher_sales": VOUCHER_SALES,
     "voucher_redemptions": VOUCHER_REDEMPTIONS,
     "flight_types": FLIGHT_TYPES,

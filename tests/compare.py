@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = [
-    "sold_segments", "pnr_legs", "ancillary_fees", "voucher_sales",
+    "sold_segments", "pnr_legs", "ancillary_fees", "passenger_leg_details", "voucher_sales",
     "voucher_redemptions", "flight_types", "sales_channels", "fx_rates",
 ]
 

@@ -31,6 +31,8 @@ JOBS = {
     "codeshare_revenue_split": segments.codeshare_revenue_split,
     "hub_reach": segments.hub_reach,
     "revenue_by_market_leg_month": segments.revenue_by_market_leg_month,
+    "booking_pace": segments.booking_pace,
+    "segment_quarantine": segments.segment_quarantine,
     "fees_in_window": ancillary.fees_in_window,
     "rates_to_currency": ancillary.rates_to_currency,
     "passenger_legs": ancillary.passenger_legs,
@@ -53,6 +55,8 @@ JOBS = {
     "fx_rate_gaps": ancillary.fx_rate_gaps,
     "fee_revenue_by_route": ancillary.fee_revenue_by_route,
     "fee_revenue_forecast": ancillary.fee_revenue_forecast,
+    "no_show_rate_by_leg": ancillary.no_show_rate_by_leg,
+    "fee_bundles": ancillary.fee_bundles,
     "voucher_dates": vouchers.voucher_dates,
     "currency_pair_rates": vouchers.currency_pair_rates,
     "voucher_market": vouchers.voucher_market,
@@ -66,6 +70,8 @@ JOBS = {
     "days_to_redeem": vouchers.days_to_redeem,
     "voucher_breakage": vouchers.voucher_breakage,
     "voucher_redemption_forecast": vouchers.voucher_redemption_forecast,
+    "voucher_cohort_redemption": vouchers.voucher_cohort_redemption,
+    "voucher_liability": vouchers.voucher_liability,
     "segment_sales_stream": segment_sales.segment_sales_stream,
     "ancillary_fact_stream": ancillary_streams.fee_fact_stream_summary,
     "passenger_legs_stream": ancillary_streams.passenger_legs_stream,
