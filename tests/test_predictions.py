@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.functions import market_leg
 from skyledger.operators.ancillary import PASSENGER_LEG_KEYS, booked_passenger_legs
 from skyledger.operators.screening import screen
 from skyledger.plans.ancillary import jobs as ancillary
@@ -39,16 +40,18 @@ def test_fee_purchase_propensity_finds_later_buyers(spark, small_dir):
     assert lift_of_top_fifth(later, "purchase_probability") > 1.5
 
 
-def test_demand_forecast_beats_last_year(spark, small_dir):
-    as_of = date(2023, 6, 30)
-    flown = (segments.eligible_documents(spark, small_dir)
-             .where((F.col("dep_date") > F.lit(as_of)) & (F.col("dep_date") <= F.lit(date(2023, 12, 31)))))
-    actual = {r.m: r.pax for r in flown.groupBy(F.month("dep_date").alias("m")).agg(F.sum("segment_pax").alias("pax")).collect()}
-    forecast = (segments.passenger_demand_forecast(spark, small_dir, as_of).groupBy("dep_month")
-                .agg(F.sum("forecast_pax").alias("f"), F.sum("last_year_pax").alias("l")).collect())
-    assert len(forecast) == 6
-    error = sum(abs(r.f - actual[r.dep_month]) for r in forecast)
-    assert error < sum(abs(r.l - actual[r.dep_month]) for r in forecast)
+@pytest.mark.parametrize("year", [2022, 2023])
+def test_demand_forecast_beats_last_year_per_leg(spark, small_dir, year):
+    as_of, end = date(year, 6, 30), date(year, 12, 31)
+    leg = market_leg(F.col("segment_origin"), F.col("segment_dest")).alias("market_leg")
+    flown = (segments.eligible_documents(spark, small_dir).where(F.col("dep_date").between(date(year, 7, 1), end))
+             .groupBy(F.month("dep_date").alias("dep_month"), leg).agg(F.sum("segment_pax").alias("pax")))
+    forecast = segments.passenger_demand_forecast(spark, small_dir, as_of)
+    assert {r.dep_month for r in forecast.select("dep_month").distinct().collect()} == {7, 8, 9, 10, 11, 12}
+    both = forecast.join(flown, ["dep_month", "market_leg"], "full").fillna(0, ["pax", "forecast_pax", "last_year_pax"])
+    error, last_year = both.agg(F.sum(F.abs(F.col("forecast_pax") - F.col("pax"))),
+                                F.sum(F.abs(F.col("last_year_pax") - F.col("pax")))).first()
+    assert error < last_year
 
 
 def test_reconciliation_reads_the_fact_as_published(spark, tiny_dir, scratch_dir):
