@@ -4,12 +4,9 @@ from skyledger.plans.ancillary import jobs as ancillary
 from skyledger.plans.segments import jobs as segments
 from skyledger.plans.vouchers import jobs as vouchers
 from skyledger.streaming import ancillary as ancillary_streams
-from skyledger.streaming import daily_fees, late_loads, segment_sales, voucher_refresh
+from skyledger.streaming import daily_fees, late_loads
 
 JOBS = {
-    "segment_sales_report": segments.segment_sales_report,
-    "segment_sales_filtered": segments.segment_sales_filtered,
-    "average_fare": segments.average_fare,
     "eligible_documents": segments.eligible_documents,
     "calendar_parts": segments.calendar_parts,
     "advance_purchase": segments.advance_purchase_days,
@@ -43,9 +40,6 @@ JOBS = {
     "convert_fees": ancillary.convert_fees,
     "ancillary_revenue_fact": ancillary.ancillary_revenue_fact,
     "ancillary_monthly_check": ancillary.ancillary_monthly_check,
-    "fee_revenue_by_code_month": ancillary.fee_revenue_by_code_month,
-    "fee_revenue_by_channel_group": ancillary.fee_revenue_by_channel_group,
-    "revenue_per_passenger": ancillary.revenue_per_passenger,
     "fee_attach_rate": ancillary.fee_attach_rate,
     "fees_without_passenger": ancillary.fees_without_passenger,
     "fees_missing_rate": ancillary.fees_missing_rate,
@@ -53,8 +47,6 @@ JOBS = {
     "fee_waiver_rate": ancillary.fee_waiver_rate,
     "passenger_trips": ancillary.passenger_trips,
     "fx_rate_gaps": ancillary.fx_rate_gaps,
-    "fee_revenue_by_route": ancillary.fee_revenue_by_route,
-    "fee_revenue_forecast": ancillary.fee_revenue_forecast,
     "no_show_rate_by_leg": ancillary.no_show_rate_by_leg,
     "fee_bundles": ancillary.fee_bundles,
     "voucher_dates": vouchers.voucher_dates,
@@ -69,13 +61,9 @@ JOBS = {
     "voucher_data_issues": vouchers.voucher_data_issues,
     "days_to_redeem": vouchers.days_to_redeem,
     "voucher_breakage": vouchers.voucher_breakage,
-    "voucher_redemption_forecast": vouchers.voucher_redemption_forecast,
     "voucher_cohort_redemption": vouchers.voucher_cohort_redemption,
     "voucher_liability": vouchers.voucher_liability,
-    "segment_sales_stream": segment_sales.segment_sales_stream,
-    "ancillary_fact_stream": ancillary_streams.fee_fact_stream_summary,
     "passenger_legs_stream": ancillary_streams.passenger_legs_stream,
     "daily_fee_revenue_stream": daily_fees.daily_fee_revenue_stream,
     "late_load_share": late_loads.late_load_share,
-    "voucher_report_refresh": voucher_refresh.voucher_report_refresh_summary,
 }

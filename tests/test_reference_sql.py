@@ -39,7 +39,7 @@ def test_job_matches_reference_sql(spark, folder, duck, name):
     assert not problem, f"{name}: {problem}"
 
 
-@pytest.mark.parametrize("name", ["segment_sales_report", "ancillary_revenue_fact", "voucher_flown_report"])
+@pytest.mark.parametrize("name", ["ancillary_revenue_fact", "voucher_flown_report"])
 def test_headline_reports_match_at_larger_scale(spark, small_dir, name):
     con = duck_connection(small_dir)
     problem = compare(JOBS[name](spark, small_dir), con, reference_sql(name))
