@@ -130,7 +130,7 @@ def redemption_forecast(redemptions: DataFrame, as_of: date, cohort_by: str = "c
     )
 
 
-def redemption_curve(vouchers: DataFrame, as_of: date) -> DataFrame:
+def redeemed_by_age(vouchers: DataFrame, as_of: date) -> DataFrame:
     """Cumulative redemptions by whole months since purchase, per month of the column ``purchased``.
 
     Vouchers are first counted per purchase month and age at redemption, so

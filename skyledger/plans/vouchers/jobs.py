@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from skyledger.functions import net_of_tax as net_expr, ratio, sum_money, to_money, voucher_market as market_expr
 from skyledger.operators import vouchers as vch
-from skyledger.operators.cohorts import redemption_curve, redemption_forecast
+from skyledger.operators.cohorts import redeemed_by_age, redemption_forecast
 from skyledger.operators.liability import outstanding_value
 from skyledger.operators.lookups import spread_nulls
 from skyledger.rules import APPROVED_STATUS, DEFAULT_AS_OF, VOUCHER_SINCE
@@ -199,7 +199,7 @@ def voucher_cohort_redemption(spark: SparkSession, data_dir: str, as_of: date =
     A month's curve ends at the age that all of its vouchers had reached by the
     month end ``as_of``.
     """
-    return redemption_curve(_purchased_vouchers(spark, data_dir), as_of)
+    return redeemed_by_age(_purchased_vouchers(spark, data_dir), as_of)
 
 
 def voucher_liability(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
