@@ -1,7 +1,7 @@
 """Near-duplicate embeddings by int8 tile products with rigorous error bounds.
 
-Equal vectors are compared once. Vectors that random hyperplanes put on the
-same sides meet in a bucket, and every pair of a bucket is compared in tiles.
+Equal vectors are compared once. All vectors of one length are dealt into
+blocks, and every pair of blocks is a tile, so no pair is left out at any size.
 A tile multiplies vectors rounded to 8-bit steps; each vector's rounding error is
 known, so the product tells surely which pairs stay below the threshold. Only
 the others are computed in double precision.
@@ -22,19 +22,6 @@ from skyledger.sources import table_path
 
 #: Vectors per tile block. A tile of 64 dimensions then takes about 20 MB.
 BLOCK = 16_384
-#: Chance that a pair right at the threshold shares none of its buckets.
-MISSED = 1e-4
-
-
-def bucketing(n: int, threshold: float, missed: float = MISSED) -> tuple[int, int]:
-    """Hyperplanes per bucket code, and codes per vector, for ``n`` vectors.
-
-    Buckets keep about ``BLOCK`` to twice as many vectors at any ``n``; up to that
-    number a single bucket holds all, and every pair is compared.
-    """
-    planes = max(0, math.ceil(math.log2(max(n, 1) / (4 * BLOCK))))
-    together = (1 - math.acos(threshold) / math.pi) ** planes
-    return planes, 1 if not planes else math.ceil(math.log(missed) / math.log(1 - together))
 
 
 def unit_vectors(column: pa.Array) -> np.ndarray:
@@ -44,24 +31,6 @@ def unit_vectors(column: pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _bucket_codes(planes: int, tables: int, seed: int = 5):
-    """Task function: the bucket codes of each vector."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            vectors = unit_vectors(batch.column("embedding"))
-            normals = np.random.default_rng(seed).standard_normal((vectors.shape[1], tables * planes))
-            sides = ((vectors @ normals) > 0).reshape(len(vectors), tables, planes)
-            codes = (sides << np.arange(planes)).sum(axis=2) if planes else np.zeros((len(vectors), tables), np.int64)
-            offsets = np.arange(len(vectors) + 1, dtype=np.int32) * tables
-            yield pa.record_batch([batch.column("id"), batch.column("copies"), batch.column("embedding"),
-                                   pa.ListArray.from_arrays(offsets, pa.array(codes.astype(np.int64).ravel()))],
-                                  names=["id", "copies", "embedding", "codes"])
-
-    return run
-
-
 def _tile_links(threshold: float, rows_at_once: int = 1024):
     """Task function: for each vector, the vectors it links to in this tile and one link into its tree."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,8 +38,6 @@ def _tile_links(threshold: float, rows_at_once: int = 1024):
             tile = tile.combine_chunks()
             own = tile.column("own")[0].as_py()
             ids, copies, block = (tile.column(name).to_numpy() for name in ("id", "copies", "block"))
-            table = tile.column("nth")[0].as_py()
-            codes = tile.column("codes").chunk(0).flatten().to_numpy().reshape(len(ids), -1)[:, :table]
             vectors = unit_vectors(tile.column("embedding").chunk(0))
             step = np.abs(vectors).max(axis=1, keepdims=True) / 127
             steps = np.rint(vectors / step)
@@ -89,8 +56,6 @@ def _tile_links(threshold: float, rows_at_once: int = 1024):
                 for part in range(0, len(a), 100_000):
                     at = slice(part, part + 100_000)
                     sure[at] = np.einsum("ij,ij->i", vectors[a[at]], vectors[b[at]]) >= threshold
-                    if table:
-                        sure[at] &= ~(codes[a[at]] == codes[b[at]]).any(axis=1)
                 a, b = a[sure], b[sure]
                 links += np.bincount(a, copies[b], len(ids)).astype(np.int64) + np.bincount(b, copies[a], len(ids)).astype(np.int64)
                 rows, row = np.unique(a, return_inverse=True)
@@ -119,22 +84,8 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     usable = F.coalesce(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < math.inf))
                         & F.exists("embedding", lambda x: x != 0), F.lit(False)) & F.col("vec_id").isNotNull()
     distinct = settled(size.filter(usable).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-    planes, tables = bucketing(distinct.count(), threshold)
-    coded = distinct.repartition(F.size("embedding"), F.pmod("id", F.lit(64))).sortWithinPartitions(F.size("embedding"))
-    lengths = [row[0] for row in distinct.select(F.size("embedding")).distinct().collect()]
-    found = None
-    for length in lengths:
-        buckets = (coded.filter(F.size("embedding") == length)
-                   .mapInArrow(_bucket_codes(planes, tables), "id long, copies long, embedding array<double>, codes array<long>")
-                   .select("*", F.posexplode("codes").alias("nth", "code"))
-                   .withColumn("grp", F.struct("nth", "code")).drop("code"))
-        tiles = dealt_to_tiles(buckets, F.lit(1), BLOCK)
-        part = tiles.mapInArrow(_tile_links(threshold), "id long, links long, root long")
-        found = part if found is None else found.unionByName(part)
-    if found is None:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                              F.lit(True).alias("kept"))
-    found = settled(found)
+    tiles = dealt_to_tiles(distinct.withColumn("grp", F.size("embedding")), F.lit(1), BLOCK)
+    found = settled(tiles.mapInArrow(_tile_links(threshold), "id long, links long, root long"))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "id")
     described = (distinct.join(links, "id", "left").join(groups, "id", "left")

@@ -90,6 +90,17 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch, block):
     assert embedding_links.linked_vectors(table.limit(0)).count() == 0
 
 
+def test_every_pair_of_vectors_is_compared_over_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embedding_links, "BLOCK", 40)
+    rng = np.random.default_rng(65)
+    unit = lambda rows: rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    first, aside = unit(rng.standard_normal((200, 16))), rng.standard_normal((200, 16))
+    second = 0.951 * first + (1 - 0.951 ** 2) ** 0.5 * unit(aside - (first * aside).sum(axis=1, keepdims=True) * first)
+    table = spark.createDataFrame(list(enumerate(np.concatenate([first, second]).tolist())), "vec_id long, embedding array<double>")
+    got = {row.vec_id: row for row in embedding_links.linked_vectors(table).collect()}
+    assert [i for i in range(200) if not got[i].n_links or got[i].component_id != got[i + 200].component_id] == []
+
+
 def test_overlapping_sources_share_by_the_cheapest_flow():
     flow = cheapest_flow({("a",): 10, ("a", "b"): 10}, {"a": 12, "b": 10}, 2)
     assert flow == {("a",): {"a": 12}, ("a", "b"): {"a": 0, "b": 10}} or sum(flow["a",].values()) + flow["a", "b"]["a"] == 12
