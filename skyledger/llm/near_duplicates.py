@@ -187,7 +187,11 @@ def similar(texts: pa.Array, ids: np.ndarray, width: int, threshold: float) -> t
         has = np.zeros((n, min(step, int(column[-1]) + 1 - start)), np.float32)
         has[rows[lo:hi], column[lo:hi] - start] = 1
         shared += has @ has.T
-    links = shared * (1 + threshold) >= threshold * (size[:, None] + size[None, :]) - 1e-6
+    links = np.zeros((n, n), bool)
+    for start in range(0, n, 256):
+        at = slice(start, start + 256)
+        # in double precision, so that pairs right at the threshold count
+        links[at] = shared[at].astype(np.float64) * (1 + threshold) >= threshold * (size[at, None] + size[None, :]) - 1e-6
     links &= shared > 0
     forest = Forest(n)
     forest.join(links, np.arange(n), np.arange(n))

@@ -71,6 +71,14 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_texts_right_at_the_threshold_are_linked():
+    for k in range(1, 80):
+        shared = " ".join(f"w{i}" for i in range(4 * k + 4))
+        pair = [shared + "".join(f" {side}{i}" for i in range(n)) for side, n in (("a", k // 2), ("b", k - k // 2))]
+        links = near_duplicates.similar(pa.array(pair), np.arange(2), 5, 0.8)
+        assert [x.tolist() for x in links] == [[1], [0]], f"{4 * k} of {5 * k} shingles shared"
+
+
 @pytest.mark.parametrize("block", [16_384, 40])
 def test_vector_links_equal_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(embedding_links, "BLOCK", block)
