@@ -1,39 +1,53 @@
 """Finding passages of benchmark items in training documents with suffix arrays.
 
-Each batch of documents is a shard with a suffix array over its words. Every
-benchmark suffix is looked up in it by binary search; the run of suffixes that
+Each batch of documents is a shard with a suffix array over its words. Benchmark
+suffixes are looked up in it by binary search; the run of suffixes that
 begin with the searched words gives all their occurrences. Occurrences that
 continue each other join into the longest verbatim matches.
+
+A benchmark of any size is searched in parts of whole items. Of each part, only
+the suffixes whose hash also occurs in the batch are looked up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from skyledger.llm.words import Words, chunks, find_words, text_bytes
+from skyledger.llm.words import Words, chunks, find_words, mix, text_bytes
 from skyledger.sources import table_path
 
-#: Words of a benchmark sent to every executor, about 100 bytes each.
-MAX_BENCHMARK_WORDS = 2_000_000
+#: Benchmark words searched at once; a longer item is a part of its own.
+PART_WORDS = 1_000_000
 
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 _FOUND = "struct<n_words:long,n_hit:long,matches:array<struct<item_id:string,start:long,length:long>>>"
 
 
+@dataclass
+class Benchmark:
+    """Words of all items one after the other, about 12 bytes each: hashes, and a mark of the window that begins there."""
+
+    width: int
+    names: list[str]
+    counts: np.ndarray
+    hashes: np.ndarray
+    marks: np.ndarray
+
+
 @dataclass
 class Passages:
-    """Windows of all benchmark items: words, length, item and place; which word pairs begin one."""
+    """Windows of benchmark items: words, length, item and place; which word pairs begin one."""
 
     width: int
     keys: np.ndarray
     lengths: np.ndarray
     items: np.ndarray
     places: np.ndarray
-    names: list[str]
     openings: np.ndarray
 
 
@@ -52,22 +66,57 @@ def _opening(words: Words, starts: np.ndarray, single: np.ndarray | bool) -> np.
     return ((words.hashes[starts] * _PAIR + np.where(single, np.uint64(0), following)) >> np.uint64(44)).astype(np.int64)
 
 
-def benchmark_passages(benchmark: DataFrame, width: int) -> Passages:
-    """Windows of ``width`` words of all items; a shorter item is one window."""
-    items = benchmark.select(F.col("item_id").cast("string"), "text").filter("item_id is not null and text is not null")
-    size = items.agg(F.sum(F.octet_length("text") / 2)).first()[0] or 0
-    if size > 8 * MAX_BENCHMARK_WORDS:
-        raise ValueError(f"The benchmark has over {MAX_BENCHMARK_WORDS} words; check it in parts")
-    table = items.toArrow()
-    names = table.column("item_id").to_pylist()
-    words = find_words(*text_bytes(table.column("text").combine_chunks().cast(pa.large_string())))
-    starts = np.flatnonzero(words.places <= np.maximum(words.counts - width, 0)[words.rows])
-    lengths = np.minimum(words.counts, width)[words.rows[starts]]
-    openings = np.zeros(1 << 20, bool)
-    if len(starts):
-        openings[_opening(words, starts, lengths == 1)] = True
-    return Passages(width, suffix_keys(words, starts, lengths, width), lengths, words.rows[starts],
-                    words.places[starts], names, openings)
+def _marks(hashes: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """24-bit hashes of the first 1, 2, ... ``width`` words at each place."""
+    total = np.zeros(len(hashes), np.uint64)
+    for step in range(width):
+        total *= _PAIR
+        total[:max(len(hashes) - step, 0)] += hashes[step:]
+        yield (mix(total) >> np.uint64(40)).astype(np.uint32)
+
+
+def benchmark_words(benchmark: DataFrame, width: int) -> Benchmark:
+    """The words of all items that have an id and a text."""
+    table = benchmark.select(F.col("item_id").cast("string"), "text").filter("item_id is not null and text is not null").toArrow()
+    counts, hashes, marks = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], [np.empty(0, np.uint32)]
+    for column in table.column("text").chunks:
+        for part in chunks(column):
+            words = find_words(*text_bytes(part))
+            lengths = np.minimum(words.counts, width)[words.rows]
+            mark = np.zeros(len(words.rows), np.uint32)
+            for length, found in enumerate(_marks(words.hashes, width), 1):
+                mark[lengths == length] = found[lengths == length]
+            counts.append(words.counts)
+            hashes.append(words.hashes)
+            marks.append(mark)
+    return Benchmark(width, table.column("item_id").to_pylist(), *map(np.concatenate, (counts, hashes, marks)))
+
+
+def passages_met(benchmark: Benchmark, words: Words) -> Iterator[Passages]:
+    """For each part of the benchmark, the windows of ``width`` words that may occur among ``words``.
+
+    A shorter item is one window.
+    """
+    width, ends = benchmark.width, np.cumsum(benchmark.counts)
+    lengths = set(np.unique(np.minimum(benchmark.counts, width)).tolist())
+    here = np.zeros(1 << 24, bool)
+    for length, found in enumerate(_marks(words.hashes, width), 1):
+        if length in lengths:
+            here[found] = True
+    first = 0
+    while first < len(ends):
+        begin = ends[first - 1] if first else 0
+        beyond = max(first + 1, int(np.searchsorted(ends, begin + PART_WORDS, "right")))
+        counts = benchmark.counts[first:beyond]
+        part = Words(benchmark.hashes[begin:ends[beyond - 1]], np.repeat(np.arange(len(counts)), counts), counts)
+        starts = np.flatnonzero(here[benchmark.marks[begin:ends[beyond - 1]]]
+                                & (part.places <= np.maximum(counts - width, 0)[part.rows]))
+        if len(starts):
+            rows, size = part.rows[starts], np.minimum(counts, width)[part.rows[starts]]
+            openings = np.zeros(1 << 20, bool)
+            openings[_opening(part, starts, size == 1)] = True
+            yield Passages(width, suffix_keys(part, starts, size, width), size, rows + first, part.places[starts], openings)
+        first = beyond
 
 
 def find_passages(words: Words, passages: Passages) -> tuple[np.ndarray, ...]:
@@ -116,17 +165,18 @@ def passages_in(text: Column, benchmark: DataFrame, width: int = 10) -> Column:
     text has no words. Items without id or text match nothing.
     """
     spark = benchmark.sparkSession
-    shared = spark.sparkContext.broadcast(vars(benchmark_passages(benchmark, width)))
+    shared = spark.sparkContext.broadcast(vars(benchmark_words(benchmark, width)))
     kind = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("matches", pa.list_(pa.struct(
         [("item_id", pa.string()), ("start", pa.int64()), ("length", pa.int64())])))])
 
     @F.arrow_udf(_FOUND)
     def matches(texts: pa.Array) -> pa.Array:
-        passages, parts = Passages(**shared.value), []
-        names = pa.array(passages.names, pa.string())
+        benchmark, parts = Benchmark(**shared.value), []
+        names = pa.array(benchmark.names, pa.string())
         for part in chunks(texts):
             words = find_words(*text_bytes(part))
-            start, length, item = find_passages(words, passages)
+            met = [find_passages(words, passages) for passages in passages_met(benchmark, words)]
+            start, length, item = map(np.concatenate, zip((np.empty(0, np.int64),) * 3, *met))
             edge = np.zeros(len(words.rows) + 1, np.int64)
             np.add.at(edge, start, 1)
             np.add.at(edge, start + length, -1)
