@@ -9,6 +9,7 @@ as ambiguous.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,16 +25,24 @@ from skyledger.sources import table_path
 BUCKETS = 1 << 15
 #: Documents of each language that the classifiers learn from.
 LEARNED_PER_LANGUAGE = 5_000
+#: A text's mean surprise is taken over so many trigrams more than it has, since few say little.
+UNSURPRISING = 30
 UNDETERMINED = "und"
+#: Surprise beyond that of 99.9% of held-out texts at which a text fits no language: trigrams e times as rare.
+MARGIN = 1.0
 
 
 @dataclass
 class LanguageModel:
-    """Languages, their codewords (+1/-1 per bit) and each bit classifier's trigram weights."""
+    """Languages, their codewords (+1/-1 per bit), each bit classifier's trigram weights, and how rare trigrams are.
+
+    ``surprise`` is a trigram's negative log share in each language, less the language's mean.
+    """
 
     languages: list[str]
     codewords: np.ndarray
     weights: np.ndarray
+    surprise: np.ndarray | None = None
 
 
 def trigrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -101,7 +110,10 @@ def learn_languages(docs: DataFrame, per_language: int = LEARNED_PER_LANGUAGE) -
     weights = np.array([np.log(shares[bit > 0].mean(axis=0) / shares[bit < 0].mean(axis=0)) for bit in codes.T])
     weights = weights.reshape(-1, BUCKETS)
     weights[:, 0] = 0
-    return LanguageModel(languages, codes, weights.astype(np.float32))
+    surprise = -np.log(shares)
+    surprise -= (shares * surprise)[:, 1:].sum(axis=1, keepdims=True) / shares[:, 1:].sum(axis=1, keepdims=True)
+    surprise[:, 0] = 0
+    return LanguageModel(languages, codes, weights.astype(np.float32), surprise.astype(np.float32))
 
 
 def decode(model: LanguageModel, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,15 +126,17 @@ def decode(model: LanguageModel, bits: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def language(text: Column, spark: SparkSession, model: LanguageModel) -> Column:
-    """Predicted ``lang``, its ``score`` from 0 to 1, and whether the text is ``ambiguous``.
+    """Predicted ``lang``, its ``score`` from 0 to 1, whether the text is ``ambiguous``, and its ``surprise``.
+
+    ``surprise`` tells how much rarer the text's trigrams are in that language than usual.
 
     A text that is null or has no letter is ``und`` with score 0, and so is
     every text if the model knows no language.
     """
     shared = spark.sparkContext.broadcast(vars(model))
-    kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("ambiguous", pa.bool_())])
+    kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("ambiguous", pa.bool_()), ("surprise", pa.float64())])
 
-    @F.arrow_udf("struct<lang:string,score:double,ambiguous:boolean>")
+    @F.arrow_udf("struct<lang:string,score:double,ambiguous:boolean,surprise:double>")
     def predict(texts: pa.Array) -> pa.Array:
         model, parts = LanguageModel(**shared.value), []
         names = pa.array([*model.languages, UNDETERMINED], pa.string())
@@ -137,26 +151,37 @@ def language(text: Column, spark: SparkSession, model: LanguageModel) -> Column:
                 for k, weights in enumerate(model.weights):
                     bits[filled, k] = np.add.reduceat(weights[found], starts, dtype=np.float64) / np.sqrt(np.maximum(n, 1))
             best, score = decode(model, bits)
+            surprise = np.zeros(len(part))
+            if len(filled) and model.languages:
+                each = model.surprise[np.repeat(best, np.diff(offsets)), found]
+                surprise[filled] = np.add.reduceat(each, starts, dtype=np.float64) / (n + UNSURPRISING)
             parts.append(pa.StructArray.from_arrays(
-                [names.take(pa.array(np.where(best < 0, len(names) - 1, best))), pa.array(score), pa.array(score < 0.6)],
-                names=["lang", "score", "ambiguous"]).cast(kind))
+                [names.take(pa.array(np.where(best < 0, len(names) - 1, best))), pa.array(score), pa.array(score < 0.6), pa.array(surprise)],
+                names=["lang", "score", "ambiguous", "surprise"]).cast(kind))
         return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
     lettered = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
-    nothing = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(True).alias("ambiguous"))
+    nothing = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(True).alias("ambiguous"),
+                       F.lit(0.0).alias("surprise"))
     return F.when(lettered, predict(text)).otherwise(nothing)
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
     """Documents whose text is in a language that can be told; others have no letter or fit none.
 
-    The languages are learned from the documents' own ``lang`` column. If
-    it names none, all texts with a letter stay.
+    The languages are learned from three quarters of the documents that have a
+    ``lang``. A text fits none if it is clearly more surprising than the other
+    quarter's. If no language can be learned, all texts with a letter stay.
     """
-    model = learn_languages(docs)
+    learns = F.pmod(F.xxhash64("text"), F.lit(4)) != 2
+    model = learn_languages(docs.filter(learns))
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    return docs.filter(language(F.col("text"), docs.sparkSession, model)["lang"] != UNDETERMINED)
+    found = language(F.col("text"), docs.sparkSession, model)
+    usual = (label_sample(docs.filter(~learns), "lang", LEARNED_PER_LANGUAGE)
+             .select(found["surprise"].alias("surprise")).agg(F.percentile("surprise", F.lit(0.999))).first()[0])
+    limit = math.inf if usual is None else max(usual, 0.0) + MARGIN
+    return docs.filter((found["lang"] != UNDETERMINED) & (found["surprise"] <= limit))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
