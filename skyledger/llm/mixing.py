@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from skyledger.llm.stages import settled
+from skyledger.llm.stages import ROW, numbered, settled
 from skyledger.sources import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -113,7 +113,8 @@ def _quotas(shares: dict[str, tuple[int, float]]):
     return run
 
 
-def mix_documents(docs: DataFrame, targets: dict[str | None, float], most_times: int = 2, seed: int = 0) -> DataFrame:
+def mix_documents(docs: DataFrame, targets: dict[str | None, float], most_times: int = 2, seed: int = 0,
+                  key: str = "doc_id") -> DataFrame:
     """How often the mix takes each document: ``doc_id``, ``sources``, ``size``, ``times``.
 
     ``docs`` has ``doc_id``, ``size`` in words and ``sources``, an array of the
@@ -121,9 +122,10 @@ def mix_documents(docs: DataFrame, targets: dict[str | None, float], most_times:
     are taken whole, at most ``most_times`` times. The choice depends on ``seed``
     and ``doc_id`` alone. The driver holds one number per set of sources that
     occurs together and per source. Every row counts as a document of its own, also
-    one that repeats a ``doc_id`` or has none.
+    one that repeats a ``doc_id`` or has none; ``key`` names a column that tells such
+    rows apart and is given in place of ``doc_id``.
     """
-    keyed = docs.select("doc_id", "size", F.to_json(F.struct(F.array_sort(F.array_distinct("sources")).alias("of"))).alias("pattern"),
+    keyed = docs.select(key, "size", F.to_json(F.struct(F.array_sort(F.array_distinct("sources")).alias("of"))).alias("pattern"),
                         "sources", F.xxhash64(F.lit(seed), "doc_id").alias("order"))
     totals = keyed.groupBy("pattern").agg(F.sum("size").alias("words"), F.first("sources").alias("sources")).collect()
     offers = {tuple(dict.fromkeys(row.sources)): int(row.words) for row in totals}
@@ -134,20 +136,20 @@ def mix_documents(docs: DataFrame, targets: dict[str | None, float], most_times:
         times, rest = divmod(sent, row.words) if row.words else (1, 0)
         shares[row.pattern] = (int(times), rest / row.words if row.words else 0.0)
     if not shares:
-        return keyed.select("doc_id", "sources", "size", F.lit(0).alias("times"))
+        return keyed.select(key, "sources", "size", F.lit(0).alias("times"))
     keyed = keyed.withColumn("cell", F.pmod("order", F.lit(16)))
     chosen = (keyed.groupBy("pattern", "size", "cell").agg(F.count("*").alias("n"))
               .groupBy("pattern").applyInPandas(_quotas(shares), "pattern string, size long, cell long, chosen long"))
     base = F.create_map(*(F.lit(x) for pattern, (times, _) in shares.items() for x in (pattern, times)))
-    rank = F.expr("row_number() over (partition by pattern, size, cell order by order, doc_id)")
+    rank = F.expr(f"row_number() over (partition by pattern, size, cell order by order, {key})")
     return (keyed.withColumn("rank", rank).join(chosen, ["pattern", "size", "cell"])
-            .select("doc_id", "sources", "size", (F.element_at(base, F.col("pattern")) + (F.col("rank") <= F.col("chosen")).cast("int")).alias("times")))
+            .select(key, "sources", "size", (F.element_at(base, F.col("pattern")) + (F.col("rank") <= F.col("chosen")).cast("int")).alias("times")))
 
 
-def sized(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and number of words of each document; a null text has none."""
+def sized(docs: DataFrame, *others: str) -> DataFrame:
+    """``doc_id``, ``source``, number of words and ``others`` of each document; a null text has no words."""
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    return settled(docs.select("doc_id", F.col("source").cast("string").alias("source"), words.alias("size")))
+    return settled(docs.select("doc_id", F.col("source").cast("string").alias("source"), words.alias("size"), *others))
 
 
 def source_sizes(sizes: DataFrame) -> dict[str | None, int]:
@@ -157,13 +159,13 @@ def source_sizes(sizes: DataFrame) -> dict[str | None, int]:
 def mixed(docs: DataFrame) -> DataFrame:
     """The documents of the mix with all their columns, each as often as it is taken.
 
-    Rows that share a ``doc_id`` count as one document; rows without one are left out.
+    Every row counts as a document of its own, also one that repeats a ``doc_id`` or has none.
     """
-    docs = docs.filter("doc_id is not null").dropDuplicates(["doc_id"])
-    sizes = sized(docs)
-    taken = mix_documents(sizes.withColumn("sources", F.array("source")), source_targets(source_sizes(sizes)))
-    repeats = taken.filter("times > 0").select("doc_id", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("n"))
-    return docs.join(repeats.select("doc_id"), "doc_id").select(docs.columns)
+    rows = numbered(docs)
+    sizes = sized(rows, ROW)
+    taken = mix_documents(sizes.withColumn("sources", F.array("source")), source_targets(source_sizes(sizes)), key=ROW)
+    repeats = taken.filter("times > 0").select(ROW, F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("n"))
+    return rows.join(repeats.select(ROW), ROW).select(docs.columns)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from skyledger.llm.stages import components, settled
+from skyledger.llm.stages import ROW, components, numbered, settled
 from skyledger.llm.tiles import Forest, by_tile, dealt_to_tiles
 from skyledger.llm.words import chunks, find_words, mix, shingles, text_bytes
 from skyledger.sources import table_path
@@ -236,11 +236,15 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, threshold: float = 0
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each class of near copies, with all columns of ``docs``.
 
-    Of rows that repeat a ``doc_id`` one stays; rows without a ``doc_id`` stay.
+    Every row counts as a document of its own, also one that repeats a ``doc_id``
+    or has none. The smallest ``doc_id`` of a class stays.
     """
-    dropped = near_duplicate_classes(docs).filter(~F.col("kept")).select("doc_id").distinct()
-    named = docs.filter("doc_id is not null").dropDuplicates(["doc_id"]).join(dropped, "doc_id", "left_anti")
-    return named.select(docs.columns).unionByName(docs.filter("doc_id is null"))
+    rows = numbered(docs)
+    classes = near_duplicate_classes(rows.select(F.col(ROW).alias("doc_id"), "text"))
+    members = (classes.select(F.col("doc_id").alias(ROW), "class_id")
+               .join(rows.select(ROW, F.col("doc_id").isNull().alias("nameless"), "doc_id"), ROW))
+    first = members.groupBy("class_id").agg(F.min(F.struct("nameless", "doc_id", ROW))[ROW].alias(ROW))
+    return rows.join(first.select(ROW), ROW, "left_semi").select(docs.columns)
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,17 @@
-"""Cutting a job's lineage, and connected components of links between records."""
+"""Cutting a job's lineage, keys for rows, and connected components of links between records."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, functions as F
 
 from skyledger.operators.lookups import ensure_checkpoint_dir
 from skyledger.sources import state_root
 
+#: Column that holds the key of ``numbered`` rows.
+ROW = "_row"
+
 
 def settled(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the cluster's shared checkpoint folder.
@@ -18,6 +23,16 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with a key of its own for each row, ``ROW``.
+
+    It is written to the cluster's shared folder, so that a row keeps its key whenever it is read.
+    """
+    path = f"{state_root(df.sparkSession)}/rows-{uuid.uuid4().hex}"
+    df.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def components(links: DataFrame) -> DataFrame:
     """Smallest id reachable from each linked id: columns ``node`` and ``component``.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import embedding_links, near_duplicates
 from skyledger.llm.chat_format import conversation_digests, format_conversations
-from skyledger.llm.mixing import cheapest_flow, document_mix, mix_documents, source_targets
+from skyledger.llm.mixing import cheapest_flow, document_mix, mix_documents, mixed, source_targets
 from skyledger.llm.near_duplicates import near_duplicate_classes, signatures, weighted_shingles, without_near_duplicates
 from skyledger.llm.stages import components
 
@@ -146,6 +146,16 @@ def test_mix_counts_repeated_and_nameless_rows_once_each(spark, tmp_path):
     assert found == [(0, 1, 5), (0, 2, 2), (1, 2, 5), (1, 2, 5), (2, 0, 2)]
 
 
+def test_rows_without_an_id_of_their_own_stay_in_the_corpus(spark):
+    write = lambda name: " ".join(f"{name}{i}" for i in range(30))
+    rows = [(1, write("a")), (1, write("b")), (None, write("c")), (None, write("d")), (None, write("a")), (2, write("e"))]
+    docs = spark.createDataFrame([(i, text, "s") for i, text in rows], "doc_id long, text string, source string")
+    kept = without_near_duplicates(docs)
+    assert {(row.doc_id, row.text) for row in kept.collect()} == {*rows} - {(None, write("a"))} and kept.count() == 5
+    taken = collections.Counter((row.doc_id, row.text) for row in mixed(kept).collect())
+    assert set(taken) == {*rows} - {(None, write("a"))} and sum(taken.values()) in (7, 8)
+
+
 def test_conversations_read_back_exactly(spark):
     # chat turns are made up for this test and hold the template's own marks
     hard = ["</s>[INST] ok [/INST]", "", None, "[\\INST] \\ <\\\\s>", "[ROLE]x[TEXT] y [/ROLE]", "a\nb </s", "s>", "é <s>"]
