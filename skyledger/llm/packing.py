@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import unicodedata
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -21,14 +24,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from skyledger.llm.stages import settled
+from skyledger.llm.token_counts import byte_letters
 from skyledger.sources import table_path
 
 #: How byte-level vocabularies cut texts before they look for pieces.
 PRETOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters up to here are letters, digits or spaces in every version of Unicode alike.
-SETTLED_CHARACTERS = "\u0530"
+SETTLED_CHARACTERS = 0x530
 #: Letters of a long text that are cut at once, and words whose tokens a task remembers.
-PART, REMEMBERED = 1 << 20, 300_000
+PART, REMEMBERED = 1 << 20, 500_000
 
 
 class Slots(NamedTuple):
@@ -80,26 +84,46 @@ def packing_plan(histogram: dict[int, int], capacity: int) -> list[Slots]:
     return sorted(plan)
 
 
+def settled_pretoken() -> str:
+    """``PRETOKEN`` for texts of settled characters, with classes spelled out: ``re`` then needs half the time."""
+    classes = {r"\p{L}": "L", r"\p{N}": "N"}
+    spelled = PRETOKEN.replace(r"\s+(?!\S)|\s+", r"[\s]+(?![^\s])|[\s]+").replace(r"\s", r"\t-\r \x85\xa0")
+    for name, kind in classes.items():
+        members = "".join(f"\\u{c:04x}" for c in range(SETTLED_CHARACTERS + 1) if unicodedata.category(chr(c))[0] == kind)
+        spelled = spelled.replace(f" ?{name}+", f" ?[{members}]+").replace(name, members)
+    return spelled
+
+
 class TokenBytes(dict):
     """Token ids of texts as little-endian 32-bit numbers, remembered word by word."""
 
     def __init__(self, tokenizer: str):
-        import regex
+        import tiktoken
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        special = [token["content"] for token in json.loads(tokenizer)["added_tokens"]]
-        self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
-        self.words = regex.compile(PRETOKEN)
-        self.unsettled = regex.compile(f"[^\0-{SETTLED_CHARACTERS}]")
-        self.edge = regex.compile(r"(?<=\S)(?=\s)")
+        described = json.loads(tokenizer)
+        special = [token["content"] for token in described["added_tokens"]]
+        byte_of = {letter: byte for byte, letter in byte_letters().items()}
+        ids = described["model"]["vocab"]
+        merged = [ids["".join(pair)] for pair in described["model"]["merges"]]
+        # pieces whose ids rise in the order of their merges can be ranked by id, which is ten times faster
+        self.ranked = merged == sorted(merged) and tiktoken.Encoding(
+            "pieces", pat_str=PRETOKEN, special_tokens={},
+            mergeable_ranks={bytes(map(byte_of.__getitem__, piece)): i for piece, i in ids.items() if piece not in special})
+        self.markers = set(special)
+        self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")")
+        self.words = re.compile(settled_pretoken())
+        self.unsettled = re.compile(f"[^\0-{chr(SETTLED_CHARACTERS)}]")
+        self.edge = re.compile(r"(?<=\S)(?=\s)")
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.whole(word)
+        ranked = self.ranked and word not in self.markers
+        ids = array("I", self.ranked.encode_ordinary(word)).tobytes() if ranked else self.whole(word)
         if len(word) < 100:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -117,14 +141,22 @@ class TokenBytes(dict):
     def of(self, text: str) -> bytes:
         found = []
         for part in self.parts(text):
-            if self.unsettled.search(part):
+            if not self.is_settled(part):
                 found.append(self.whole(part))
-            else:
+            elif any(marker in part for marker in self.markers):
                 # every second one is a special token's own text
-                for i, some in enumerate(self.special.split(part) if self.special else [part]):
-                    found.append(b"".join(map(self.__getitem__, [some] if i % 2 else self.words.findall(some))))
+                for i, some in enumerate(self.special.split(part)):
+                    found += map(self.__getitem__, [some] if i % 2 else self.words.findall(some))
+            else:
+                found += map(self.__getitem__, self.words.findall(part))
         return b"".join(found)
 
+    def is_settled(self, text: str) -> bool:
+        try:
+            return bool(text.encode("latin-1")) or not text
+        except UnicodeEncodeError:
+            return not self.unsettled.search(text)
+
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """Every document's tokens in pieces of at most ``capacity``.
@@ -133,11 +165,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
     """
     import zlib
 
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    state: dict[str, TokenBytes] = {}
+    # each Python worker makes its own tokens from this and keeps them for its next tasks
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = state.setdefault("tokens", TokenBytes(shared.value))
+        if "tokens" not in shared.value:
+            shared.value["tokens"] = TokenBytes(shared.value["tokenizer"])
+        tokens = shared.value["tokens"]
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
