@@ -8,13 +8,14 @@ has several matches; that multiplication is part of the published figures
 and is kept, not tidied away.
 
 Joins: the fee-to-passenger-leg join pairs two fact tables and is left to a
-sort-merge join (adaptive execution splits a hot key's partition). Channels,
-flight types and rates are fixed-size lookups and are broadcast after a row
-count check.
+sort-merge join on a partitioning that their grouping has made already.
+Channels, flight types and rates are fixed-size lookups, which Spark broadcasts
+when they are below its own size threshold.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -234,6 +235,17 @@ def ancillary_revenue_fact(consolidated: DataFrame, legs: DataFrame, channels: D
     return fact.select(*FACT_DIMENSIONS, *FACT_MEASURES)
 
 
+def fact_from_tables(table: Callable[[str], DataFrame], as_of: date) -> DataFrame:
+    """The fee fact of the input tables that ``table`` gives by name.
+
+    Fees and passenger-legs are partitioned alike first, which serves their grouping and their join.
+    """
+    return ancillary_revenue_fact(
+        consolidate_fees(by_passenger_leg(fees_in_window(table("ancillary_fees"), as_of))),
+        passenger_legs(by_passenger_leg(table("pnr_legs")), as_of),
+        table("sales_channels"), table("flight_types"), rates_to_currency(table("fx_rates"), as_of))
+
+
 def monthly_check(fact: DataFrame, fee_code: str, start: date, end: date,
                   status: str = "Y", flight_type: str = "Regular") -> DataFrame:
     """Monthly totals of one fee code on flown regular flights departing in [start, end].

@@ -8,7 +8,8 @@ before ``as_of`` and end on it.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -16,6 +17,8 @@ from skyledger.functions import divide_money, ratio, sum_money, sum_money_null_a
 from skyledger.operators import ancillary as anc
 from skyledger.operators.bundles import bought_together
 from skyledger.operators.propensity import learn_outcome, passenger_legs_with_details, probability
+from skyledger.operators.rates import latest_known
+from skyledger.operators.restatement import monthly_restatement
 from skyledger.operators.seasonal import monthly_fee_revenue_usd, seasonal_forecast
 from skyledger.operators.trips import chain_trips
 from skyledger.rules import (
@@ -39,7 +42,7 @@ __all__ = [
     "fees_without_passenger", "fees_missing_rate", "unmapped_channels", "fee_waiver_rate",
     "approx_fee_quantiles", "approx_passengers_by_leg", "passenger_trips", "fx_rate_gaps",
     "fee_revenue_by_route", "fee_revenue_forecast", "no_show_rate_by_leg", "fee_revenue_year_on_year",
-    "fee_bundles", "fee_fact_reconciliation", "no_show_prediction", "fee_purchase_propensity",
+    "fee_bundles", "fee_fact_reconciliation", "fee_revenue_restatement", "fee_revenue_at_latest_rate", "no_show_prediction", "fee_purchase_propensity",
 ]
 
 FACT_TABLE = "ancillary_revenue_fact"
@@ -115,23 +118,17 @@ def convert_fees(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 
 def build_fact(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The fee fact as a lazy plan over the input tables (nothing written)."""
-    return anc.ancillary_revenue_fact(
-        *_fees_and_legs(spark, data_dir, as_of),
-        _read(spark, data_dir, "sales_channels"),
-        _read(spark, data_dir, "flight_types"),
-        rates_to_currency(spark, data_dir, as_of),
-    )
+    return anc.fact_from_tables(partial(_read, spark, data_dir), as_of)
 
 
 def ancillary_revenue_fact(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
                            output_dir: str | None = None, table: str = FACT_TABLE) -> DataFrame:
     """Build the fee fact and publish it as a table for other jobs and sessions.
 
-    Each run replaces the whole published fact; the returned DataFrame reads
-    the published table.
+    Each run replaces the whole published fact; what others have read from an
+    earlier one stays as it is. The returned DataFrame reads the published table.
     """
-    location = f"{output_root(spark, output_dir)}/{table}"
-    publish_table(build_fact(spark, data_dir, as_of), table, location)
+    publish_table(build_fact(spark, data_dir, as_of), table, f"{output_root(spark, output_dir)}/{table}")
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('inputs' = '{source_tag(data_dir, str(as_of))}')")
     return spark.table(table)
 
@@ -160,20 +157,20 @@ def ancillary_monthly_check(spark: SparkSession, data_dir: str, as_of: date = DE
                             published: str | None = None) -> DataFrame:
     """Monthly totals of one fee code on flown regular flights, read from the published fact.
 
-    ``published`` names a fact that is published already and is checked as it
-    is; without it the fact for ``as_of`` is published first. Months ascend.
+    The fact is checked as it is; one is published first only if there is none
+    of ``data_dir`` and ``as_of``. ``published`` names another one. Months ascend.
     """
-    fact = spark.table(published) if published else ancillary_revenue_fact(spark, data_dir, as_of, output_dir=output_dir)
-    return anc.monthly_check(fact, fee_code, start, end)
+    return anc.monthly_check(_fact(spark, data_dir, as_of, published, output_dir), fee_code, start, end)
 
 
-def _fact(spark: SparkSession, data_dir: str, as_of: date, published: str | None) -> DataFrame:
-    """The fact that a report reads: the table ``published``, or one built for this report alone."""
-    return spark.table(published) if published else build_fact(spark, data_dir, as_of)
+def _fact(spark: SparkSession, data_dir: str, as_of: date, published: str | None,
+          output_dir: str | None = None) -> DataFrame:
+    """The fact that a report reads: the table ``published``, else the one published from ``data_dir``."""
+    return spark.table(published) if published else published_fact(spark, data_dir, as_of, output_dir)
 
 
 # ------------------------------------------------------- reports on the fact
-# Each takes ``published``, the name of a published fact, to spare building it again.
+# Each reads the fact that is published from its inputs, or the one named by ``published``.
 
 def fee_revenue_by_code_month(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
                               published: str | None = None) -> DataFrame:
@@ -479,6 +476,49 @@ def fee_fact_reconciliation(spark: SparkSession, data_dir: str, as_of: date = DE
     return monthly.withColumn("surplus_usd", (F.col("fact_usd") - F.col("once_usd")).cast("decimal(38,4)"))
 
 
+def fee_revenue_restatement(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
+                            before: date = date(2024, 5, 31), output_dir: str | None = None,
+                            table: str = "restated_fee_fact") -> DataFrame:
+    """How reported fee revenue changed per month between the fact of ``before`` and that of ``as_of``.
+
+    The earlier fact knows only fee lines and passenger-legs loaded by the end
+    of ``before``. Both are published in turn as ``table``; the comparison keeps
+    reading the first after the second has taken its name.
+    """
+    known = F.col("loaded_at") < F.lit(before + timedelta(days=1)).cast("timestamp_ntz")
+
+    def loaded_before(name: str) -> DataFrame:
+        rows = _read(spark, data_dir, name)
+        return rows.where(known) if name in ("ancillary_fees", "pnr_legs") else rows
+
+    location = f"{output_root(spark, output_dir)}/{table}"
+    earlier = publish_table(anc.fact_from_tables(loaded_before, before), table, location)
+    later = publish_table(build_fact(spark, data_dir, as_of), table, location)
+    return monthly_restatement(earlier, later)
+
+
+def fee_revenue_at_latest_rate(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Monthly USD fee revenue per currency, with fees that have no rate on their day valued at the latest earlier one.
+
+    Values are rounded per fee. The published fact is unaffected: there, such fees have no USD amount.
+    """
+    fees = _consolidated(spark, data_dir, as_of)
+    rates = _read(spark, data_dir, "fx_rates").where(F.col("to_currency_code") == F.lit(USD)).select(
+        F.col("from_currency_code").alias("currency_code"), F.col("factor_date").alias("fee_book_date"), "exchange_factor")
+    days = latest_known(fees.select("currency_code", "fee_book_date").distinct(), rates, "currency_code", "fee_book_date")
+    valued = fees.join(days, ["currency_code", "fee_book_date"], "left")
+    age = F.datediff("fee_book_date", "known_on")
+    usd = to_money(anc.converted("ancillary_revenue", "exchange_factor"))
+    return valued.groupBy(
+        F.year("fee_book_date").alias("fee_year"), F.month("fee_book_date").alias("fee_month"), "currency_code"
+    ).agg(
+        F.count(F.lit(1)).alias("fees"), F.count_if(age == 0).alias("on_day"), F.count_if(age > 0).alias("carried"),
+        F.count_if(age.isNull()).alias("unvalued"), F.max(age).alias("oldest_days"),
+        sum_money_null_as_zero(F.when(age == 0, usd)).alias("usd_on_day"),
+        sum_money_null_as_zero(F.when(age > 0, usd)).alias("usd_carried"),
+    )
+
+
 # --------------------------------------------------- passengers who don't fly
 
 def no_show_rate_by_leg(spark: SparkSession, data_dir: str) -> DataFrame:

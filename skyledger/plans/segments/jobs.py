@@ -35,6 +35,7 @@ from skyledger.operators import segments as seg
 from skyledger.operators.graph import shortest_hops
 from skyledger.operators.pace import booking_pace as pace_of, demand_forecast
 from skyledger.operators.screening import screen
+from skyledger.operators.totals import numbered_tickets, ticket_levels
 from skyledger.rules import ADVANCE_PURCHASE_BANDS, DEFAULT_AS_OF, HUB_AIRPORT, SALES_SINCE
 from skyledger.sources import output_root, publish_table, read_table
 
@@ -46,6 +47,7 @@ __all__ = [
     "agent_revenue_share", "top_routings_by_revenue", "weekly_sales_trend",
     "advance_purchase_profile", "refunds_by_channel", "codeshare_revenue_split", "hub_reach",
     "revenue_by_market_leg_month", "booking_pace", "passenger_demand_forecast", "segment_quarantine",
+    "ticket_totals",
 ]
 
 
@@ -63,7 +65,7 @@ def segment_sales_report(spark: SparkSession, data_dir: str, output_dir: str | N
                          table: str = "segment_sales_report", since: date = SALES_SINCE) -> DataFrame:
     """Publish the segment sales report as a table and return it, newest issue first.
 
-    Each run replaces the table's previous contents. The table lives under
+    Each run replaces the table's contents for new readers. The table lives under
     ``output_dir`` (default: the session's warehouse folder).
     """
     report = seg.segment_sales_report(_eligible(spark, data_dir, since))
@@ -333,6 +335,17 @@ def hub_reach(spark: SparkSession, data_dir: str, hub: str = HUB_AIRPORT) -> Dat
     return shortest_hops(edges, hub)
 
 
+def ticket_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                  table: str = "ticket_sets") -> DataFrame:
+    """Exact distinct tickets, passengers and revenue at every level from month, market and channel to the grand total.
+
+    Publishes ``table``, from which ``ticket_levels`` gives all levels without reading the sales again.
+    """
+    sales = seg.with_market_type(_issue_month(_eligible(spark, data_dir)))
+    sets = numbered_tickets(sales, ["issue_year", "issue_month", "market_type", "channel"])
+    return ticket_levels(publish_table(sets, table, f"{output_root(spark, output_dir)}/{table}"))
+
+
 def booking_pace(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Passengers and revenue sold for coming departures per market leg, against the same point a year earlier."""
     return pace_of(_eligible(spark, data_dir), as_of)

@@ -16,6 +16,7 @@ from skyledger.operators import vouchers as vch
 from skyledger.operators.cohorts import redeemed_by_age, redemption_forecast
 from skyledger.operators.liability import outstanding_value
 from skyledger.operators.lookups import spread_nulls
+from skyledger.operators.proration import revenue_by_leg
 from skyledger.rules import APPROVED_STATUS, DEFAULT_AS_OF, VOUCHER_SINCE
 from skyledger.sources import output_root, publish_table, read_table
 
@@ -23,7 +24,7 @@ __all__ = [
     "voucher_dates", "currency_pair_rates", "voucher_market", "approved_sales", "flown_legs",
     "link_redemptions", "voucher_flown_report", "net_of_tax", "voucher_redemption_rate",
     "voucher_data_issues", "days_to_redeem", "voucher_breakage", "voucher_redemption_forecast",
-    "voucher_cohort_redemption", "voucher_liability",
+    "voucher_cohort_redemption", "voucher_liability", "voucher_revenue_by_leg",
 ]
 
 REPORT_TABLE = "voucher_flown_report"
@@ -80,7 +81,7 @@ def voucher_flown_report(spark: SparkSession, data_dir: str, as_of: date = DEFAU
                          since: date = VOUCHER_SINCE) -> DataFrame:
     """Publish the voucher flown report as a table and return it, newest purchase first.
 
-    Each run replaces the table's previous contents.
+    Each run replaces the table's contents for new readers.
     """
     report = vch.voucher_flown_report(_linked(spark, data_dir, as_of, since))
     location = f"{output_root(spark, output_dir)}/{table}"
@@ -202,8 +203,20 @@ def voucher_cohort_redemption(spark: SparkSession, data_dir: str, as_of: date =
     return redeemed_by_age(_purchased_vouchers(spark, data_dir), as_of)
 
 
+def _books(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+    """One row per coupon book with an approved purchase: its price in ``cop`` and ``usd`` and its ``market``."""
+    return approved_sales(spark, data_dir, as_of).groupBy("record_locator").agg(
+        F.max("cop_sales").alias("cop"), F.max("usd_sales").alias("usd"), F.min("market").alias("market"))
+
+
 def voucher_liability(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Vouchers still owed at each month end through ``as_of`` and their share of the books' price, per tax market."""
-    books = approved_sales(spark, data_dir, as_of).groupBy("record_locator").agg(
-        F.max("cop_sales").alias("cop"), F.max("usd_sales").alias("usd"), F.min("market").alias("market"))
-    return outstanding_value(voucher_dates(spark, data_dir), books, as_of)
+    return outstanding_value(voucher_dates(spark, data_dir), _books(spark, data_dir, as_of), as_of)
+
+
+def voucher_revenue_by_leg(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Each book's price shared over its vouchers and the legs flown on them, gross and net of tax.
+
+    Unlike the flown report's sales columns, these amounts may be summed: they add up to the books' prices exactly.
+    """
+    return revenue_by_leg(voucher_dates(spark, data_dir), _books(spark, data_dir, as_of), flown_legs(spark, data_dir, as_of))

@@ -9,6 +9,8 @@ read them by name.
 from __future__ import annotations
 
 import hashlib
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,17 +68,51 @@ def source_tag(*parts: str) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
 
 
-def publish_table(df: DataFrame, name: str, location: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace catalog table ``name`` at ``location`` with ``df`` and read it back.
+def publish_table(df: DataFrame, name: str, location: str, partition_by: list[str] | None = None,
+                  bucket_by: tuple[int, list[str]] | None = None) -> DataFrame:
+    """Publish ``df`` as the new content of catalog table ``name`` and read it back.
 
-    The write replaces the previous run of the same table as one job; readers
-    in other sessions find it by location, readers in this session by name.
+    Every run writes a folder of its own under ``location``; only then is the
+    name pointed to it. Results built on an earlier run therefore stay readable,
+    in this and in other sessions, and a run that fails changes nothing. Folders
+    of earlier runs are never deleted here: remove those that no reader needs
+    any more with the storage's own retention rules.
+
+    ``bucket_by`` (a number of buckets and their columns) stores rows such that
+    tables bucketed alike join on these columns without a shuffle.
     """
-    writer = df.write.mode("overwrite").format("parquet").option("path", location)
+    spark = df.sparkSession
+    run = f"run_{datetime.now(timezone.utc):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
+    writer = df.write.format("parquet").option("path", f"{location.rstrip('/')}/{run}")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+    if bucket_by:
+        number, columns = bucket_by
+        writer = writer.bucketBy(number, *columns).sortBy(*columns)
+    latest = f"{name}_{run}"
+    writer.saveAsTable(latest)
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {latest} RENAME TO {name}")
+        return spark.table(name)
+    before, now = _details(spark, name), _details(spark, latest)
+    shape = ("Num Buckets", "Bucket Columns", "Sort Columns")
+    if not partition_by and spark.table(name).schema == spark.table(latest).schema and all(before.get(k) == now.get(k) for k in shape):
+        # one step, so that no reader misses the table
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{now['Location']}'")
+        spark.sql(f"DROP TABLE {latest}")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"ALTER TABLE {latest} RENAME TO {name}")
+    return spark.table(name)
+
+
+def _details(spark: SparkSession, name: str) -> dict[str, str]:
+    """What the catalog knows of ``name``, which must be a table of files that dropping it leaves in place."""
+    details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    if details["Type"] != "EXTERNAL":
+        raise ValueError(f"{name} is not a table of files outside the catalog; choose another name")
+    return details
 
 
 def register_table(spark: SparkSession, name: str, location: str) -> DataFrame:
@@ -86,10 +122,7 @@ def register_table(spark: SparkSession, name: str, location: str) -> DataFrame:
     files stay. A table whose files the catalog itself manages is never replaced.
     """
     if spark.catalog.tableExists(name):
-        details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
-        if details["Type"] != "EXTERNAL":
-            raise ValueError(f"{name} is not a table of files outside the catalog; choose another name")
-        if details["Location"].split(":")[-1].strip("/") != location.split(":")[-1].strip("/"):
+        if _details(spark, name)["Location"].split(":")[-1].strip("/") != location.split(":")[-1].strip("/"):
             spark.sql(f"DROP TABLE {name}")
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, path=location, source="parquet")

@@ -30,6 +30,8 @@ JOBS = {
     "revenue_by_market_leg_month": segments.revenue_by_market_leg_month,
     "booking_pace": segments.booking_pace,
     "segment_quarantine": segments.segment_quarantine,
+    "ticket_totals": segments.ticket_totals,
+    "fee_revenue_at_latest_rate": ancillary.fee_revenue_at_latest_rate,
     "fees_in_window": ancillary.fees_in_window,
     "rates_to_currency": ancillary.rates_to_currency,
     "passenger_legs": ancillary.passenger_legs,
