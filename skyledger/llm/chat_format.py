@@ -3,8 +3,9 @@
 A conversation becomes one text: ``<s>[INST] question [/INST] answer </s>`` and,
 for other roles, ``[ROLE]name[TEXT] text [/ROLE]``. Texts may contain these marks
 themselves. Each rendered conversation is parsed again and compared with its
-turns; where they differ, marks inside its texts are escaped with a backslash, and
-the result is read back once more. Everything runs as built-in column expressions.
+turns; where they differ, or a mark stands inside a turn, the marks of its texts are
+escaped with a backslash, and the result is read back once more. So every bare mark
+in the result is the template's own. Everything runs as built-in column expressions.
 """
 
 from __future__ import annotations
@@ -71,17 +72,18 @@ def format_conversations(messages: DataFrame) -> DataFrame:
     safe = F.transform("source", lambda t: F.struct(
         F.when(t["role"].isin("user", "assistant"), t["role"]).otherwise(escaped(t["role"])).alias("role"),
         escaped(t["text"]).alias("text")))
-    done = (plain.withColumn("formatted", F.when(_same(parsed(F.col("plain")), F.col("source")), F.col("plain"))
-                             .otherwise(rendered(safe)))
+    clean = _same(parsed(F.col("plain")), F.col("source")) & (safe == F.col("source"))
+    done = (plain.withColumn("formatted", F.when(clean, F.col("plain")).otherwise(rendered(safe)))
             .withColumn("read", parsed(F.col("formatted"))))
     checked = F.when(_same(F.col("read"), F.col("source")), F.col("read")).otherwise(
         F.raise_error(F.concat(F.lit("Conversation can't be read back: "), F.col("conv_id").cast("string"))))
-    before = lambda i: F.aggregate(F.slice("turns", F.lit(1), i), F.lit(0), lambda total, t: total + t["length"])
-    spans = F.filter(F.transform("turns", lambda t, i: F.struct(
-        t["role"].alias("role"), (before(i) + 1).alias("start"), (t["length"] - 6).alias("length"))), lambda s: s["role"] == "assistant")
-    return (done.select("conv_id", "formatted", checked.alias("turns")).withColumn("spans", spans)
-            .select("conv_id", "formatted", "turns",
-                    F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["length"].alias("length"))).alias("loss_spans")))
+    none = F.array().cast("array<struct<start:int,length:int>>")
+    walked = F.aggregate("turns", F.struct(F.lit(0).alias("end"), none.alias("spans")), lambda at, t: F.struct(
+        (at["end"] + t["length"]).alias("end"),
+        F.when(t["role"] != "assistant", at["spans"]).otherwise(F.concat(at["spans"], F.array(F.struct(
+            (at["end"] + 1).alias("start"), (t["length"] - 6).alias("length"))))).alias("spans")))
+    return (done.select("conv_id", "formatted", checked.alias("turns"))
+            .select("conv_id", "formatted", "turns", walked["spans"].alias("loss_spans")))
 
 
 def conversation_digests(messages: DataFrame) -> DataFrame:
