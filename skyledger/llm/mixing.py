@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from skyledger.llm.stages import ROW, numbered, settled
+from skyledger.llm.stages import all_columns, numbered, settled
 from skyledger.sources import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -161,11 +161,11 @@ def mixed(docs: DataFrame) -> DataFrame:
 
     Every row counts as a document of its own, also one that repeats a ``doc_id`` or has none.
     """
-    rows = numbered(docs)
-    sizes = sized(rows, ROW)
-    taken = mix_documents(sizes.withColumn("sources", F.array("source")), source_targets(source_sizes(sizes)), key=ROW)
-    repeats = taken.filter("times > 0").select(ROW, F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("n"))
-    return rows.join(repeats.select(ROW), ROW).select(docs.columns)
+    rows, row = numbered(docs)
+    sizes = sized(rows, row)
+    taken = mix_documents(sizes.withColumn("sources", F.array("source")), source_targets(source_sizes(sizes)), key=row)
+    repeats = taken.filter("times > 0").select(row, F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("n"))
+    return rows.join(repeats.select(row), row).select(all_columns(docs))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

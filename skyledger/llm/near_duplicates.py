@@ -17,13 +17,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from skyledger.llm.stages import ROW, components, numbered, settled
+from skyledger.llm.stages import all_columns, components, numbered, settled
 from skyledger.llm.tiles import Forest, by_tile, dealt_to_tiles
 from skyledger.llm.words import chunks, find_words, mix, shingles, text_bytes
 from skyledger.sources import table_path
 
-#: 26 bands of 7 rows find 99.8% of pairs at similarity 0.8 and one in 10**8 at 0.04.
-BANDS, ROWS = 26, 7
+#: 40 bands of 9 rows find 99.7% of pairs at similarity 0.8, 7% at 0.5 and one in 10**11 at 0.04.
+BANDS, ROWS = 40, 9
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Shingles compared in one tile's block; each document counts for 500 more.
 TILE_WEIGHT = 500_000
@@ -200,6 +200,18 @@ def similar(texts: pa.Array, ids: np.ndarray, width: int, threshold: float) -> t
     return ids[tied], ids[root[tied]]
 
 
+def sharing_a_band(sketches: DataFrame) -> DataFrame:
+    """Groups ``grp`` of documents ``id`` such that any two with a common band key are in one.
+
+    A group is named by its smallest document, which shares a band with every
+    other. So documents that chance hits merely chain together never meet, and
+    near copies, whose bands mostly have the same smallest document, are in few groups.
+    """
+    keys = sketches.select("id", F.explode("bands").alias("band"))
+    least = keys.groupBy("band").agg(F.min("id").alias("grp"), F.count("*").alias("n")).filter("n > 1")
+    return keys.join(least, "band").select("id", "grp").distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8,
                            bands: int = BANDS, rows_per_band: int = ROWS) -> DataFrame:
     """Class of each document among its near copies: ``doc_id``, ``class_id``, ``kept``.
@@ -218,11 +230,8 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, threshold: float = 0
     named = sketches.filter("doc_id is not null and n_shingles > 0")
     same = named.groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first"))
     firsts = same.select(F.col("first.doc_id").alias("id"), "first.n_shingles", "first.bands")
-    keys = firsts.select("id", F.explode("bands").alias("band"))
-    hubs = keys.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n")).filter("n > 1")
-    met = components(keys.join(hubs, "band").filter("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")))
-    members = (met.select(F.col("node").alias("id"), F.col("component").alias("grp"))
-               .join(docs.select(F.col("doc_id").cast("long").alias("id"), "text").dropDuplicates(["id"]), "id"))
+    members = sharing_a_band(firsts).join(
+        docs.select(F.col("doc_id").cast("long").alias("id"), "text").dropDuplicates(["id"]), "id")
     weight = F.coalesce(F.octet_length("text") / 6, F.lit(0)) + 500
     tiles = dealt_to_tiles(members, weight, TILE_WEIGHT).select("tile", "id", "text")
     linked = components(tiles.mapInArrow(_tile_links(width, threshold), "a long, b long")
@@ -239,12 +248,12 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     Every row counts as a document of its own, also one that repeats a ``doc_id``
     or has none. The smallest ``doc_id`` of a class stays.
     """
-    rows = numbered(docs)
-    classes = near_duplicate_classes(rows.select(F.col(ROW).alias("doc_id"), "text"))
-    members = (classes.select(F.col("doc_id").alias(ROW), "class_id")
-               .join(rows.select(ROW, F.col("doc_id").isNull().alias("nameless"), "doc_id"), ROW))
-    first = members.groupBy("class_id").agg(F.min(F.struct("nameless", "doc_id", ROW))[ROW].alias(ROW))
-    return rows.join(first.select(ROW), ROW, "left_semi").select(docs.columns)
+    rows, row = numbered(docs)
+    classes = near_duplicate_classes(rows.select(F.col(row).alias("doc_id"), "text"))
+    members = (classes.select(F.col("doc_id").alias(row), "class_id")
+               .join(rows.select(row, F.col("doc_id").isNull().alias("nameless"), "doc_id"), row))
+    first = members.groupBy("class_id").agg(F.min(F.struct("nameless", "doc_id", row))[row].alias(row))
+    return rows.join(first.select(row), row, "left_semi").select(all_columns(docs))
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

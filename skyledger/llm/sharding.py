@@ -14,6 +14,7 @@ import hashlib
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from skyledger.llm.stages import free_name
 from skyledger.sources import table_path
 
 #: A prime, over 100 slots a shard for up to 650 shards, which keeps shares within 1%.
@@ -43,11 +44,11 @@ def place_on_shards(docs: DataFrame, shards: list[str], slots: int = SLOTS) -> D
     without id share one too. An existing column ``shard`` is replaced.
     """
     owners = slot_owners(shards, slots)
+    slot = free_name(docs, "slot")
     table = docs.sparkSession.createDataFrame(
-        [(slot, shards[owner]) for slot, owner in enumerate(owners.tolist())], "__slot int, shard string")
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(slots)).cast("int")
-    return (docs.drop("shard").withColumn("__slot", slot)
-            .join(F.broadcast(table), "__slot").drop("__slot"))
+        [(place, shards[owner]) for place, owner in enumerate(owners.tolist())], f"{slot} int, shard string")
+    return (docs.drop("shard").withColumn(slot, F.pmod(F.xxhash64("doc_id"), F.lit(slots)).cast("int"))
+            .join(F.broadcast(table), slot).drop(slot))
 
 
 def write_shards(placed: DataFrame, path: str, files_per_shard: int = 8) -> None:

@@ -4,13 +4,23 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from skyledger.operators.lookups import ensure_checkpoint_dir
 from skyledger.sources import state_root
 
-#: Column that holds the key of ``numbered`` rows.
-ROW = "_row"
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``df`` has it, in upper or lower case."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
+def all_columns(df: DataFrame) -> list[Column]:
+    """Every column of ``df``, also those with dots or quotes in their names."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in df.columns]
 
 
 def settled(df: DataFrame) -> DataFrame:
@@ -23,14 +33,15 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def numbered(df: DataFrame) -> DataFrame:
-    """``df`` with a key of its own for each row, ``ROW``.
+def numbered(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` with a key of its own for each row, and the name of the column that holds it.
 
     It is written to the cluster's shared folder, so that a row keeps its key whenever it is read.
     """
+    key = free_name(df, "row_key")
     path = f"{state_root(df.sparkSession)}/rows-{uuid.uuid4().hex}"
-    df.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path), key
 
 
 def components(links: DataFrame) -> DataFrame:
