@@ -45,10 +45,11 @@ BASE_RULES = [
     Rule("hex", "[0-9a-f]+", 0, 16),
 ]
 #: Formats that their issuers publish: private key files, code host tokens and signed web tokens.
+#: A web token begins where no letter of one stands before it, so that long runs are read once.
 MORE_RULES = [
     Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     Rule("host_token", "gh[opsu]_[A-Za-z0-9]{36}"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
+    Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
 ]
 RULES = [*BASE_RULES, *MORE_RULES]
 

@@ -2,7 +2,8 @@
 
 Two words are similar if they share subsequences of four letters; each letter
 skipped inside a subsequence lowers its weight, so "idxiot" and "i.d.i.o.t"
-stay close to "idiot". The kernel is approximated by its values at landmark
+stay close to "idiot". Words of under four letters have no subsequence and never
+make a text toxic. The kernel is approximated by its values at landmark
 words (Nystroem). The machine is linear in those values, so after training all
 landmarks fold into one weight per subsequence, and scoring a word means adding
 the weights of its own subsequences. A document is as toxic as its worst word.
@@ -24,6 +25,8 @@ from skyledger.sources import table_path
 #: Labelled documents of each class that the machine learns from.
 LEARNED_PER_LABEL = 2_000
 LANDMARKS = 192
+#: Clean words that the machine learns from: drawn at first, and added in each round as the worst by its scores.
+CLEAN_WORDS, WORST_CLEAN_WORDS = 8_000, 3_000
 #: Weight of a subsequence for each letter it skips.
 DECAY = 0.5
 #: Offsets of a subsequence's last letter: at most two letters are skipped.
@@ -196,8 +199,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = LEARNED_
     so the machine first has to find the words that made them toxic: it starts
     from words that only toxic documents use, or whose stems they use far more
     often, then chooses each toxic document's worst word by its own scores, adds
-    the worst words of clean documents and learns again. With only one class,
-    all documents score its share.
+    the worst words of clean documents and learns again. Of the clean words in
+    the sample it takes up to ``CLEAN_WORDS`` and ``WORST_CLEAN_WORDS`` a round. A label
+    given twice counts twice. With only one class, all documents score its share.
     """
     labels = labels.filter("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("long"))
     sample = (docs.filter("text is not null").select("doc_id", "text")
@@ -223,7 +227,7 @@ def fit_toxicity(texts: pa.ChunkedArray, toxic: np.ndarray, share: float) -> Tox
     telling = (uses_in_toxic >= max(5, 0.02 * toxic.sum())) & ~clean & (evidence > 12.0)
     scores, floor = evidence, 6.0
     weights, bias = nothing.weights, 0.0
-    fixed = np.random.default_rng(11).permutation(np.flatnonzero(clean))[:8_000]
+    fixed = np.random.default_rng(11).permutation(np.flatnonzero(clean))[:CLEAN_WORDS]
     for _ in range(3):
         worst = np.full(len(toxic), -np.inf)
         np.maximum.at(worst, document, np.where(clean[word_of] & (label == 1), -np.inf, scores[word_of]))
@@ -232,7 +236,7 @@ def fit_toxicity(texts: pa.ChunkedArray, toxic: np.ndarray, share: float) -> Tox
         if not len(culprits):
             break
         hard = np.flatnonzero(clean)
-        hard = hard[np.argsort(-scores[hard], kind="stable")[:3_000]]
+        hard = hard[np.argsort(-scores[hard], kind="stable")[:WORST_CLEAN_WORDS]]
         picked = np.concatenate([culprits, np.union1d(fixed, hard)])
         fixed = np.union1d(fixed, hard)
         uses = np.ones(len(picked))
