@@ -47,14 +47,17 @@ def booking_pace(sales: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
 
 
 def demand_forecast(pace: DataFrame, as_of: date, horizon: int = 6) -> DataFrame:
-    """Final passengers of each leg in the ``horizon`` months after ``as_of``'s month, at most 11.
+    """Final passengers of each leg in the ``horizon`` months after ``as_of``'s month.
 
     What is sold already is certain; what is still to come is what came from
     this point on a year earlier, scaled by how the whole network's sales for
-    these months compare with a year earlier.
+    these months compare with a year earlier. ``horizon`` is at most 11: of
+    later months, the one a year earlier isn't over yet.
     """
+    if not 0 < horizon <= 11:
+        raise ValueError("The forecast reaches 1 to 11 months ahead")
     ahead = (F.col("dep_year") - as_of.year) * 12 + F.col("dep_month") - as_of.month
-    coming = pace.where(ahead.between(1, min(horizon, 11)))
+    coming = pace.where(ahead.between(1, horizon))
     growth = coming.agg(F.coalesce(F.try_divide(F.sum("pax"), F.sum("pax_year_earlier")), F.lit(1.0))).scalar()
     to_come = F.greatest(F.col("final_pax_year_earlier") - F.col("pax_year_earlier"), F.lit(0))
     return coming.select("dep_year", "dep_month", "market_leg", F.col("pax").alias("sold_pax"),

@@ -28,6 +28,11 @@ def row_faults(types=SALES_DOCUMENT_TYPES) -> Column:
     return F.array_compact(F.array(*[F.when(holds, F.lit(name)) for name, holds in faults.items()]))
 
 
+def judged(segments: DataFrame) -> DataFrame:
+    """Each different row once, with its number of copies ``_n`` and its own faults as ``reasons``."""
+    return segments.groupBy(*segments.columns).agg(F.count(F.lit(1)).alias("_n")).withColumn("reasons", row_faults())
+
+
 def screen(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted rows, and rejected rows with all their ``reasons``; together they are the input.
 
@@ -35,7 +40,7 @@ def screen(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
     own faults and all others are repeats as well. Copies are written out in
     blocks, so a row repeated without end is spread over many tasks.
     """
-    rows = segments.groupBy(*segments.columns).agg(F.count(F.lit(1)).alias("_n")).withColumn("reasons", row_faults())
+    rows = judged(segments)
     accepted = rows.where(F.size("reasons") == 0).select(*segments.columns)
     first = rows.where(F.size("reasons") > 0).select(*segments.columns, "reasons")
     blocks = (rows.where("_n > 1").withColumn("reasons", F.concat(F.array(F.lit("repeat")), "reasons"))
@@ -44,3 +49,45 @@ def screen(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
     repeats = (blocks.repartition("ticket_no", "_block").withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size)))
                .select(*segments.columns, "reasons"))
     return accepted, first.unionByName(repeats)
+
+
+OLD = ["document_type", "routing", "segment_origin", "segment_dest"]
+
+
+def corrected(segments: DataFrame) -> DataFrame:
+    """Accepted rows and those whose faults have one certain remedy, each once: all columns and ``old_`` ones.
+
+    In this order: a document type is trimmed and upper-cased; an unreadable
+    routing becomes the only readable one of its ticket, or else the only
+    airport pair of the ticket; a missing airport becomes the only one that stands
+    next to the other in the routing. Rows that still have a fault are left out.
+    The ``old_`` columns hold what was stored in corrected rows and are all null in
+    accepted ones, for which ``corrected`` is false. Of corrected rows that became
+    equal, the one with the smallest old values stays, and none that equals an accepted row.
+    """
+    rows = judged(segments).drop("_n")
+    accepted = rows.where(F.size("reasons") == 0)
+    faulty = rows.where((F.size("reasons") > 0) & F.col("ticket_no").isNotNull())
+    readable = F.when(F.col("routing").rlike(ROUTING), F.col("routing"))
+    one = lambda column: F.when((F.count(column) == F.count(F.lit(1))) & (F.min(column) == F.max(column)), F.min(column))
+    tickets = rows.where(F.col("ticket_no").isNotNull()).groupBy("ticket_no").agg(
+        F.min(readable).alias("_least"), F.max(readable).alias("_greatest"),
+        F.concat_ws("-", one(F.col("segment_origin")), one(F.col("segment_dest"))).alias("_pair"))
+    known = F.when(F.col("_least") == F.col("_greatest"), F.col("_least")).when(
+        F.col("_least").isNull() & F.col("_pair").contains("-"), F.col("_pair"))
+    has = lambda fault: F.array_contains("reasons", fault)
+    codes = F.split("routing", "-")
+    legs = F.arrays_zip(F.slice(codes, F.lit(1), F.size(codes) - 1).alias("src"), F.slice(codes, F.lit(2), F.size(codes) - 1).alias("dst"))
+    only = lambda found: F.when(F.size(F.array_distinct(found)) == 1, found[0])
+    before = only(F.transform(F.filter(legs, lambda leg: leg["dst"] == F.col("segment_dest")), lambda leg: leg["src"]))
+    after = only(F.transform(F.filter(legs, lambda leg: leg["src"] == F.col("segment_origin")), lambda leg: leg["dst"]))
+    mended = (
+        faulty.join(tickets, "ticket_no").withColumns({f"old_{name}": F.col(name) for name in OLD})
+        .withColumns({"document_type": F.when(has("document"), F.upper(F.trim("document_type"))).otherwise(F.col("document_type")),
+                      "routing": F.when(has("routing"), F.coalesce(known, "routing")).otherwise(F.col("routing"))})
+        .withColumns({"segment_origin": F.coalesce("segment_origin", before), "segment_dest": F.coalesce("segment_dest", after)})
+        .where(F.size(row_faults()) == 0))
+    olds = F.struct(*[f"old_{name}" for name in OLD]).alias("old")
+    both = mended.select(*segments.columns, olds).unionByName(accepted.select(*segments.columns), allowMissingColumns=True)
+    merged = both.groupBy(*segments.columns).agg(F.min("old").alias("old"), F.bool_and(F.col("old").isNotNull()).alias("corrected"))
+    return merged.select(*segments.columns, "corrected", *[F.when(F.col("corrected"), F.col(f"old.old_{name}")).alias(f"old_{name}") for name in OLD])

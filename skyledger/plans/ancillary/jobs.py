@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from skyledger.functions import divide_money, ratio, sum_money, sum_money_null_as_zero, to_money
 from skyledger.operators import ancillary as anc
 from skyledger.operators.bundles import bought_together
-from skyledger.operators.propensity import learn_outcome, passenger_legs_with_details, probability
+from skyledger.operators.propensity import calibration, learn_outcome, passenger_legs_with_details, probability
 from skyledger.operators.rates import latest_known
 from skyledger.operators.restatement import monthly_restatement
 from skyledger.operators.seasonal import monthly_fee_revenue_usd, seasonal_forecast
@@ -42,7 +42,8 @@ __all__ = [
     "fees_without_passenger", "fees_missing_rate", "unmapped_channels", "fee_waiver_rate",
     "approx_fee_quantiles", "approx_passengers_by_leg", "passenger_trips", "fx_rate_gaps",
     "fee_revenue_by_route", "fee_revenue_forecast", "no_show_rate_by_leg", "fee_revenue_year_on_year",
-    "fee_bundles", "fee_fact_reconciliation", "fee_revenue_restatement", "fee_revenue_at_latest_rate", "no_show_prediction", "fee_purchase_propensity",
+    "fee_bundles", "fee_fact_reconciliation", "fee_revenue_restatement", "fee_revenue_at_latest_rate", "no_show_prediction", "no_show_calibration",
+    "fee_purchase_propensity",
 ]
 
 FACT_TABLE = "ancillary_revenue_fact"
@@ -543,6 +544,18 @@ def no_show_prediction(spark: SparkSession, data_dir: str, as_of: date = DEFAULT
                          (F.col("not_flown_probability") >= threshold).alias("expected_no_show"))
 
 
+def no_show_calibration(spark: SparkSession, data_dir: str, learned_to: date = date(2023, 6, 30),
+                        as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Predicted against actual no-shows per departure month after ``learned_to`` and tenth of the scores.
+
+    The model knows only departures through ``learned_to``. Once its sums drift from what happened, learn it again.
+    """
+    legs = passenger_legs_with_details(_read(spark, data_dir, "pnr_legs"), _read(spark, data_dir, "passenger_leg_details"))
+    model = learn_outcome(legs.where(F.col("departure_date") <= F.lit(learned_to)), ~F.col("flown"))
+    later = legs.where((F.col("departure_date") > F.lit(learned_to)) & (F.col("departure_date") <= F.lit(as_of)))
+    return calibration(probability(model, later, "not_flown_probability"), "not_flown_probability", ~F.col("flown"))
+
+
 def fee_purchase_propensity(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
                             fee_code: str = "SEAT") -> DataFrame:
     """Probability that each booked passenger-leg buys ``fee_code``, learned from departures up to ``as_of``."""

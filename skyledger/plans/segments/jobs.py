@@ -32,9 +32,11 @@ from skyledger.functions import (
     trip_type as trip_type_expr,
 )
 from skyledger.operators import segments as seg
+from skyledger.operators.alerts import unusual_days
 from skyledger.operators.graph import shortest_hops
+from skyledger.operators.network import network_value
 from skyledger.operators.pace import booking_pace as pace_of, demand_forecast
-from skyledger.operators.screening import screen
+from skyledger.operators.screening import corrected, screen
 from skyledger.operators.totals import numbered_tickets, ticket_levels
 from skyledger.rules import ADVANCE_PURCHASE_BANDS, DEFAULT_AS_OF, HUB_AIRPORT, SALES_SINCE
 from skyledger.sources import output_root, publish_table, read_table
@@ -47,7 +49,7 @@ __all__ = [
     "agent_revenue_share", "top_routings_by_revenue", "weekly_sales_trend",
     "advance_purchase_profile", "refunds_by_channel", "codeshare_revenue_split", "hub_reach",
     "revenue_by_market_leg_month", "booking_pace", "passenger_demand_forecast", "segment_quarantine",
-    "ticket_totals",
+    "ticket_totals", "segment_correction", "route_network_value", "sales_channel_alerts",
 ]
 
 
@@ -373,3 +375,23 @@ def segment_quarantine(spark: SparkSession, data_dir: str, output_dir: str | Non
         F.explode("reasons").alias("reason"), "gross_revenue",
     ).groupBy("issue_year", "issue_month", "reason").agg(
         F.count(F.lit(1)).alias("rows"), sum_money_null_as_zero(F.col("gross_revenue")).alias("revenue"))
+
+
+def segment_correction(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                       table: str = "reportable_segments") -> DataFrame:
+    """Rejected segments whose fault has one certain remedy: corrected, with the old values.
+
+    Publishes accepted and corrected rows together, each once, as ``table`` for reports to read.
+    """
+    rows = publish_table(corrected(_segments(spark, data_dir)), table, f"{output_root(spark, output_dir)}/{table}")
+    return rows.where("corrected").drop("corrected")
+
+
+def route_network_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of each market leg per issue year, and what its tickets bring on other market legs."""
+    return network_value(_eligible(spark, data_dir))
+
+
+def sales_channel_alerts(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Days on which a channel sold less than half or more than twice its usual revenue of that weekday."""
+    return unusual_days(_eligible(spark, data_dir).where(F.col("issue_date") <= F.lit(as_of)), as_of)
