@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from skyledger.llm.stages import all_columns, components, numbered, settled
+from skyledger.llm.stages import all_columns, components, numbered, settled, split_by_chance
 from skyledger.llm.tiles import Forest, by_tile, dealt_to_tiles
 from skyledger.llm.words import chunks, find_words, mix, shingles, text_bytes
 from skyledger.sources import table_path
@@ -230,8 +230,9 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, threshold: float = 0
     named = sketches.filter("doc_id is not null and n_shingles > 0")
     same = named.groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first"))
     firsts = same.select(F.col("first.doc_id").alias("id"), "first.n_shingles", "first.bands")
-    members = sharing_a_band(firsts).join(
-        docs.select(F.col("doc_id").cast("long").alias("id"), "text").dropDuplicates(["id"]), "id")
+    groups = settled(sharing_a_band(firsts))
+    texts, _ = split_by_chance(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), "id", groups)
+    members = groups.join(texts.dropDuplicates(["id"]), "id")
     weight = F.coalesce(F.octet_length("text") / 6, F.lit(0)) + 500
     tiles = dealt_to_tiles(members, weight, TILE_WEIGHT).select("tile", "id", "text")
     linked = components(tiles.mapInArrow(_tile_links(width, threshold), "a long, b long")
@@ -252,8 +253,10 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     classes = near_duplicate_classes(rows.select(F.col(row).alias("doc_id"), "text"))
     members = (classes.select(F.col("doc_id").alias(row), "class_id")
                .join(rows.select(row, F.col("doc_id").isNull().alias("nameless"), "doc_id"), row))
-    first = members.groupBy("class_id").agg(F.min(F.struct("nameless", "doc_id", row))[row].alias(row))
-    return rows.join(first.select(row), row, "left_semi").select(all_columns(docs))
+    first = members.groupBy("class_id").agg(F.min(F.struct("nameless", "doc_id", row))[row].alias("first"), F.count("*").alias("n"))
+    copies = settled(members.join(first.where("n > 1"), "class_id").where(F.col(row) != F.col("first")).select(row))
+    perhaps, surely_kept = split_by_chance(rows, row, copies)
+    return surely_kept.unionByName(perhaps.join(copies, row, "left_anti")).select(all_columns(docs))
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
