@@ -110,6 +110,13 @@ def _process(seed, rows, counts, low, width, until, size, best) -> Iterator[tupl
         seed, rows, counts, until, time = seed[on], rows[on], counts[on], until[on], times[on, -1]
 
 
+def few_texts(texts: pa.Array) -> Iterator[pa.Array]:
+    """The column in slices whose signatures are made at once; a text's processes take some 100 kB."""
+    for part in chunks(texts, 1 << 20):
+        for start in range(0, len(part), 512):
+            yield part.slice(start, 512)
+
+
 def _sketches(width: int, bands: int, rows_per_band: int):
     """Task function: each document's multiset digest, number of shingles and band keys."""
     schema = pa.schema([("doc_id", pa.int64()), ("digest", pa.binary()), ("n_shingles", pa.int64()),
@@ -118,7 +125,7 @@ def _sketches(width: int, bands: int, rows_per_band: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for texts in chunks(batch.column("text")):
+            for texts in few_texts(batch.column("text")):
                 n = len(texts)
                 hashes, rows, counts = weighted_shingles(texts, width)
                 digest = np.zeros((n, 2), np.uint64)
