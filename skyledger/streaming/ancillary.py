@@ -4,16 +4,17 @@ Fee lines and booking legs land as files in load order; a fee line may
 arrive a year after its booking date and a passenger-leg after its fees.
 One streaming query reads both inputs, so a single checkpoint orders them.
 
-State is bucketed by a hash of the passenger-leg key (locator, booking,
-passenger, leg id), the key the fact joins on, so every fact row depends
-only on state in its own bucket:
+State is what late rows need to merge exactly:
 
 - fee partials: per 27-column fee group, the set of distinct counts seen
-  and the null-as-zero amount sums, so a late line merges exactly;
-- passenger legs: the distinct 12-column itinerary rows.
-
-Each micro-batch adds its rows to both stores and rebuilds the fact for the
-buckets it touched, with the lookups read whole.
+  and the null-as-zero amount sums;
+- passenger legs: the distinct 12-column itinerary rows, bucketed by a hash of
+  the passenger-leg key (locator, booking, passenger, leg id), which the fact joins on.
+
+Fee partials and the fact are partitioned by fee booking month and, within it,
+by the same hash. New fee lines are mostly of the latest months and late ones
+are few, so a micro-batch rebuilds only a small part of the fact: the partitions
+of its fee lines, and those whose stored fees belong to its passenger-legs.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from skyledger.streaming.partitions import (
     job_locations,
     open_stream,
     overwrite_partitions,
+    partition_values,
     read_partitions,
     read_table_or_none,
     run_available,
@@ -37,8 +39,10 @@ from skyledger.streaming.partitions import (
     stream_source,
 )
 
-BUCKET = "bucket"
+BUCKET, PART = "bucket", "part"
 DEFAULT_BUCKETS = 64
+#: Partitions of each fee booking month of the fact.
+MONTH_BUCKETS = 4
 
 
 def leg_bucket(buckets: int) -> Column:
@@ -47,6 +51,12 @@ def leg_bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
+def fee_part(buckets: int) -> Column:
+    """Partition of a fee: its booking month and, within it, the bucket of its passenger-leg."""
+    months = F.year("fee_book_date") * 12 + F.month("fee_book_date")
+    return (months * buckets + leg_bucket(buckets)).cast("int")
+
+
 def fee_partials(fees: DataFrame, as_of: date, buckets: int) -> DataFrame:
     """Per fee group: distinct counts seen so far and amount sums (null as 0)."""
     lines = anc.fees_in_window(fees, as_of)
@@ -55,12 +65,12 @@ def fee_partials(fees: DataFrame, as_of: date, buckets: int) -> DataFrame:
         F.collect_set("fee_count_journey").alias("journey_counts"),
         *[F.sum(F.coalesce(F.col(c), F.lit(0))).cast("decimal(38,4)").alias(c) for c in anc.AMOUNTS],
     )
-    return grouped.withColumnRenamed("sales_channel", "rv_sales_channel").withColumn(BUCKET, leg_bucket(buckets))
+    return grouped.withColumnRenamed("sales_channel", "rv_sales_channel").withColumn(PART, fee_part(buckets))
 
 
 def combine_fee_partials(rows: DataFrame) -> DataFrame:
     """Fold partials of the same fee group: union the count sets, add the sums."""
-    return rows.groupBy(BUCKET, *anc.CONSOLIDATED_KEYS).agg(
+    return rows.groupBy(*anc.CONSOLIDATED_KEYS).agg(
         F.array_distinct(F.flatten(F.collect_list("leg_counts"))).alias("leg_counts"),
         F.array_distinct(F.flatten(F.collect_list("journey_counts"))).alias("journey_counts"),
         *[F.sum(c).cast("decimal(38,4)").alias(c) for c in anc.AMOUNTS],
@@ -95,7 +105,7 @@ def _source(spark, data_dir, name, source):
 def ancillary_fact_stream(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
                           fees_source: str | None = None, legs_source: str | None = None,
                           output_dir: str | None = None, state_dir: str | None = None,
-                          buckets: int = DEFAULT_BUCKETS, max_files_per_trigger: int | None = None,
+                          buckets: int = MONTH_BUCKETS, max_files_per_trigger: int | None = None,
                           table: str = "ancillary_fact_stream") -> DataFrame:
     """Consume new fee and booking-leg files and return the maintained fee fact, also kept as ``table``.
 
@@ -114,13 +124,15 @@ def ancillary_fact_stream(spark: SparkSession, data_dir: str, as_of: date = DEFA
         batch = batch.persist()
         fees = batch.where(F.col("kind") == "fee").select("fee.*")
         pnr = batch.where(F.col("kind") == "leg").select("leg.*")
-        touched = {
-            *store_batch(spark, fees_path, BUCKET, fee_partials(fees, as_of, buckets), batch_id),
-            *store_batch(spark, legs_path, BUCKET, leg_rows(pnr, as_of, buckets), batch_id),
-        }
-        partials = read_partitions(spark, fees_path, BUCKET, sorted(touched))
-        if touched and partials is not None:
-            legs = read_partitions(spark, legs_path, BUCKET, sorted(touched))
+        touched = {*store_batch(spark, fees_path, PART, fee_partials(fees, as_of, buckets), batch_id)}
+        store_batch(spark, legs_path, BUCKET, leg_rows(pnr, as_of, buckets), batch_id)
+        stored = read_table_or_none(spark, fees_path)
+        if stored is not None:
+            changed = pnr.select(*anc.PASSENGER_LEG_KEYS).distinct()
+            touched |= {*partition_values(stored.join(changed, anc.PASSENGER_LEG_KEYS, "left_semi"), PART)}
+        if touched:
+            partials = read_partitions(spark, fees_path, PART, sorted(touched))
+            legs = read_partitions(spark, legs_path, BUCKET, sorted({part % buckets for part in touched}))
             if legs is None:
                 legs = spark.createDataFrame([], SCHEMAS["pnr_legs"])
             fact = anc.ancillary_revenue_fact(
@@ -129,7 +141,7 @@ def ancillary_fact_stream(spark: SparkSession, data_dir: str, as_of: date = DEFA
                 read_table(spark, data_dir, "sales_channels"), read_table(spark, data_dir, "flight_types"),
                 anc.rates_to_currency(read_table(spark, data_dir, "fx_rates"), as_of),
             )
-            overwrite_partitions(fact.withColumn(BUCKET, leg_bucket(buckets)), fact_path, BUCKET)
+            overwrite_partitions(fact.withColumn(PART, fee_part(buckets)), fact_path, PART)
         batch.unpersist()
 
     fee_stream = open_stream(spark, fee_src, "ancillary_fees", fee_opts, max_files_per_trigger)

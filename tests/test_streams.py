@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -58,6 +59,25 @@ def test_fee_fact_stream_with_legs_arriving_after_fees(spark, tiny_dir, scratch_
     assert not _same(legs, ancillary.passenger_legs(spark, tiny_dir))
 
 
+def test_new_fees_rebuild_a_small_part_of_the_fact(spark, small_dir, scratch_dir):
+    inputs = {name: os.path.join(scratch_dir, name) for name in ("ancillary_fees", "pnr_legs")}
+    tables = {name: pq.read_table(os.path.join(small_dir, f"{name}.parquet")).sort_by("loaded_at") for name in inputs}
+    until = tables["ancillary_fees"].column("loaded_at")[int(0.99 * tables["ancillary_fees"].num_rows)]
+    kwargs = dict(fees_source=inputs["ancillary_fees"], legs_source=inputs["pnr_legs"], output_dir=scratch_dir, state_dir=scratch_dir)
+    as_of = until.as_py().date()
+    files = []
+    for part in range(2):
+        for name, path in inputs.items():
+            os.makedirs(path, exist_ok=True)
+            early = pc.less(tables[name].column("loaded_at"), until)
+            pq.write_table(tables[name].filter(pc.invert(early) if part else early), os.path.join(path, f"part-{part}.parquet"))
+        out = ancillary_fact_stream(spark, small_dir, as_of=as_of, table="fact_by_parts", **kwargs)
+        files.append(set(out.inputFiles()))
+    rebuilt = spark.read.parquet(*(files[1] - files[0])).count()
+    assert 0 < rebuilt < 0.1 * out.count()
+    assert not _same(out, ancillary.build_fact(spark, small_dir, as_of))
+
+
 def test_daily_fee_stream_counts_late_lines(spark, tiny_dir, scratch_dir):
     landing = os.path.join(scratch_dir, "fees")
     os.makedirs(landing)
