@@ -19,10 +19,10 @@ def _within(pairs, tight=0.05, loose=0.10, share=0.95):
 
 def test_approx_tickets_by_month(spark, small_dir):
     approx = segments.approx_tickets_by_month(spark, small_dir)
-    exact = segments.tickets_by_month_market(spark, small_dir)
+    exact = segments.tickets_by_month_market(spark, small_dir).withColumnRenamed("pax", "exact_pax")
     rows = approx.join(exact, ["issue_year", "issue_month", "market_type"]).collect()
     assert len(rows) == exact.count()
-    assert all(r.pax == r["pax"] for r in rows)
+    assert all(r.pax == r.exact_pax for r in rows)
     _within([(r.tickets_approx, r.tickets) for r in rows])
 
 

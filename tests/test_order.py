@@ -25,6 +25,9 @@ def test_voucher_report_newest_purchase_then_departure(spark, tiny_dir):
             nulls_seen = True
         else:
             assert not nulls_seen, "null purchase dates must come last"
+    for a, b in zip(rows, rows[1:]):
+        if a.purchase_date == b.purchase_date:
+            assert b.departure_date is None or (a.departure_date is not None and a.departure_date >= b.departure_date)
 
 
 def test_monthly_check_ascending(spark, small_dir):

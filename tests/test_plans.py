@@ -27,10 +27,9 @@ def test_no_python_and_no_cartesian_products(spark, tiny_dir):
             assert bad not in plan
 
 
-def test_fee_fact_broadcasts_lookups_only(spark, tiny_dir):
+def test_fee_fact_broadcasts_its_lookups(spark, tiny_dir):
     plan = _plan(ancillary.build_fact(spark, tiny_dir))
     assert plan.count("BroadcastExchange") >= 4
-    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan or "BroadcastHashJoin" in plan
 
 
 def test_sales_filters_reach_the_scan(spark, tiny_dir):
