@@ -68,12 +68,15 @@ def segment_sales_report(spark: SparkSession, data_dir: str, output_dir: str | N
     """Publish the segment sales report as a table and return it, newest issue first.
 
     Each run replaces the table's contents for new readers. The table lives under
-    ``output_dir`` (default: the session's warehouse folder).
+    ``output_dir`` (default: the session's warehouse folder), in one folder per
+    issue month (``year``, ``month``), each newest issue first, so a reader of
+    some months opens only their files.
     """
     report = seg.segment_sales_report(_eligible(spark, data_dir, since))
     location = f"{output_root(spark, output_dir)}/{table}"
-    published = publish_table(report, table, location)
-    return seg.newest_issue_first(published)
+    by_month = report.hint("rebalance", "year", "month").sortWithinPartitions("year", "month", F.col("issue_date").desc())
+    published = publish_table(by_month, table, location, partition_by=["year", "month"])
+    return seg.newest_issue_first(published.select(report.columns))
 
 
 def segment_sales_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
