@@ -1,10 +1,12 @@
 """Near-duplicate embeddings by int8 tile products with rigorous error bounds.
 
-Equal vectors are compared once. All vectors of one length are dealt into
-blocks, and every pair of blocks is a tile, so no pair is left out at any size.
-A tile multiplies vectors rounded to 8-bit steps; each vector's rounding error is
-known, so the product tells surely which pairs stay below the threshold. Only
-the others are computed in double precision.
+Equal vectors are compared once. Each vector is rounded to one signed byte per
+component and a step, and the length of what rounding took away is kept as its
+error. All vectors of one length are dealt into blocks, and every pair of blocks
+is a tile, so no pair is left out at any size. Tiles receive and multiply only
+the bytes. With both errors, a product proves that a pair lies above the
+threshold, or below it, or leaves it open. Only vectors with an open pair are
+sent to its tile once more, in full precision, to decide the open pairs.
 """
 
 from __future__ import annotations
@@ -14,14 +16,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from skyledger.llm.stages import components, settled
 from skyledger.llm.tiles import Forest, by_tile, dealt_to_tiles
 from skyledger.sources import table_path
 
-#: Vectors per tile block. A tile of 64 dimensions then takes about 20 MB.
-BLOCK = 16_384
+#: Rounded vectors of a block together, with 64 bytes for each one's other columns: 16,384 vectors of 64 components.
+BLOCK_BYTES = 2 << 20
+#: Products that a tile computes at once.
+PRODUCTS = 1 << 21
+#: Covers the rounding of steps and their products to single precision.
+SLACK = 1e-6
 
 
 def unit_vectors(column: pa.Array) -> np.ndarray:
@@ -31,45 +38,98 @@ def unit_vectors(column: pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _tile_links(threshold: float, rows_at_once: int = 1024):
-    """Task function: for each vector, the vectors it links to in this tile and one link into its tree."""
+def _rounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds to each vector its bytes (``codes``), ``step`` and ``error``: the vector is ``codes * step``, off by ``error``."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch.column("embedding"))
+        for length in pc.unique(lengths).to_pylist():
+            alike = batch.filter(pc.equal(lengths, length))
+            at_once = max(1, (1 << 20) // length)
+            for part in (alike.slice(start, at_once) for start in range(0, alike.num_rows, at_once)):
+                vectors = unit_vectors(part.column("embedding"))
+                step = np.abs(vectors).max(axis=1) / 127
+                codes = np.rint(vectors / step[:, None]).astype(np.int8)
+                error = np.linalg.norm(vectors - codes * step[:, None], axis=1)
+                packed = pa.Array.from_buffers(pa.binary(length), len(codes), [None, pa.py_buffer(codes.tobytes())])
+                yield pa.record_batch({**{name: part.column(name) for name in ("id", "copies", "embedding")},
+                                       "codes": packed.cast(pa.binary()), "step": step, "error": error})
+
+
+def _strips(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows and columns of each strip of a tile, with two tables of them: pairs surely linked, and open pairs."""
+    block, step, error = (tile.column(name).to_numpy() for name in ("block", "step", "error"))
+    codes = np.frombuffer(b"".join(tile.column("codes").to_pylist()), np.int8).reshape(len(block), -1)
+    own = tile.column("own")[0].as_py()
+    rows = np.flatnonzero(block == block[0])
+    columns = rows if own else np.flatnonzero(block != block[0])
+    if not len(columns):
+        return
+    # whole numbers up to 2^24 are exact in single precision, so these products of bytes are exact too
+    kind = np.float32 if codes.shape[1] * 127 ** 2 <= 1 << 24 else np.float64
+    left, right = codes[rows].astype(kind), codes[columns].astype(kind).T
+    # |xy - x'y'| <= |x - x'| |y| + |x'| |y - y'|, where |y| = 1 and |x'| <= 1 + |x - x'|
+    most_off = error[rows] + (1 + error[rows]) * error[columns].max() + SLACK
+    at_least, surely = (((threshold + off) / step[rows]).astype(kind)[:, None] for off in (-most_off, most_off))
+    strip = max(1, PRODUCTS // len(columns))
+    for start in range(0, len(rows), strip):
+        here, there = rows[start:start + strip], columns[start if own else 0:]
+        products = left[start:start + strip] @ right[:, start if own else 0:]
+        products *= step[there].astype(kind)
+        sure = products >= surely[start:start + strip]
+        unclear = products >= at_least[start:start + strip]
+        unclear &= ~sure
+        if own:
+            for pairs in (sure, unclear):
+                pairs[:, :len(here)] = np.triu(pairs[:, :len(here)], 1)
+        a, b = np.nonzero(unclear)
+        cosine = products[a, b] * step[here[a]]
+        off = error[here[a]] + (1 + error[here[a]]) * error[there[b]] + SLACK
+        sure[a, b] = cosine - off >= threshold
+        unclear[a, b] = (cosine + off >= threshold) & (cosine - off < threshold)
+        yield here, there, sure, unclear
+
+
+def _tile_links(threshold: float):
+    """Task function: for each vector, its links in this tile, one link into its tree, and whether pairs stay open.
+
+    With the column ``embedding``, it decides the open pairs and counts only these.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in by_tile(batches):
             tile = tile.combine_chunks()
-            own = tile.column("own")[0].as_py()
-            ids, copies, block = (tile.column(name).to_numpy() for name in ("id", "copies", "block"))
-            vectors = unit_vectors(tile.column("embedding").chunk(0))
-            step = np.abs(vectors).max(axis=1, keepdims=True) / 127
-            steps = np.rint(vectors / step)
-            error = np.linalg.norm(vectors - steps * step, axis=1)
-            rounded = (steps * step).astype(np.float32)
-            # |xy - x'y'| <= |x - x'| |y| + |x'| |y - y'|, and |x'| <= 1 + |x - x'|; 1e-5 covers float32
-            surely_below = threshold - error.max() - (1 + error.max()) * error.max() - 1e-5
-            links, forest = np.zeros(len(ids), np.int64), Forest(len(ids))
-            for start in range(0, len(ids), rows_at_once):
-                near = rounded[start:start + rows_at_once] @ rounded[start:].T
-                a, b = np.divmod(np.flatnonzero(near >= surely_below), near.shape[1])
-                near, a, b = near[a, b], a + start, b + start
-                kept = (a < b) & (own | (block[a] != block[b])) & (near + error[a] + (1 + error[a]) * error[b] + 1e-5 >= threshold)
-                a, b = a[kept], b[kept]
-                sure = np.zeros(len(a), bool)
-                for part in range(0, len(a), 100_000):
-                    at = slice(part, part + 100_000)
-                    sure[at] = np.einsum("ij,ij->i", vectors[a[at]], vectors[b[at]]) >= threshold
-                a, b = a[sure], b[sure]
-                links += np.bincount(a, copies[b], len(ids)).astype(np.int64) + np.bincount(b, copies[a], len(ids)).astype(np.int64)
-                rows, row = np.unique(a, return_inverse=True)
-                columns, column = np.unique(b, return_inverse=True)
-                found = np.zeros((len(rows), len(columns)), bool)
-                found[row, column] = True
-                forest.join(found, rows, columns)
-            linked = np.flatnonzero(links)
-            if len(linked):
-                yield pa.record_batch({"id": ids[linked], "links": links[linked], "root": ids[forest.roots()[linked]]})
+            ids, copies = (tile.column(name).to_numpy() for name in ("id", "copies"))
+            vectors = unit_vectors(tile.column("embedding").chunk(0)) if "embedding" in tile.column_names else None
+            links, undecided, forest = np.zeros(len(ids), np.int64), np.zeros(len(ids), bool), Forest(len(ids))
+            for rows, columns, linked, unclear in _strips(tile, threshold):
+                if vectors is None:
+                    undecided[rows] |= unclear.any(axis=1)
+                    undecided[columns] |= unclear.any(axis=0)
+                else:
+                    linked = unclear
+                some, others = linked.any(axis=1), linked.any(axis=0)
+                if not some.any():
+                    continue
+                rows, columns, linked = rows[some], columns[others], linked[np.ix_(some, others)]
+                if vectors is not None:
+                    linked &= vectors[rows] @ vectors[columns].T >= threshold
+                links[rows] += linked @ copies[columns]
+                links[columns] += copies[rows] @ linked
+                # first one link of each column, after which few links of the rows still join anything
+                first = linked.argmax(axis=0)[:, None] == np.arange(len(rows))
+                forest.join(first & linked.T, columns, rows)
+                forest.join(linked, rows, columns)
+            told = np.flatnonzero((links > 0) | undecided)
+            if len(told):
+                yield pa.record_batch({
+                    "id": ids[told], "links": links[told], "root": ids[forest.roots()[told]], "undecided": undecided[told],
+                    **{name: tile.column(name).chunk(0).take(pa.array(told)) for name in ("tile", "block", "own")}})
 
     return run
 
 
+_FOUND = "id long, links long, root long, undecided boolean, tile long, block long, own boolean"
+
+
 def linked_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     """Links and group of each vector: ``vec_id``, ``n_links``, ``component_id``, ``kept``.
 
@@ -83,9 +143,15 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     size = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
     usable = F.coalesce(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < math.inf))
                         & F.exists("embedding", lambda x: x != 0), F.lit(False)) & F.col("vec_id").isNotNull()
-    distinct = settled(size.filter(usable).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-    tiles = dealt_to_tiles(distinct.withColumn("grp", F.size("embedding")), F.lit(1), BLOCK)
-    found = settled(tiles.mapInArrow(_tile_links(threshold), "id long, links long, root long"))
+    distinct = settled(
+        size.filter(usable).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+        .mapInArrow(_rounded, "id long, copies long, embedding array<double>, codes binary, step double, error double"))
+    coded = distinct.drop("embedding").withColumn("grp", F.length("codes"))
+    tiles = dealt_to_tiles(coded, F.length("codes") + 64, BLOCK_BYTES)
+    proved = settled(tiles.mapInArrow(_tile_links(threshold), _FOUND))
+    again = (proved.filter("undecided").select("tile", "block", "own", "id").join(distinct, "id")
+             .repartition("tile").sortWithinPartitions("tile", "id"))
+    found = proved.unionByName(settled(again.mapInArrow(_tile_links(threshold), _FOUND)))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "id")
     described = (distinct.join(links, "id", "left").join(groups, "id", "left")

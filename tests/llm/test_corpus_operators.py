@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -82,9 +83,9 @@ def test_texts_right_at_the_threshold_are_linked():
         assert [x.tolist() for x in links] == [[1], [0]], f"{4 * k} of {5 * k} shingles shared"
 
 
-@pytest.mark.parametrize("block", [16_384, 40])
+@pytest.mark.parametrize("block", [2 << 20, 3_200])
 def test_vector_links_equal_all_pairs(spark, monkeypatch, block):
-    monkeypatch.setattr(embedding_links, "BLOCK", block)
+    monkeypatch.setattr(embedding_links, "BLOCK_BYTES", block)
     rng = np.random.default_rng(6)
     centres = rng.standard_normal((40, 16))
     rows = [centres[i % 40] + rng.standard_normal(16) * (0.02 + 0.25 * (i % 7 == 0)) for i in range(300)] + [centres[0]] * 5
@@ -102,7 +103,7 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch, block):
 
 
 def test_every_pair_of_vectors_is_compared_over_many_blocks(spark, monkeypatch):
-    monkeypatch.setattr(embedding_links, "BLOCK", 40)
+    monkeypatch.setattr(embedding_links, "BLOCK_BYTES", 3_200)
     rng = np.random.default_rng(65)
     unit = lambda rows: rows / np.linalg.norm(rows, axis=1, keepdims=True)
     first, aside = unit(rng.standard_normal((200, 16))), rng.standard_normal((200, 16))
@@ -112,6 +113,25 @@ def test_every_pair_of_vectors_is_compared_over_many_blocks(spark, monkeypatch):
     assert [i for i in range(200) if not got[i].n_links or got[i].component_id != got[i + 200].component_id] == []
 
 
+@pytest.mark.parametrize("length, rows, spread", [(1024, 3_800, 1.0), (64, 32_000, 0.0015)])
+def test_a_full_tile_needs_little_memory(length, rows, spread):
+    """Vectors of many components, and near copies of one vector that all link with each other."""
+    rng = np.random.default_rng(9)
+    vectors = np.ones(length) / length ** 0.5 * (spread < 1) + spread * rng.standard_normal((rows, length))
+    batch = pa.record_batch({"id": np.arange(rows), "copies": np.ones(rows, np.int64), "embedding": pa.array(list(vectors))})
+    rounded = pa.Table.from_batches(embedding_links._rounded(iter([batch]))).drop_columns("embedding")
+    tile = rounded.append_column("tile", pa.array(np.zeros(rows, np.int64))).append_column(
+        "block", pa.array(np.arange(rows) % 2)).append_column("own", pa.array(np.zeros(rows, bool)))
+    del vectors, batch
+    tracemalloc.start()
+    found = list(embedding_links._tile_links(0.95)(iter(tile.combine_chunks().to_batches())))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300 << 20
+    if spread < 1:
+        assert found[0].column("links").to_pylist() == [rows // 2] * rows and not any(found[0].column("undecided").to_pylist())
+
+
 def test_overlapping_sources_share_by_the_cheapest_flow():
     flow = cheapest_flow({("a",): 10, ("a", "b"): 10}, {"a": 12, "b": 10}, 2)
     assert flow == {("a",): {"a": 12}, ("a", "b"): {"a": 0, "b": 10}} or sum(flow["a",].values()) + flow["a", "b"]["a"] == 12
