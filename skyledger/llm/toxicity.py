@@ -191,7 +191,8 @@ def fit_machine(words: Letters, labels: np.ndarray, uses: np.ndarray) -> tuple[n
     return _spread(chosen, whiten @ solution[:-1]), float(solution[-1])
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = LEARNED_PER_LABEL) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = LEARNED_PER_LABEL, clean_words: int = CLEAN_WORDS,
+                   worst_clean_words: int = WORST_CLEAN_WORDS) -> ToxicityModel:
     """A model from ``docs`` (``doc_id``, ``text``) and their ``labels`` (``doc_id``, ``toxic``: 1, 0 or null).
 
     About ``per_label`` documents of each label are sampled, so few that their
@@ -200,18 +201,19 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = LEARNED_
     from words that only toxic documents use, or whose stems they use far more
     often, then chooses each toxic document's worst word by its own scores, adds
     the worst words of clean documents and learns again. Of the clean words in
-    the sample it takes up to ``CLEAN_WORDS`` and ``WORST_CLEAN_WORDS`` a round. A label
-    given twice counts twice. With only one class, all documents score its share.
+    the sample it learns from up to ``clean_words`` drawn at random and the ``worst_clean_words``
+    worst of each round. A label given twice counts twice. With only one class, all documents score its share.
     """
     labels = labels.filter("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("long"))
     sample = (docs.filter("text is not null").select("doc_id", "text")
               .join(F.broadcast(label_sample(labels, "toxic", per_label)), "doc_id")
               .select("doc_id", "text", "toxic").toArrow().sort_by("doc_id"))
     share = labels.agg(F.avg("toxic")).first()[0]
-    return fit_toxicity(sample.column("text"), sample.column("toxic").to_numpy(), share)
+    return fit_toxicity(sample.column("text"), sample.column("toxic").to_numpy(), share, clean_words, worst_clean_words)
 
 
-def fit_toxicity(texts: pa.ChunkedArray, toxic: np.ndarray, share: float) -> ToxicityModel:
+def fit_toxicity(texts: pa.ChunkedArray, toxic: np.ndarray, share: float, clean_words: int = CLEAN_WORDS,
+                 worst_clean_words: int = WORST_CLEAN_WORDS) -> ToxicityModel:
     """The model of ``learn_toxicity`` from a sample; ``share`` of all labelled documents are toxic."""
     nothing = ToxicityModel(np.zeros(CODES, np.float32), 0.0, 0.0, 20.0 if toxic.sum() else -20.0)
     if not 0 < toxic.sum() < len(toxic):
@@ -227,7 +229,7 @@ def fit_toxicity(texts: pa.ChunkedArray, toxic: np.ndarray, share: float) -> Tox
     telling = (uses_in_toxic >= max(5, 0.02 * toxic.sum())) & ~clean & (evidence > 12.0)
     scores, floor = evidence, 6.0
     weights, bias = nothing.weights, 0.0
-    fixed = np.random.default_rng(11).permutation(np.flatnonzero(clean))[:CLEAN_WORDS]
+    fixed = np.random.default_rng(11).permutation(np.flatnonzero(clean))[:clean_words]
     for _ in range(3):
         worst = np.full(len(toxic), -np.inf)
         np.maximum.at(worst, document, np.where(clean[word_of] & (label == 1), -np.inf, scores[word_of]))
@@ -236,7 +238,7 @@ def fit_toxicity(texts: pa.ChunkedArray, toxic: np.ndarray, share: float) -> Tox
         if not len(culprits):
             break
         hard = np.flatnonzero(clean)
-        hard = hard[np.argsort(-scores[hard], kind="stable")[:WORST_CLEAN_WORDS]]
+        hard = hard[np.argsort(-scores[hard], kind="stable")[:worst_clean_words]]
         picked = np.concatenate([culprits, np.union1d(fixed, hard)])
         fixed = np.union1d(fixed, hard)
         uses = np.ones(len(picked))
