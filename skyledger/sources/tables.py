@@ -78,6 +78,9 @@ def publish_table(df: DataFrame, name: str, location: str, partition_by: list[st
     of earlier runs are never deleted here: remove those that no reader needs
     any more with the storage's own retention rules.
 
+    With ``partition_by`` that holds only for files: Spark looks up partitions by
+    the table's name when a query runs, so earlier results follow the new run.
+
     ``bucket_by`` (a number of buckets and their columns) stores rows such that
     tables bucketed alike join on these columns without a shuffle.
     """

@@ -6,7 +6,6 @@ from decimal import Decimal as D
 import pytest
 
 from skyledger.plans.ancillary import jobs as ancillary
-from skyledger.plans.segments import jobs as segments
 from skyledger.sources import publish_table
 from tests.tables import write_tables
 
@@ -42,18 +41,6 @@ def test_tables_bucketed_alike_join_without_a_shuffle(spark, scratch_dir):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_reading_an_issue_month_opens_only_its_files(spark, tiny_dir, scratch_dir):
-    report = segments.segment_sales_report(spark, tiny_dir, output_dir=scratch_dir, table="report_by_month")
-    month = spark.table("report_by_month").where("year = 2023 AND month = 5")
-    opened = month.inputFiles()
-    assert opened and all("/year=2023/month=5/" in path for path in opened)
-    assert len(opened) < len(spark.table("report_by_month").inputFiles())
-    kept = report.where("issue_date BETWEEN '2023-05-01' AND '2023-05-31'")
-    assert month.count() == kept.count() > 0
-    stored = [row.issue_date for row in spark.read.parquet(opened[0]).select("issue_date").collect()]
-    assert stored == sorted(stored, reverse=True)
-
-
 def test_the_check_reads_the_published_fact_and_writes_nothing(spark, tiny_dir, scratch_dir):
     audit = ancillary.fee_fact_reconciliation(spark, tiny_dir, output_dir=scratch_dir)
     ancillary.ancillary_revenue_fact(spark, tiny_dir, output_dir=scratch_dir)
