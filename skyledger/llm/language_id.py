@@ -17,14 +17,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from skyledger.llm.samples import label_sample, may_learn_from
+from skyledger.llm.samples import may_learn_from
 from skyledger.llm.words import FOLDED, chunks, text_bytes
 from skyledger.sources import table_path
 
 #: Hash buckets of letter trigrams; bucket 0 holds what is not one.
 BUCKETS = 1 << 15
-#: Documents of each language that the classifiers learn from.
-LEARNED_PER_LANGUAGE = 5_000
 #: A text's mean surprise is taken over so many trigrams more than it has, since few say little.
 UNSURPRISING = 30
 UNDETERMINED = "und"
@@ -90,14 +88,13 @@ def _trigram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"lang": pa.array([lang] * len(used), pa.string()), "bucket": used, "n": total[used]})
 
 
-def learn_languages(docs: DataFrame, per_language: int = LEARNED_PER_LANGUAGE) -> LanguageModel:
-    """Classifiers from documents with ``doc_id``, ``text`` and a non-null ``lang``.
+def learn_languages(docs: DataFrame) -> LanguageModel:
+    """Classifiers from all documents with a non-null ``text`` and ``lang``.
 
     A bit's classifier weighs each trigram by how much more often the languages
     whose bit is set use it. Languages count alike, whatever their number of documents.
     """
-    learned = docs.filter("text is not null and lang is not null").select("doc_id", "text", F.col("lang").cast("string"))
-    table = (label_sample(learned, "lang", per_language).select("lang", "text")
+    table = (docs.filter("text is not null and lang is not null").select(F.col("lang").cast("string"), "text")
              .mapInArrow(_trigram_counts, "lang string, bucket long, n long")
              .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow())
     names = table.column("lang").to_pylist()
@@ -170,16 +167,17 @@ def with_known_language(docs: DataFrame) -> DataFrame:
     """Documents whose text is in a language that can be told; others have no letter or fit none.
 
     The languages are learned from three quarters of the documents that have a
-    ``lang``. A text fits none if it is clearly more surprising than the other
-    quarter's. If no language can be learned, all texts with a letter stay.
+    ``lang``. A text fits none if it is clearly more surprising than those of the
+    other quarter, whose surprise is counted in steps of a thousandth. If no
+    language can be learned, all texts with a letter stay.
     """
     learns = F.pmod(F.xxhash64("text"), F.lit(4)) != 2
     model = learn_languages(docs.filter(learns))
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = language(F.col("text"), docs.sparkSession, model)
-    usual = (label_sample(docs.filter(~learns), "lang", LEARNED_PER_LANGUAGE)
-             .select(found["surprise"].alias("surprise")).agg(F.percentile("surprise", F.lit(0.999))).first()[0])
+    usual = (docs.filter(~learns & F.col("lang").isNotNull()).groupBy(F.round(found["surprise"], 3).alias("surprise")).count()
+             .agg(F.percentile("surprise", F.lit(0.999), F.col("count"))).first()[0])
     limit = math.inf if usual is None else max(usual, 0.0) + MARGIN
     return docs.filter((found["lang"] != UNDETERMINED) & (found["surprise"] <= limit))
 
