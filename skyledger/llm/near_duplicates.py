@@ -17,9 +17,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from skyledger.llm.stages import all_columns, components, numbered, settled, split_by_chance
+from skyledger.llm.stages import all_columns, components, numbered, settled
 from skyledger.llm.tiles import Forest, by_tile, dealt_to_tiles
 from skyledger.llm.words import chunks, find_words, mix, shingles, text_bytes
+from skyledger.operators.chance import split_by_chance
 from skyledger.sources import table_path
 
 #: 40 bands of 9 rows find 99.7% of pairs at similarity 0.8, 7% at 0.5 and one in 10**11 at 0.04.

@@ -14,7 +14,7 @@ import hashlib
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from skyledger.llm.stages import free_name
+from skyledger.operators.chance import free_name
 from skyledger.sources import table_path
 
 #: A prime, over 100 slots a shard for up to 650 shards, which keeps shares within 1%.

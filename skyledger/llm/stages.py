@@ -6,27 +6,16 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from skyledger.operators.chance import free_name
 from skyledger.operators.lookups import ensure_checkpoint_dir
 from skyledger.sources import state_root
 
 
-def free_name(df: DataFrame, name: str) -> str:
-    """``name``, with underscores before it until no column of ``df`` has it, in upper or lower case."""
-    taken = {column.lower() for column in df.columns}
-    while name.lower() in taken:
-        name = "_" + name
-    return name
-
-
 def all_columns(df: DataFrame) -> list[Column]:
     """Every column of ``df``, also those with dots or quotes in their names."""
     return [F.col("`" + name.replace("`", "``") + "`") for name in df.columns]
 
 
-#: Numbers of 64 bits in the table of ``split_by_chance``: at most about 50 MB.
-BIT_WORDS = 1 << 20
-
-
 def settled(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the cluster's shared checkpoint folder.
 
@@ -48,22 +37,6 @@ def numbered(df: DataFrame) -> tuple[DataFrame, str]:
     return df.sparkSession.read.parquet(path), key
 
 
-def split_by_chance(rows: DataFrame, key: str, some: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``rows`` whose ``key`` may be in ``some``, and those whose key surely isn't.
-
-    ``some`` has the column ``key``. Its keys set bits of a table of at most
-    ``BIT_WORDS`` numbers, which is broadcast whatever their number is. So only
-    rows of the first kind have to be shuffled to join them with ``some``.
-    """
-    word, bits = free_name(rows, "bit_word"), free_name(rows, "bits")
-    place = F.pmod(F.xxhash64(key), F.lit(64 * BIT_WORDS))
-    table = some.select(place.alias(bits)).groupBy(F.shiftright(bits, 6).alias(word)).agg(
-        F.expr(f"bit_or(shiftleft(1L, cast({bits} % 64 AS int)))").alias(bits))
-    marked = rows.withColumn(word, F.shiftright(place, 6)).join(F.broadcast(table), word, "left")
-    there = F.coalesce(F.getbit(bits, (place % 64).cast("int")) == 1, F.lit(False))
-    return tuple(marked.where(chosen).drop(word, bits) for chosen in (there, ~there))
-
-
 def components(links: DataFrame) -> DataFrame:
     """Smallest id reachable from each linked id: columns ``node`` and ``component``.
 

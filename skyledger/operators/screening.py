@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from skyledger.operators.chance import split_by_chance
 from skyledger.rules import SALES_DOCUMENT_TYPES
 
 ROUTING = r"^[A-Z]{3}(-[A-Z]{3})+\z"
@@ -29,8 +30,17 @@ def row_faults(types=SALES_DOCUMENT_TYPES) -> Column:
 
 
 def judged(segments: DataFrame) -> DataFrame:
-    """Each different row once, with its number of copies ``_n`` and its own faults as ``reasons``."""
-    return segments.groupBy(*segments.columns).agg(F.count(F.lit(1)).alias("_n")).withColumn("reasons", row_faults())
+    """Each different row once, with its number of copies ``_n`` and its own faults as ``reasons``.
+
+    Only digests of all rows are shuffled, and then the rows whose digest occurs
+    more than once. These are compared in all columns.
+    """
+    columns = segments.columns
+    digests = segments.select(F.xxhash64(*columns).alias("_digest"))
+    repeated = digests.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    perhaps, single = split_by_chance(segments.withColumn("_digest", F.xxhash64(*columns)), "_digest", repeated)
+    counted = perhaps.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    return single.select(*columns, F.lit(1).cast("bigint").alias("_n")).unionByName(counted).withColumn("reasons", row_faults())
 
 
 def screen(segments: DataFrame) -> tuple[DataFrame, DataFrame]:

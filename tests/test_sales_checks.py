@@ -4,8 +4,13 @@ from collections import defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal as D
 
+import pytest
+from pyspark.sql import functions as F
+
+from skyledger.operators.screening import screen
 from skyledger.plans.ancillary import jobs as ancillary
 from skyledger.plans.segments import jobs as segments
+from skyledger.sources import read_table
 from tests.tables import write_tables
 
 SOLD = {"document_type": "TICKET", "issue_date": date(2022, 1, 1), "dep_date": date(2022, 1, 2), "ticket_no": "1", "routing": "LAD-LIS-OPO",
@@ -39,6 +44,16 @@ def test_faults_with_one_remedy_are_corrected(spark, scratch_dir):
     assert spark.table("corrected_by_hand").count() == len(seen) + 2  # with the accepted rows of tickets 1 and 3
 
 
+@pytest.mark.parametrize("kept", [lambda rows: screen(rows)[0]])
+def test_rows_without_copies_stay_where_they_are(spark, scratch_dir, kept):
+    write_tables(spark, scratch_dir, sold_segments=[SOLD])
+    one = read_table(spark, scratch_dir, "sold_segments")
+    rows = spark.range(0, 4000, 1, 4).crossJoin(F.broadcast(one)).withColumns({
+        "ticket_no": F.col("id").cast("string"), "tour_code": F.floor(F.col("id") / 1000).cast("string")}).select(one.columns)
+    found = kept(rows).groupBy(F.spark_partition_id().alias("at")).agg(F.count_distinct("tour_code").alias("parts"), F.count("*").alias("n")).collect()
+    assert sorted((row.parts, row.n) for row in found) == [(1, 1000)] * 4
+
+
 def test_network_value_counts_what_a_tickets_other_legs_bring(spark, scratch_dir):
     write_tables(spark, scratch_dir, sold_segments=[
         SOLD | {"segment_origin": "LIS", "segment_dest": "LAD", "gross_revenue": D(300)},
