@@ -80,7 +80,9 @@ def corrected(segments: DataFrame) -> DataFrame:
     faulty = rows.where((F.size("reasons") > 0) & F.col("ticket_no").isNotNull())
     readable = F.when(F.col("routing").rlike(ROUTING), F.col("routing"))
     one = lambda column: F.when((F.count(column) == F.count(F.lit(1))) & (F.min(column) == F.max(column)), F.min(column))
-    tickets = rows.where(F.col("ticket_no").isNotNull()).groupBy("ticket_no").agg(
+    ticketed = segments.where(F.col("ticket_no").isNotNull())
+    of_faulty, _ = split_by_chance(ticketed.select("ticket_no", *OLD[1:]), "ticket_no", ticketed.where(F.size(row_faults()) > 0))
+    tickets = of_faulty.groupBy("ticket_no").agg(
         F.min(readable).alias("_least"), F.max(readable).alias("_greatest"),
         F.concat_ws("-", one(F.col("segment_origin")), one(F.col("segment_dest"))).alias("_pair"))
     known = F.when(F.col("_least") == F.col("_greatest"), F.col("_least")).when(
@@ -98,6 +100,10 @@ def corrected(segments: DataFrame) -> DataFrame:
         .withColumns({"segment_origin": F.coalesce("segment_origin", before), "segment_dest": F.coalesce("segment_dest", after)})
         .where(F.size(row_faults()) == 0))
     olds = F.struct(*[f"old_{name}" for name in OLD]).alias("old")
-    both = mended.select(*segments.columns, olds).unionByName(accepted.select(*segments.columns), allowMissingColumns=True)
+    mended = mended.select(*segments.columns, olds, F.xxhash64(*segments.columns).alias("_digest"))
+    perhaps, apart = split_by_chance(
+        accepted.select(*segments.columns, F.xxhash64(*segments.columns).alias("_digest")), "_digest", mended)
+    both = mended.unionByName(perhaps, allowMissingColumns=True)
     merged = both.groupBy(*segments.columns).agg(F.min("old").alias("old"), F.bool_and(F.col("old").isNotNull()).alias("corrected"))
-    return merged.select(*segments.columns, "corrected", *[F.when(F.col("corrected"), F.col(f"old.old_{name}")).alias(f"old_{name}") for name in OLD])
+    every = merged.unionByName(apart.drop("_digest").withColumn("corrected", F.lit(False)), allowMissingColumns=True)
+    return every.select(*segments.columns, "corrected", *[F.when(F.col("corrected"), F.col(f"old.old_{name}")).alias(f"old_{name}") for name in OLD])

@@ -7,7 +7,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators.screening import screen
+from skyledger.operators.screening import corrected, screen
 from skyledger.plans.ancillary import jobs as ancillary
 from skyledger.plans.segments import jobs as segments
 from skyledger.sources import read_table
@@ -44,7 +44,7 @@ def test_faults_with_one_remedy_are_corrected(spark, scratch_dir):
     assert spark.table("corrected_by_hand").count() == len(seen) + 2  # with the accepted rows of tickets 1 and 3
 
 
-@pytest.mark.parametrize("kept", [lambda rows: screen(rows)[0]])
+@pytest.mark.parametrize("kept", [lambda rows: screen(rows)[0], corrected])
 def test_rows_without_copies_stay_where_they_are(spark, scratch_dir, kept):
     write_tables(spark, scratch_dir, sold_segments=[SOLD])
     one = read_table(spark, scratch_dir, "sold_segments")
