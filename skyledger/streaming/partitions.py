@@ -92,14 +92,15 @@ def read_partitions(spark: SparkSession, path: str, partition_col: str, values:
     return table.where(F.col(partition_col).isin(keys))
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_col: str, gathered: bool = False) -> None:
     """Replace the partitions present in ``df`` at ``path``, leaving the others as they are.
 
     Rows are gathered by partition, so small partitions become one file each;
-    adaptive execution splits a large one over several tasks.
+    adaptive execution splits a large one over several tasks. Rows that are
+    ``gathered`` by partition already are written as they lie.
     """
     (
-        df.hint("rebalance", F.col(partition_col))
+        (df if gathered else df.hint("rebalance", F.col(partition_col)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

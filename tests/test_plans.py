@@ -8,6 +8,7 @@ from skyledger.plans.segments import jobs as segments
 from skyledger.plans.vouchers import jobs as vouchers
 from skyledger.operators import segments as seg
 from skyledger.sources import read_table
+from skyledger.streaming import segment_sales
 
 
 def _plan(df):
@@ -64,6 +65,12 @@ def test_fee_fact_shuffles_fees_and_legs_once_each(spark, tiny_dir):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_sales_stream_shuffles_stored_segments_once(spark, tiny_dir):
+    stored = segment_sales.segment_partials(read_table(spark, tiny_dir, "sold_segments"))
+    assert "Exchange" not in _plan(stored)
+    assert _plan(segment_sales.report_from_partials(segment_sales.combine_partials(stored))).count("Exchange ") == 1
+
+
 def test_reports_read_a_published_fact_without_writing(spark, tiny_dir, scratch_dir):
     ancillary.ancillary_revenue_fact(spark, tiny_dir, output_dir=scratch_dir, table="published_fees")
     files = {(f, os.path.getmtime(f)) for f in glob.glob(scratch_dir + "/**", recursive=True)}
