@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once: the arrays made from them take about 50 times as much.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 512 << 10
 
 #: Each byte's lower-case value, 0 for bytes between words.
 FOLDED = np.arange(256, dtype=np.uint8)
