@@ -45,6 +45,9 @@ CONSOLIDATED_KEYS = [("rv_sales_channel" if k == "sales_channel" else k) for k i
 AMOUNTS = ["fee", "fee_waiver", "ancillary_revenue"]
 COUNTS = ["fee_count_leg", "fee_count_journey"]
 
+#: Fee lines and booking legs that one task groups and joins.
+PARTITION_ROWS = 100_000
+
 FACT_DIMENSIONS = [
     "record_locator", "booking_number", "passenger_id", "leg_id", "fee_code", "fee_description",
     "rv_sales_channel", "rv_canal_venta", "fee_sales_channel", "anc_canal_venta",
@@ -136,13 +139,27 @@ def consolidate_fees(window_fees: DataFrame) -> DataFrame:
     return summed.withColumnRenamed("sales_channel", "rv_sales_channel")
 
 
-def by_passenger_leg(df: DataFrame) -> DataFrame:
+def fact_partitions(fees: DataFrame, pnr: DataFrame, minimum: int = 8) -> int:
+    """Number of partitions in which fee lines and booking legs together have about ``PARTITION_ROWS`` rows each."""
+    return max(minimum, -(-(fees.count() + pnr.count()) // PARTITION_ROWS))
+
+
+def by_passenger_leg(df: DataFrame, partitions: int) -> DataFrame:
     """Rows partitioned by passenger-leg.
 
     Done to fee lines and booking legs before they are grouped, it serves the
     grouping and the join that follows, which would otherwise shuffle both again.
+    All these steps hold a partition's rows at the same time, so the number of
+    partitions has to grow with the tables; Spark keeps a number that is given.
     """
-    return df.repartition(*PASSENGER_LEG_KEYS)
+    return df.repartition(partitions, *PASSENGER_LEG_KEYS)
+
+
+def fees_and_legs(fees: DataFrame, pnr: DataFrame, as_of: date) -> tuple[DataFrame, DataFrame]:
+    """Consolidated fees and passenger-legs, partitioned alike for their join."""
+    partitions = fact_partitions(fees, pnr)
+    return (consolidate_fees(by_passenger_leg(fees_in_window(fees, as_of), partitions)),
+            passenger_legs(by_passenger_leg(pnr, partitions), as_of))
 
 
 def attach_itinerary(consolidated: DataFrame, legs: DataFrame) -> DataFrame:
@@ -241,8 +258,7 @@ def fact_from_tables(table: Callable[[str], DataFrame], as_of: date) -> DataFram
     Fees and passenger-legs are partitioned alike first, which serves their grouping and their join.
     """
     return ancillary_revenue_fact(
-        consolidate_fees(by_passenger_leg(fees_in_window(table("ancillary_fees"), as_of))),
-        passenger_legs(by_passenger_leg(table("pnr_legs")), as_of),
+        *fees_and_legs(table("ancillary_fees"), table("pnr_legs"), as_of),
         table("sales_channels"), table("flight_types"), rates_to_currency(table("fx_rates"), as_of))
 
 

@@ -57,13 +57,6 @@ def _consolidated(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     return anc.consolidate_fees(anc.fees_in_window(_read(spark, data_dir, "ancillary_fees"), as_of))
 
 
-def _fees_and_legs(spark: SparkSession, data_dir: str, as_of: date) -> tuple[DataFrame, DataFrame]:
-    """Consolidated fees and passenger-legs, partitioned alike for their join."""
-    fees = anc.fees_in_window(_read(spark, data_dir, "ancillary_fees"), as_of)
-    return (anc.consolidate_fees(anc.by_passenger_leg(fees)),
-            anc.passenger_legs(anc.by_passenger_leg(_read(spark, data_dir, "pnr_legs")), as_of))
-
-
 # ------------------------------------------------------------ staged inputs
 
 def fees_in_window(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -88,7 +81,8 @@ def consolidate_fees(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_A
 
 def attach_itinerary(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Consolidated fee rows with itinerary columns of every matching passenger-leg row."""
-    return anc.attach_itinerary(*_fees_and_legs(spark, data_dir, as_of))
+    return anc.attach_itinerary(*anc.fees_and_legs(
+        _read(spark, data_dir, "ancillary_fees"), _read(spark, data_dir, "pnr_legs"), as_of))
 
 
 def attach_channels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 import glob
 import os
 
+from pyspark.sql import functions as F
+
 from skyledger.plans.ancillary import jobs as ancillary
 from skyledger.plans.segments import jobs as segments
 from skyledger.plans.vouchers import jobs as vouchers
@@ -65,6 +67,14 @@ def test_fee_fact_shuffles_fees_and_legs_once_each(spark, tiny_dir):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_fee_fact_tasks_hold_a_bounded_number_of_rows(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr("skyledger.operators.ancillary.PARTITION_ROWS", 50, raising=False)
+    read = [read_table(spark, tiny_dir, name).count() for name in ("ancillary_fees", "pnr_legs")]
+    per_task = ancillary.attach_itinerary(spark, tiny_dir).groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) > sum(read) / 50 / 2
+    assert max(row["count"] for row in per_task) < 100
+
+
 def test_sales_stream_shuffles_stored_segments_once(spark, tiny_dir):
     stored = segment_sales.segment_partials(read_table(spark, tiny_dir, "sold_segments"))
     assert "Exchange" not in _plan(stored)
