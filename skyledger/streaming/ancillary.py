ancillary_fact_stream: rebuild the fee fact in tasks of bounded size

Symptom: ancillary_fact_stream spilled to disk when a micro-batch was large.
Evidence: at 25 times the 0.1 tables, with 1 GB executors and 64 MB partitions, 973 MB spilled: in grouping fee lines before storing them, in grouping and joining them again, and in writing the fact while the micro-batch was still cached.
Fix: fee lines are stored as they come; the rebuild deals fees and legs by passenger-leg once, about 100,000 rows a task, and the cached micro-batch is released first. All fee lines of one passenger-leg meet in one task, as in the batch fact.
Effect: at 1 GB of input CPU 1148 -> 1132 s, shuffle 6.15 -> 4.33 GB, spill 0.15 -> 0.00 GB, read 19.50 -> 19.50 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 966 -> 381 MB; at 6 GB of input CPU 5541 -> 4434 s, shuffle 37.19 -> 26.15 GB, spill 13.61 -> 4.12 GB, read 45.42 -> 47.22 GB, longest task 41 -> 20 s, peak JVM execution memory of a task 966 -> 1040 MB; with hot keys, at 1 GB of input CPU 1257 -> 949 s, shuffle 6.21 -> 4.39 GB, spill 0.14 -> 0.00 GB, read 19.50 -> 19.50 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 1033 -> 381 MB.

@@ -6,8 +6,8 @@ One streaming query reads both inputs, so a single checkpoint orders them.
 
 State is what late rows need to merge exactly:
 
-- fee partials: per 27-column fee group, the set of distinct counts seen
-  and the null-as-zero amount sums;
+- fee partials: per fee line, its 27-column fee group, its counts and its
+  null-as-zero amounts;
 - passenger legs: the distinct 12-column itinerary rows, bucketed by a hash of
   the passenger-leg key (locator, booking, passenger, leg id), which the fact joins on.
 
@@ -58,21 +58,28 @@ def fee_part(buckets: int) -> Column:
 
 
 def fee_partials(fees: DataFrame, as_of: date, buckets: int) -> DataFrame:
-    """Per fee group: distinct counts seen so far and amount sums (null as 0)."""
-    lines = anc.fees_in_window(fees, as_of)
-    grouped = lines.groupBy(*anc.FEE_KEYS).agg(
-        F.collect_set("fee_count_leg").alias("leg_counts"),
-        F.collect_set("fee_count_journey").alias("journey_counts"),
-        *[F.sum(F.coalesce(F.col(c), F.lit(0))).cast("decimal(38,4)").alias(c) for c in anc.AMOUNTS],
+    """Fee group, counts (each as a set of at most one) and amounts (null as 0) of each fee line in the window.
+
+    A fee group rarely has two lines in one micro-batch, so folding them before
+    they are stored would shuffle and sort every line to save next to nothing.
+    """
+    lines = anc.fees_in_window(fees, as_of).select(
+        *anc.FEE_KEYS,
+        F.array_compact(F.array("fee_count_leg")).alias("leg_counts"),
+        F.array_compact(F.array("fee_count_journey")).alias("journey_counts"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("decimal(38,4)").alias(c) for c in anc.AMOUNTS],
     )
-    return grouped.withColumnRenamed("sales_channel", "rv_sales_channel").withColumn(PART, fee_part(buckets))
+    return lines.withColumnRenamed("sales_channel", "rv_sales_channel").withColumn(PART, fee_part(buckets))
 
 
 def combine_fee_partials(rows: DataFrame) -> DataFrame:
-    """Fold partials of the same fee group: union the count sets, add the sums."""
+    """Fold partials of the same fee group: union the count sets, add the sums.
+
+    Only different sets are gathered, so a group stays small however many lines it has.
+    """
     return rows.groupBy(*anc.CONSOLIDATED_KEYS).agg(
-        F.array_distinct(F.flatten(F.collect_list("leg_counts"))).alias("leg_counts"),
-        F.array_distinct(F.flatten(F.collect_list("journey_counts"))).alias("journey_counts"),
+        F.array_distinct(F.flatten(F.collect_set("leg_counts"))).alias("leg_counts"),
+        F.array_distinct(F.flatten(F.collect_set("journey_counts"))).alias("journey_counts"),
         *[F.sum(c).cast("decimal(38,4)").alias(c) for c in anc.AMOUNTS],
     )
 
@@ -92,6 +99,16 @@ def leg_rows(pnr: DataFrame, as_of: date, buckets: int) -> DataFrame:
     return anc.passenger_legs(pnr, as_of).withColumn(BUCKET, leg_bucket(buckets))
 
 
+def stored_fees_and_legs(partials: DataFrame, legs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Consolidated fees and passenger-legs of stored rows, partitioned alike for their join.
+
+    Each task groups and joins about ``anc.PARTITION_ROWS`` rows, however many are stored.
+    """
+    partitions = anc.fact_partitions(partials, legs)
+    return (consolidated_from_partials(combine_fee_partials(anc.by_passenger_leg(partials, partitions))),
+            anc.by_passenger_leg(legs.select(*anc.PASSENGER_LEG_COLUMNS), partitions).distinct())
+
+
 def _locations(spark, table, sources, as_of, output_dir, state_dir, buckets):
     return job_locations(spark, table, [*sources, str(as_of), str(buckets)], output_dir, state_dir)
 
@@ -130,19 +147,18 @@ def ancillary_fact_stream(spark: SparkSession, data_dir: str, as_of: date = DEFA
         if stored is not None:
             changed = pnr.select(*anc.PASSENGER_LEG_KEYS).distinct()
             touched |= {*partition_values(stored.join(changed, anc.PASSENGER_LEG_KEYS, "left_semi"), PART)}
+        batch.unpersist()  # the fact is built from stored rows, with the memory that the batch took
         if touched:
             partials = read_partitions(spark, fees_path, PART, sorted(touched))
             legs = read_partitions(spark, legs_path, BUCKET, sorted({part % buckets for part in touched}))
             if legs is None:
                 legs = spark.createDataFrame([], SCHEMAS["pnr_legs"])
             fact = anc.ancillary_revenue_fact(
-                consolidated_from_partials(combine_fee_partials(partials)),
-                legs.select(*anc.PASSENGER_LEG_COLUMNS).distinct(),
+                *stored_fees_and_legs(partials, legs),
                 read_table(spark, data_dir, "sales_channels"), read_table(spark, data_dir, "flight_types"),
                 anc.rates_to_currency(read_table(spark, data_dir, "fx_rates"), as_of),
             )
             overwrite_partitions(fact.withColumn(PART, fee_part(buckets)), fact_path, PART)
-        batch.unpersist()
 
     fee_stream = open_stream(spark, fee_src, "ancillary_fees", fee_opts, max_files_per_trigger)
     leg_stream = open_stream(spark, leg_src, "pnr_legs", leg_opts, max_files_per_trigger)

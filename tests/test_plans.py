@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from skyledger.plans.ancillary import jobs as ancillary
 from skyledger.plans.segments import jobs as segments
 from skyledger.plans.vouchers import jobs as vouchers
-from skyledger.operators import segments as seg
+from skyledger.operators import ancillary as anc, segments as seg
+from skyledger.rules import DEFAULT_AS_OF
 from skyledger.sources import read_table
-from skyledger.streaming import segment_sales
+from skyledger.streaming import ancillary as fee_stream, segment_sales
 
 
 def _plan(df):
@@ -75,6 +76,15 @@ def test_fee_fact_tasks_hold_a_bounded_number_of_rows(spark, tiny_dir, monkeypat
     assert max(row["count"] for row in per_task) < 100
 
 
+def test_fee_stream_stores_lines_as_they_come_and_joins_them_in_bounded_tasks(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr("skyledger.operators.ancillary.PARTITION_ROWS", 50)
+    partials = fee_stream.fee_partials(read_table(spark, tiny_dir, "ancillary_fees"), DEFAULT_AS_OF, 4)
+    assert "Exchange" not in _plan(partials)
+    fees, legs = fee_stream.stored_fees_and_legs(partials, read_table(spark, tiny_dir, "pnr_legs"))
+    per_task = anc.attach_itinerary(fees, legs).groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) > 8 and max(row["count"] for row in per_task) < 100
+
+
 def test_sales_stream_shuffles_stored_segments_once(spark, tiny_dir):
     stored = segment_sales.segment_partials(read_table(spark, tiny_dir, "sold_segments"))
     assert "Exchange" not in _plan(stored)

@@ -2,16 +2,26 @@
 
 import os
 import tempfile
+from datetime import date
+from decimal import Decimal
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from skyledger.operators import ancillary as anc
 from skyledger.plans.ancillary import jobs as ancillary
 from skyledger.plans.segments import jobs as segments
 from skyledger.plans.vouchers import jobs as vouchers
 from skyledger.sources import read_table, register_table
-from skyledger.streaming.ancillary import ancillary_fact_stream, passenger_legs_stream
+from skyledger.sources.schemas import SCHEMAS
+from skyledger.streaming.ancillary import (
+    ancillary_fact_stream,
+    combine_fee_partials,
+    consolidated_from_partials,
+    fee_partials,
+    passenger_legs_stream,
+)
 from skyledger.streaming.daily_fees import daily_fee_revenue_stream, daily_fee_totals
 from skyledger.streaming.partitions import overwrite_partitions, read_partitions, store_batch
 from skyledger.streaming.segment_sales import segment_sales_stream
@@ -59,6 +69,17 @@ def test_fee_fact_stream_with_legs_arriving_after_fees(spark, tiny_dir, scratch_
     assert not _same(legs, ancillary.passenger_legs(spark, tiny_dir))
 
 
+def test_repeated_fee_lines_and_missing_counts_add_up_as_in_the_batch_fact(spark):
+    keys = {name: None for name in SCHEMAS["ancillary_fees"].names} | dict(
+        record_locator="AAAAAA", booking_number=1, passenger_id=1, leg_id=1, pnr_mapping="Fee", fee_book_date=date(2024, 1, 5))
+    lines = [("BAG", 1, 10), ("BAG", 1, 10), ("BAG", 2, None), ("BAG", None, 5), ("SEAT", None, None), (None, 0, 3)]
+    rows = [keys | dict(fee_code=code, fee_count_leg=count, fee_count_journey=count, fee=fee and Decimal(fee)) for code, count, fee in lines]
+    fees = spark.createDataFrame([tuple(row.values()) for row in rows], SCHEMAS["ancillary_fees"])
+    stored = consolidated_from_partials(combine_fee_partials(fee_partials(fees, date(2024, 6, 30), 4)))
+    assert not _same(stored, anc.consolidate_fees(fees))
+    assert {row.fee_code: (row.fee_count_leg, row.fee) for row in stored.collect()} == {"BAG": (3, 25), "SEAT": (None, 0), None: (0, 3)}
+
+
 def test_new_fees_rebuild_a_small_part_of_the_fact(spark, small_dir, scratch_dir):
     inputs = {name: os.path.join(scratch_dir, name) for name in ("ancillary_fees", "pnr_legs")}
     tables = {name: pq.read_table(os.path.join(small_dir, f"{name}.parquet")).sort_by("loaded_at") for name in inputs}
