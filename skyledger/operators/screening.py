segment_correction: compare stored and corrected rows in one step

Symptom: segment_correction read the sold segments eight times for one result.
Evidence: repeated rows were told apart once to find faulty ones and again to publish accepted ones, and accepted rows were then split once more to compare them with corrected ones.
Fix: faulty rows are read as they are stored, since equal ones merge at the end anyway; copies and corrected rows are found by one table of digests and compared together.
Effect: at 1 GB of input CPU 1503 -> 1074 s, shuffle 0.35 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.20 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 6906 -> 5217 s, shuffle 2.63 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 19.33 -> 13.34 GB, longest task 62 -> 53 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 1601 -> 1216 s, shuffle 0.33 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.20 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -29,18 +29,26 @@ def row_faults(types=SALES_DOCUMENT_TYPES) -> Column:
     return F.array_compact(F.array(*[F.when(holds, F.lit(name)) for name, holds in faults.items()]))
 
 
-def judged(segments: DataFrame) -> DataFrame:
+def judged(segments: DataFrame, corrections: DataFrame | None = None) -> DataFrame:
     """Each different row once, with its number of copies ``_n`` and its own faults as ``reasons``.
 
     Only digests of all rows are shuffled, and then the rows whose digest occurs
-    more than once. These are compared in all columns.
+    more than once. These are compared in all columns. ``corrections`` are further
+    rows, with their former values as ``old``; they are compared along with the
+    others and aren't copies, so ``_n`` is 0 for a row that only they hold.
     """
     columns = segments.columns
-    digests = segments.select(F.xxhash64(*columns).alias("_digest"))
-    repeated = digests.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    perhaps, single = split_by_chance(segments.withColumn("_digest", F.xxhash64(*columns)), "_digest", repeated)
-    counted = perhaps.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
-    return single.select(*columns, F.lit(1).cast("bigint").alias("_n")).unionByName(counted).withColumn("reasons", row_faults())
+    digest = F.xxhash64(*columns)
+    alike = segments.select(digest.alias("_digest")).groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    if corrections is not None:
+        alike = alike.select("_digest").unionByName(corrections.select(digest.alias("_digest")))
+    perhaps, single = split_by_chance(segments.withColumn("_digest", digest), "_digest", alike)
+    rows = perhaps.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    if corrections is not None:
+        rows = (rows.unionByName(corrections.withColumn("_n", F.lit(0).cast("bigint")), allowMissingColumns=True)
+                .groupBy(*columns).agg(F.sum("_n").alias("_n"), F.min("old").alias("old")))
+    single = single.select(*columns, F.lit(1).cast("bigint").alias("_n"))
+    return single.unionByName(rows, allowMissingColumns=True).withColumn("reasons", row_faults())
 
 
 def screen(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -75,13 +83,11 @@ def corrected(segments: DataFrame) -> DataFrame:
     accepted ones, for which ``corrected`` is false. Of corrected rows that became
     equal, the one with the smallest old values stays, and none that equals an accepted row.
     """
-    rows = judged(segments).drop("_n")
-    accepted = rows.where(F.size("reasons") == 0)
-    faulty = rows.where((F.size("reasons") > 0) & F.col("ticket_no").isNotNull())
     readable = F.when(F.col("routing").rlike(ROUTING), F.col("routing"))
     one = lambda column: F.when((F.count(column) == F.count(F.lit(1))) & (F.min(column) == F.max(column)), F.min(column))
     ticketed = segments.where(F.col("ticket_no").isNotNull())
-    of_faulty, _ = split_by_chance(ticketed.select("ticket_no", *OLD[1:]), "ticket_no", ticketed.where(F.size(row_faults()) > 0))
+    faulty = ticketed.withColumn("reasons", row_faults()).where(F.size("reasons") > 0)
+    of_faulty, _ = split_by_chance(ticketed.select("ticket_no", *OLD[1:]), "ticket_no", faulty)
     tickets = of_faulty.groupBy("ticket_no").agg(
         F.min(readable).alias("_least"), F.max(readable).alias("_greatest"),
         F.concat_ws("-", one(F.col("segment_origin")), one(F.col("segment_dest"))).alias("_pair"))
@@ -99,11 +105,6 @@ def corrected(segments: DataFrame) -> DataFrame:
                       "routing": F.when(has("routing"), F.coalesce(known, "routing")).otherwise(F.col("routing"))})
         .withColumns({"segment_origin": F.coalesce("segment_origin", before), "segment_dest": F.coalesce("segment_dest", after)})
         .where(F.size(row_faults()) == 0))
-    olds = F.struct(*[f"old_{name}" for name in OLD]).alias("old")
-    mended = mended.select(*segments.columns, olds, F.xxhash64(*segments.columns).alias("_digest"))
-    perhaps, apart = split_by_chance(
-        accepted.select(*segments.columns, F.xxhash64(*segments.columns).alias("_digest")), "_digest", mended)
-    both = mended.unionByName(perhaps, allowMissingColumns=True)
-    merged = both.groupBy(*segments.columns).agg(F.min("old").alias("old"), F.bool_and(F.col("old").isNotNull()).alias("corrected"))
-    every = merged.unionByName(apart.drop("_digest").withColumn("corrected", F.lit(False)), allowMissingColumns=True)
+    mended = mended.select(*segments.columns, F.struct(*[f"old_{name}" for name in OLD]).alias("old"))
+    every = judged(segments, mended).where(F.size("reasons") == 0).withColumn("corrected", F.col("_n") == 0)
     return every.select(*segments.columns, "corrected", *[F.when(F.col("corrected"), F.col(f"old.old_{name}")).alias(f"old_{name}") for name in OLD])

@@ -9,6 +9,7 @@ from skyledger.plans.ancillary import jobs as ancillary
 from skyledger.plans.segments import jobs as segments
 from skyledger.plans.vouchers import jobs as vouchers
 from skyledger.operators import ancillary as anc, segments as seg
+from skyledger.operators.screening import corrected
 from skyledger.rules import DEFAULT_AS_OF
 from skyledger.sources import read_table
 from skyledger.streaming import ancillary as fee_stream, segment_sales
@@ -91,6 +92,12 @@ def test_sales_stream_shuffles_stored_segments_once(spark, tiny_dir):
     assert _plan(segment_sales.report_from_partials(segment_sales.combine_partials(stored))).count("Exchange ") == 1
 
 
+def test_correction_reads_the_segments_six_times(spark, tiny_dir):
+    rows = corrected(read_table(spark, tiny_dir, "sold_segments"))
+    rows.collect()
+    assert _plan(rows).split("== Initial Plan ==")[0].count("FileScan parquet") <= 6
+
+
 def test_reports_read_a_published_fact_without_writing(spark, tiny_dir, scratch_dir):
     ancillary.ancillary_revenue_fact(spark, tiny_dir, output_dir=scratch_dir, table="published_fees")
     files = {(f, os.path.getmtime(f)) for f in glob.glob(scratch_dir + "/**", recursive=True)}

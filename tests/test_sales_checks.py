@@ -25,7 +25,7 @@ def test_faults_with_one_remedy_are_corrected(spark, scratch_dir):
         own("3"), own("3", routing="LAD", segment_dest="LIS", rbd="Y"),             # the ticket's other routing
         own("4", routing=None), own("4", routing="x", rbd="Y"),                     # no routing: the ticket's only airports
         own("5", routing=None), own("5", routing=None, segment_dest="OPO"),         # airports differ: no certain remedy
-        own("6", segment_origin=None, segment_dest="OPO"), own("7", segment_dest=None),
+        own("6", segment_origin=None, segment_dest="OPO"), own("7", segment_dest=None), own("7", segment_dest=None),
         own("8", routing="LAD-LIS-LAD-OPO", segment_dest=None),                     # two places to go from LAD
         own(None, document_type="ticket"), own("9", segment_dest="JNB"),
     ])
